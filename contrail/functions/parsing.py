@@ -51,32 +51,32 @@ def sentinel_string(col: str) -> Column:
     return F.when(c.isin(*WEATHER_NULL_SENTINELS), F.lit(None).cast("string")).otherwise(c)
 
 
-# Accepted observation-time shape once '/' is read as '-':
-# year-month-day hour:minute with optional seconds, fields padded or not.
-OBS_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})(:(\d{1,2}))?$"
-
-
-def _obs_parts(col: str) -> tuple[Column, list[Column]]:
-    text = F.regexp_replace(F.col(col), "/", "-")
-    ok = text.rlike(OBS_TIME_PATTERN)
-    parts = [F.regexp_extract(text, OBS_TIME_PATTERN, i) for i in (1, 2, 3, 4, 5, 7)]
-    nums = [F.when(ok & (p != ""), p.try_cast("int")) for p in parts[:5]]
-    secs = F.when(ok, F.coalesce(F.when(parts[5] != "", parts[5].try_cast("int")), F.lit(0)))
-    return ok, nums + [secs]
+# Accepted observation-time shape: year-month-day (with '-' or '/') hour:minute,
+# optional seconds, fields padded or not.
+OBS_TIME_PATTERN = r"^\d{4}[-/]\d{1,2}[-/]\d{1,2} \d{1,2}:\d{1,2}(:\d{1,2})?$"
 
 
 def parse_utc_wall_clock(col: str) -> Column:
     """Parse a UTC report time ('2019-01-01 00:51', '2019/1/1 0:51', optional ':ss').
 
     Returns a ``timestamp_ntz`` holding the UTC wall clock, or null when the
-    text has another shape or names an impossible date or time. Independent of
-    the session time zone.
+    text has another shape or names an impossible date or time. The shape is
+    checked first (the cast alone would also accept a bare date); the cast to
+    ``timestamp_ntz`` accepts unpadded fields and never consults the session
+    time zone. One regex test and one cast keep the parse cheap even where the
+    optimizer repeats it inside a pushed-down filter.
     """
-    _, (y, mo, d, h, mi, s) = _obs_parts(col)
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+    text = F.col(col)
+    return F.when(text.rlike(OBS_TIME_PATTERN), F.translate(text, "/", "-").try_cast("timestamp_ntz"))
+
+
+def utc_instant(wall: Column) -> Column:
+    """The ``timestamp`` instant of a UTC wall clock, independent of the session time zone."""
+    return F.try_make_timestamp(
+        F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.minute(wall), F.second(wall), F.lit("UTC")
+    )
 
 
 def parse_utc_instant(col: str) -> Column:
     """As :func:`parse_utc_wall_clock`, but as a ``timestamp`` instant read in UTC."""
-    _, (y, mo, d, h, mi, s) = _obs_parts(col)
-    return F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
+    return utc_instant(parse_utc_wall_clock(col))

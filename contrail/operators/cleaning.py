@@ -15,10 +15,10 @@ from contrail.functions.parsing import (
     lenient_date,
     lenient_float,
     lenient_int,
-    parse_utc_instant,
     parse_utc_wall_clock,
     sentinel_numeric,
     sentinel_string,
+    utc_instant,
 )
 from contrail.schema import (
     CLEAN_FLIGHT_COLUMNS,
@@ -124,7 +124,7 @@ def parse_weather(df: DataFrame) -> DataFrame:
     """
     wall = parse_utc_wall_clock("obs_time_text")
     cols = {
-        "obs_time": parse_utc_instant("obs_time_text"),
+        "obs_time": utc_instant(wall),
         "obs_date": F.to_date(wall),
         "obs_hour": F.hour(wall),
         "wxcodes": sentinel_string("wxcodes") if "wxcodes" in df.columns else F.lit(None).cast("string"),
@@ -135,10 +135,15 @@ def parse_weather(df: DataFrame) -> DataFrame:
 
 
 def valid_observations(df: DataFrame, start: str = WEATHER_START, end: str = WEATHER_END) -> DataFrame:
-    """Keep reports with a parsed time, a station and a UTC date inside [start, end]."""
+    """Keep reports with a parsed time, a station and a UTC date inside [start, end].
+
+    ``obs_date`` is non-null exactly when the time parsed, so the date range
+    test alone covers both conditions. Keeping a single reference to the parse
+    matters: the optimizer pushes this filter below the projection and inlines
+    every referenced parse into it.
+    """
     return df.where(
-        F.col("obs_time").isNotNull()
-        & F.col("iata_code").isNotNull()
+        F.col("iata_code").isNotNull()
         & F.col("obs_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
 

@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators.cleaning import clean_flights, clean_weather
 from contrail.sources import dimensions as dims
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, spread
+
+
+# Columns hashed to spread a scan that has too few tasks.
+FLIGHT_SPREAD_KEYS = ["FlightDate", "Flight_Number_Reporting_Airline", "Tail_Number", "CRSDepTime", "Origin"]
+WEATHER_SPREAD_KEYS = ["station", "valid"]
 
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_records")
+    """Raw flight records, spread over the cores when the file layout gives too few scan tasks."""
+    return spread(read_table(spark, data_dir, "flight_records"), FLIGHT_SPREAD_KEYS)
 
 
 def raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weather_obs")
+    return spread(read_table(spark, data_dir, "weather_obs"), WEATHER_SPREAD_KEYS)
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:

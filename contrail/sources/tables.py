@@ -14,6 +14,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def scan_partitions(df: DataFrame) -> int:
+    """Number of tasks the plan of ``df`` starts with (plans the scan; reads no data)."""
+    return df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+
+
+def spread(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A Parquet row group is the smallest unit a scan can split, so a table
+    written as a few large row groups is read by a few tasks however many
+    cores there are, and everything up to the first shuffle runs on those
+    few. Only then is the scan hash-partitioned on ``keys`` (a hash needs no
+    per-task sort, unlike a round-robin repartition); a table stored as many
+    files or row groups, the usual case for large inputs, is returned
+    unchanged and pays no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if scan_partitions(df) >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*keys))
+
+
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], comment: str | None = None) -> DataFrame:
     """Read CSV files with a header, every column as text; empty fields are null.
 
