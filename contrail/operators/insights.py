@@ -26,11 +26,26 @@ CAUSE_MEANS = [
     "avg_carrier_delay", "avg_weather_delay", "avg_nas_delay", "avg_security_delay", "avg_late_aircraft_delay",
 ]
 
+# Report values carry two decimals; arithmetic on them is done in exact decimals
+# so that half-up rounding of a derived value sees true ties (100 - 77.65 is 22.35,
+# not 22.349999...).
+REPORT_DECIMAL = "decimal(20,2)"
+
+
+def dec(col: str | Column) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast(REPORT_DECIMAL)
+
+
+def round1(value: Column) -> Column:
+    """Half-up rounding to one place of an exact decimal, returned as a double."""
+    return F.round(value, 1).cast("double")
+
 
 def _severity_sum() -> Column:
     total = None
     for c in CAUSE_MEANS:
-        term = F.coalesce(F.col(c), F.lit(0.0))
+        term = F.coalesce(dec(c), F.lit(0).cast(REPORT_DECIMAL))
         total = term if total is None else total + term
     return total
 
@@ -43,17 +58,17 @@ def carrier_profile(carriers: DataFrame) -> DataFrame:
     recovery = mean departure delay - mean arrival delay; each to 1 place."""
     return carriers.select(
         "airline",
-        F.round(F.lit(100.0) - F.col("on_time_rate_pct"), 1).alias("frequency"),
-        F.round(_severity_sum(), 1).alias("severity"),
-        F.round(F.col("avg_dep_delay_min") - F.col("avg_arr_delay_min"), 1).alias("recovery"),
+        round1(F.lit(100).cast(REPORT_DECIMAL) - dec("on_time_rate_pct")).alias("frequency"),
+        round1(_severity_sum()).alias("severity"),
+        round1(dec("avg_dep_delay_min") - dec("avg_arr_delay_min")).alias("recovery"),
     )
 
 
 def carrier_quadrants(profile: DataFrame) -> DataFrame:
     """Quadrant of each carrier against the unweighted mean carrier (means to 1 place; a tie is low)."""
     means = profile.agg(
-        F.round(F.avg("frequency"), 1).alias("mean_frequency"),
-        F.round(F.avg("severity"), 1).alias("mean_severity"),
+        round1(F.avg(dec("frequency"))).alias("mean_frequency"),
+        round1(F.avg(dec("severity"))).alias("mean_severity"),
     )
     joined = profile.crossJoin(F.broadcast(means))
     hi_f = F.col("frequency") > F.col("mean_frequency")
@@ -73,7 +88,7 @@ def carrier_extremes(carriers: DataFrame, profile: DataFrame) -> DataFrame:
     on_time = carriers.agg(
         F.min_by("airline", F.struct(-F.col("on_time_rate_pct"), F.col("airline"))).alias("best_on_time"),
         F.min_by("airline", F.struct(F.col("on_time_rate_pct"), F.col("airline"))).alias("worst_on_time"),
-        F.round(F.avg("on_time_rate_pct"), 1).alias("avg_on_time_rate_pct"),
+        round1(F.avg(dec("on_time_rate_pct"))).alias("avg_on_time_rate_pct"),
     )
     severity = profile.agg(
         F.min_by("airline", F.struct(F.col("severity"), F.col("airline"))).alias("least_severe"),
@@ -100,7 +115,7 @@ def carrier_cause_matrix(carriers: DataFrame) -> DataFrame:
         .select(
             "airline",
             "cause",
-            F.round(F.coalesce(F.col("_v"), F.lit(0.0)), 1).alias("avg_minutes"),
+            round1(F.coalesce(dec("_v"), F.lit(0).cast(REPORT_DECIMAL))).alias("avg_minutes"),
             F.col("carrier_order").cast("int"),
         )
         .orderBy("carrier_order", "cause")
@@ -268,10 +283,10 @@ def reverse_route_compare(routes: DataFrame) -> DataFrame:
     return j.select(
         "Origin",
         "Dest",
-        F.round("avg_arr_delay_min", 1).alias("out_avg_arr_delay_min"),
-        F.round("avg_dep_delay_min", 1).alias("out_avg_dep_delay_min"),
-        F.round("_r_arr", 1).alias("ret_avg_arr_delay_min"),
-        F.round("_r_dep", 1).alias("ret_avg_dep_delay_min"),
+        round1(dec("avg_arr_delay_min")).alias("out_avg_arr_delay_min"),
+        round1(dec("avg_dep_delay_min")).alias("out_avg_dep_delay_min"),
+        round1(dec("_r_arr")).alias("ret_avg_arr_delay_min"),
+        round1(dec("_r_dep")).alias("ret_avg_dep_delay_min"),
         diff.alias("on_time_diff_pct"),
         F.when(F.col("_r_origin").isNull(), F.lit(None).cast("string"))
         .when(diff > 0, "outbound").otherwise("return").alias("better"),
