@@ -303,7 +303,18 @@ SELECT * FROM (
 ) WHERE rank <= 30
 """
 
+_WITH_FEATURES = WITH_ALL + ", rippled AS (" + ripple_select("flights_with_weather") + ")"
+
+VERIFY_TABLES_SQL = _WITH_FEATURES + """
+SELECT 'flights_clean' AS table_name, count(*) AS row_count, 27 AS column_count FROM clean_flights
+UNION ALL SELECT 'weather_clean', count(*), 17 FROM clean_weather
+UNION ALL SELECT 'features', count(*), 57 FROM rippled
+"""
+
 ORACLES: dict[str, str] = {
+    "verify_tables": VERIFY_TABLES_SQL,
+    "stream_weather_hourly": WEATHER_HOURLY_SQL,
+    "stream_rotation_ripple": RIPPLE_FEATURES_SQL,
     "clean_weather": CLEAN_WEATHER_SQL,
     "clean_airport_dim": CLEAN_AIRPORT_DIM_SQL,
     "load_route_distances": LOAD_ROUTE_DISTANCES_SQL,

@@ -59,3 +59,7 @@ def test_ripple_laws(spark, data_dir):
     b = prior.where(F.col("Tail_Number").isNotNull() & (F.col("Tail_Number") != "")).agg(
         F.sum("cumulative_delay_prior")).first()[0]
     assert abs(a - b) < 1e-6
+
+
+def test_verify_tables_match_reference(spark, duck, data_dir):
+    assert_same(features.verify_tables(spark, data_dir), duck, sql.VERIFY_TABLES_SQL)

@@ -112,3 +112,12 @@ def test_cause_attribution_all_null_causes(spark):
     assert all(r["total_delay_minutes"] == 0 for r in rows)
     assert reports.overview(df.withColumns({"DepDelay": F.lit(1.0), "Cancelled": F.lit(0), "Diverted": F.lit(0)})
                             .where("ArrDelay < 0")).first()["on_time_rate_pct"] is None
+
+
+def test_normalize_and_resolve_match_reference(spark, duck, data_dir):
+    from contrail.plans import modeling
+    from contrail.plans import modeling_sql
+    from tests.conftest import assert_same
+
+    assert_same(modeling.normalize_requests(spark, data_dir), duck, modeling_sql.NORMALIZE_REQUESTS_SQL)
+    assert_same(modeling.resolve_distance(spark, data_dir), duck, modeling_sql.RESOLVE_DISTANCE_SQL)
