@@ -66,3 +66,31 @@ def delay_percentiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFram
 
 def distinct_aircraft_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_aircraft_by_carrier(inputs.flights(spark, data_dir))
+
+
+# Report builders by published name, over a table of clean flights.
+REPORTS = {
+    "overview": reports.overview,
+    "carriers": reports.carrier_report,
+    "airports": reports.airport_report,
+    "monthly": reports.monthly_report,
+    "weekdays": reports.weekday_report,
+    "hours": reports.hourly_report,
+    "attribution": reports.cause_attribution,
+    "ripple": reports.ripple_overall,
+    "ripple_by_carrier": reports.ripple_by_carrier,
+    "routes": reports.route_report,
+    "top_delayed_origins": reports.top_delayed_origins,
+}
+
+
+def register_flights(spark: SparkSession, table: DataFrame, view: str = "flights") -> None:
+    """Expose a clean flight (or feature) table to SQL under ``view``."""
+    table.createOrReplaceTempView(view)
+
+
+def named_report(spark: SparkSession, name: str, view: str = "flights") -> DataFrame:
+    """The report ``name`` over the table registered as ``view``; an unknown name is an error."""
+    if name not in REPORTS:
+        raise KeyError(f"unknown report {name!r}; known: {', '.join(sorted(REPORTS))}")
+    return REPORTS[name](spark.table(view))
