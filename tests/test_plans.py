@@ -16,7 +16,11 @@ def plan_text(df) -> str:
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark, data_dir):
-    text = plan_text(analysis.top_delayed_origins(spark, data_dir))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan_text(analysis.top_delayed_origins(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters: [IsNotNull(Cancelled)" in text
     read = text.split("ReadSchema: struct<")[1].split(">")[0]
     assert "OriginCityName" not in read and "CarrierDelay" not in read and "ArrDelay" in read
