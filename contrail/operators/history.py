@@ -48,6 +48,36 @@ def origin_history(df: DataFrame, through: int = TRAIN_THROUGH_YEAR) -> DataFram
     )
 
 
+def histories(df: DataFrame, through: int = TRAIN_THROUGH_YEAR) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Route, carrier and origin history from one scan: a single ``GROUPING SETS`` aggregate.
+
+    The three grouping sets share one partial aggregate and one shuffle; the
+    three results are filtered out of it by ``grouping_id``. Keys are never
+    null in clean flights, so each set's rows are exactly its history.
+    """
+    t = _training(df, through)
+    keys = ["Origin", "Dest", "Reporting_Airline"]
+    agg = t.groupingSets([["Origin", "Dest"], ["Reporting_Airline"], ["Origin"]], *keys).agg(
+        F.count(F.lit(1)).alias("route_total_flights"),
+        F.avg("ArrDelay").alias("_avg_arr"),
+        _on_time_share().alias("_on_time"),
+        F.avg("DepDelay").alias("origin_avg_dep_delay"),
+        F.stddev_samp("DepDelay").alias("origin_std_dep_delay"),
+        F.grouping_id(*keys).alias("_gid"),
+    )
+    # grouping_id bits follow (Origin, Dest, Reporting_Airline); a set bit marks an aggregated-away key.
+    route = agg.where(F.col("_gid") == 1).select(
+        "Origin", "Dest", "route_total_flights",
+        F.col("_avg_arr").alias("route_avg_delay"), F.col("_on_time").alias("route_on_time_rate"),
+    )
+    carrier = agg.where(F.col("_gid") == 6).select(
+        "Reporting_Airline", F.col("_avg_arr").alias("carrier_avg_delay"),
+        F.col("_on_time").alias("carrier_on_time_rate"),
+    )
+    origin = agg.where(F.col("_gid") == 3).select("Origin", "origin_avg_dep_delay", "origin_std_dep_delay")
+    return route, carrier, origin
+
+
 def attach_history(
     df: DataFrame,
     route: DataFrame | None = None,
@@ -57,11 +87,14 @@ def attach_history(
 ) -> DataFrame:
     """Add the seven history columns to every row; keys unseen in training get nulls.
 
-    Histories default to those computed from ``df`` itself up to ``through``.
+    Histories default to those computed from ``df`` itself up to ``through``
+    (one grouping-sets pass, see :func:`histories`).
     """
-    route = route if route is not None else route_history(df, through)
-    carrier = carrier if carrier is not None else carrier_history(df, through)
-    origin = origin if origin is not None else origin_history(df, through)
+    if route is None or carrier is None or origin is None:
+        r, c, o = histories(df, through)
+        route = route if route is not None else r
+        carrier = carrier if carrier is not None else c
+        origin = origin if origin is not None else o
     return (
         df.join(route, ["Origin", "Dest"], "left")
         .join(carrier, ["Reporting_Airline"], "left")

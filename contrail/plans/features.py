@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from contrail.operators import history, quality, reports, ripple, weather
 from contrail.operators.cleaning import parsed_weather, typed_flights
 from contrail.plans import inputs
-from contrail.schema import CLEAN_FLIGHT_COLUMNS, CLEAN_WEATHER_COLUMNS
+from contrail.schema import (
+    CLEAN_FLIGHT_COLUMNS,
+    CLEAN_WEATHER_COLUMNS,
+    HISTORY_COLUMNS,
+    HOURLY_MEANS,
+    RIPPLE_COLUMNS,
+    TIMEZONE_COLUMNS,
+    WEATHER_FLAG_COLUMNS,
+)
 from contrail.sources import dimensions as dims
 from contrail.sources.sinks import RunFolder
 from contrail.sources.tables import read_table
@@ -33,20 +41,30 @@ def with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.flights_with_weather(inputs.flights(spark, data_dir), zones, hourly_weather(spark, data_dir))
 
 
-def build_feature_table(flights_weather: DataFrame, flights: DataFrame, with_prior: bool = False) -> DataFrame:
-    """Ripple and history columns on top of the 43-column weather frame (57 columns,
-    58 with ``cumulative_delay_prior``)."""
-    rippled = ripple.ripple_features(flights_weather, with_prior=with_prior)
-    return history.attach_history(
-        rippled,
-        history.route_history(flights),
-        history.carrier_history(flights),
-        history.origin_history(flights),
-    )
+FEATURE_COLUMNS = (
+    CLEAN_FLIGHT_COLUMNS + TIMEZONE_COLUMNS + [n for n, _ in HOURLY_MEANS] + ["weather_codes"]
+    + WEATHER_FLAG_COLUMNS + RIPPLE_COLUMNS + HISTORY_COLUMNS
+)
+
+
+def build_feature_table(flights: DataFrame, zones: DataFrame, hourly: DataFrame, with_prior: bool = False) -> DataFrame:
+    """The 57-column feature table (58 with ``cumulative_delay_prior``), one row per clean flight.
+
+    Ripple columns are computed on the 27 clean columns before the weather
+    join (which keeps every row and adds one weather row at most), so the two
+    rotation shuffles carry the narrow rows. History comes from one
+    grouping-sets pass over the same clean flights.
+    """
+    rippled = ripple.ripple_features(flights, with_prior=with_prior)
+    enriched = weather.flights_with_weather(rippled, zones, hourly)
+    route, carrier, origin = history.histories(flights)
+    out = history.attach_history(enriched, route, carrier, origin)
+    return out.select(*FEATURE_COLUMNS, *(["cumulative_delay_prior"] if with_prior else []))
 
 
 def features(spark: SparkSession, data_dir: str, with_prior: bool = False) -> DataFrame:
-    return build_feature_table(with_weather(spark, data_dir), inputs.flights(spark, data_dir), with_prior)
+    zones = dims.bounded_broadcast(inputs.zones(spark, data_dir))
+    return build_feature_table(inputs.flights(spark, data_dir), zones, hourly_weather(spark, data_dir), with_prior)
 
 
 # ---------------------------------------------------------------- cleaning jobs with write-back
@@ -136,12 +154,7 @@ def verify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     w = run_clean_weather(spark, data_dir, run)
     sizes.append(w.size)
     feats = build_feature_table(
-        weather.flights_with_weather(
-            f.table,
-            dims.bounded_broadcast(inputs.zones(spark, data_dir)),
-            weather.weather_hourly(w.table),
-        ),
-        f.table,
+        f.table, dims.bounded_broadcast(inputs.zones(spark, data_dir)), weather.weather_hourly(w.table)
     )
     path = run.write_partitioned(feats, "features")
     sizes.append(quality.table_size(spark.read.parquet(path), "features"))
