@@ -322,3 +322,86 @@ def distinct_aircraft_by_carrier(flights: DataFrame, rsd: float = 0.01) -> DataF
         .agg(F.approx_count_distinct(tail, rsd).cast("double").alias("aircraft_estimate"))
         .orderBy("airline")
     )
+
+
+def cause_trend_by_carrier(flights: DataFrame) -> DataFrame:
+    """Per carrier and year, over late arrivals: minutes per delay cause and its share of the year's total.
+
+    One aggregate per (carrier, year) sums the five causes; ``stack`` gives five
+    rows each. Shares are 0 when the total is 0.
+    """
+    sums = (
+        flights.where(F.col("ArrDelay") > 0)
+        .groupBy(F.col("Reporting_Airline").alias("airline"), "Year")
+        .agg(*[
+            F.coalesce(F.round(F.sum(col), 0), F.lit(0.0)).cast("bigint").alias(f"c{i}")
+            for i, (_, col) in enumerate(ATTRIBUTION_CAUSES)
+        ])
+    )
+    stacked = ", ".join(f"'{label}', c{i}" for i, (label, _) in enumerate(ATTRIBUTION_CAUSES))
+    total = " + ".join(f"c{i}" for i in range(len(ATTRIBUTION_CAUSES)))
+    return (
+        sums.select("airline", "Year", F.expr(f"stack({len(ATTRIBUTION_CAUSES)}, {stacked}) AS (cause, total_min)"),
+                    F.expr(total).alias("_total"))
+        .select(
+            "airline", "Year", "cause", "total_min",
+            F.when(F.col("_total") == 0, F.lit(0.0))
+            .otherwise(F.round(F.col("total_min") * 100.0 / F.col("_total"), 2)).alias("share_pct"),
+        )
+        .orderBy("airline", "Year", F.col("share_pct").desc(), "cause")
+    )
+
+
+def rotation_delay_growth(ripple: DataFrame) -> DataFrame:
+    """Per carrier of the first leg: rotations of two or more legs, mean first- and last-leg
+    arrival delay, and the share of rotations whose last leg arrives later than the first.
+
+    Rotation summaries are one partial aggregate on (tail, date); the carrier
+    summary aggregates those.
+    """
+    rotations = (
+        ripple.where(F.col("flight_leg").isNotNull())
+        .groupBy("Tail_Number", "FlightDate")
+        .agg(
+            F.count(F.lit(1)).alias("_legs"),
+            F.min_by("Reporting_Airline", "flight_leg").alias("airline"),
+            F.min_by("ArrDelay", "flight_leg").alias("_first"),
+            F.max_by("ArrDelay", "flight_leg").alias("_last"),
+        )
+        .where(F.col("_legs") >= 2)
+    )
+    return (
+        rotations.groupBy("airline")
+        .agg(
+            rows().alias("rotations"),
+            mean("_first").alias("avg_first_leg_delay_min"),
+            mean("_last").alias("avg_last_leg_delay_min"),
+            rate_pct(F.col("_last") > F.col("_first")).alias("growth_rate_pct"),
+        )
+        .orderBy(F.col("growth_rate_pct").desc_nulls_last(), "airline")
+    )
+
+
+def route_weather_sensitivity(flights_with_weather: DataFrame) -> DataFrame:
+    """Per route, over flights with weather: on-time rate in adverse hours (low visibility,
+    high wind or precipitation) against clear hours, and the gap between them."""
+    fw = flights_with_weather.where(F.col("has_weather_data") == 1)
+    adverse = (
+        (F.coalesce(F.col("is_low_visibility"), F.lit(0)) == 1)
+        | (F.coalesce(F.col("is_high_wind"), F.lit(0)) == 1)
+        | (F.coalesce(F.col("has_precipitation"), F.lit(0)) == 1)
+    )
+    ok = on_time()
+    agg = fw.groupBy("Origin", "Dest").agg(
+        F.count_if(adverse).alias("adverse_flights"),
+        F.count_if(adverse & ok).alias("_adverse_ok"),
+        F.count_if(~adverse).alias("clear_flights"),
+        F.count_if(~adverse & ok).alias("_clear_ok"),
+    )
+    adverse_pct = F.round(F.try_divide(F.col("_adverse_ok") * F.lit(100.0), F.col("adverse_flights")), 2)
+    clear_pct = F.round(F.try_divide(F.col("_clear_ok") * F.lit(100.0), F.col("clear_flights")), 2)
+    return agg.select(
+        "Origin", "Dest", "adverse_flights", adverse_pct.alias("adverse_on_time_pct"),
+        "clear_flights", clear_pct.alias("clear_on_time_pct"),
+        F.round(clear_pct - adverse_pct, 2).alias("on_time_gap_pct"),
+    ).orderBy(F.col("on_time_gap_pct").desc_nulls_last(), "Origin", "Dest")

@@ -94,3 +94,7 @@ def named_report(spark: SparkSession, name: str, view: str = "flights") -> DataF
     if name not in REPORTS:
         raise KeyError(f"unknown report {name!r}; known: {', '.join(sorted(REPORTS))}")
     return REPORTS[name](spark.table(view))
+
+
+def cause_trend_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cause_trend_by_carrier(inputs.flights(spark, data_dir))

@@ -189,3 +189,20 @@ SELECT Year, Month, count(*) AS total_flights,
   {round_rate('ArrDelay <= 15')} AS on_time_rate_pct
 FROM clean_flights GROUP BY Year, Month ORDER BY Year, Month
 """
+
+CAUSE_TREND_BY_CARRIER_SQL = WITH_CLEAN_FLIGHTS + """,
+sums AS (
+  SELECT Reporting_Airline AS airline, Year, """ + ",\n    ".join(
+    f"CAST(coalesce(round(sum({col})), 0) AS BIGINT) AS c{i}" for i, (_, col) in enumerate(_CAUSES)
+) + """
+  FROM clean_flights WHERE ArrDelay > 0 GROUP BY Reporting_Airline, Year
+),
+causes AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT airline, Year, '{label}' AS cause, c{i} AS total_min, c0 + c1 + c2 + c3 + c4 AS total FROM sums"
+    for i, (label, _) in enumerate(_CAUSES)) + """
+)
+SELECT airline, Year, cause, total_min,
+  CASE WHEN total = 0 THEN 0.0 ELSE CAST((20000 * total_min + total) // (2 * total) AS DOUBLE) / 100 END AS share_pct
+FROM causes ORDER BY airline, Year, share_pct DESC, cause
+"""

@@ -277,3 +277,11 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_counts(inputs.flights(spark, data_dir), "Reporting_Airline", 10, "flights").unionByName(
         quality.value_counts(inputs.weather(spark, data_dir), "iata_code", 30, "weather")
     )
+
+
+def rotation_delay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rotation_delay_growth(ripple.ripple_features(inputs.flights(spark, data_dir)))
+
+
+def route_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.route_weather_sensitivity(with_weather(spark, data_dir))

@@ -340,3 +340,39 @@ ORACLES: dict[str, str] = {
     "date_range": DATE_RANGE_SQL,
     "value_counts": VALUE_COUNTS_SQL,
 }
+
+ROTATION_DELAY_GROWTH_SQL = WITH_CLEAN + ", rippled AS (" + ripple_select("clean_flights") + f"""),
+rot AS (
+  SELECT Tail_Number, FlightDate, count(*) AS legs, arg_min(Reporting_Airline, flight_leg) AS airline,
+    arg_min(ArrDelay, flight_leg) AS first_d, arg_max(ArrDelay, flight_leg) AS last_d
+  FROM rippled WHERE flight_leg IS NOT NULL GROUP BY Tail_Number, FlightDate HAVING count(*) >= 2
+)
+SELECT airline, count(*) AS rotations, {round_mean('first_d')} AS avg_first_leg_delay_min,
+  {round_mean('last_d')} AS avg_last_leg_delay_min, {round_rate('last_d > first_d')} AS growth_rate_pct
+FROM rot GROUP BY airline ORDER BY growth_rate_pct DESC, airline
+"""
+
+ROUTE_WEATHER_SENSITIVITY_SQL = WITH_ALL + """,
+fw AS (
+  SELECT Origin, Dest, ArrDelay <= 15 AS ok,
+    coalesce(is_low_visibility, 0) = 1 OR coalesce(is_high_wind, 0) = 1 OR coalesce(has_precipitation, 0) = 1 AS adverse
+  FROM flights_with_weather WHERE has_weather_data = 1
+),
+g AS (
+  SELECT Origin, Dest, count_if(adverse) AS a, count_if(adverse AND ok) AS a_ok,
+    count_if(NOT adverse) AS c, count_if(NOT adverse AND ok) AS c_ok
+  FROM fw GROUP BY Origin, Dest
+),
+p AS (
+  SELECT Origin, Dest, a, c,
+    CASE WHEN a = 0 THEN NULL ELSE CAST((20000 * a_ok + a) // (2 * a) AS DOUBLE) / 100 END AS ap,
+    CASE WHEN c = 0 THEN NULL ELSE CAST((20000 * c_ok + c) // (2 * c) AS DOUBLE) / 100 END AS cp
+  FROM g
+)
+SELECT Origin, Dest, a AS adverse_flights, ap AS adverse_on_time_pct, c AS clear_flights, cp AS clear_on_time_pct,
+  CAST(round(CAST(cp AS DECIMAL(20,2)) - CAST(ap AS DECIMAL(20,2)), 2) AS DOUBLE) AS on_time_gap_pct
+FROM p
+"""
+
+ORACLES["rotation_delay_growth"] = ROTATION_DELAY_GROWTH_SQL
+ORACLES["route_weather_sensitivity"] = ROUTE_WEATHER_SENSITIVITY_SQL

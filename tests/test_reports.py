@@ -82,3 +82,13 @@ def test_distinct_aircraft_within_five_percent(spark, data_dir):
     got = analysis.distinct_aircraft_by_carrier(spark, data_dir)
     for r in got.join(exact, "airline", "left").collect():
         assert abs(r["aircraft_estimate"] - (r["exact"] or 0)) <= 0.05 * (r["exact"] or 0)
+
+
+def test_added_reports_match_reference(spark, duck, data_dir):
+    from contrail.plans import features
+    from contrail.plans import features_sql as fsql
+
+    assert_same(analysis.cause_trend_by_carrier(spark, data_dir), duck, sql.CAUSE_TREND_BY_CARRIER_SQL,
+                order_matters=True)
+    assert_same(features.rotation_delay_growth(spark, data_dir), duck, fsql.ROTATION_DELAY_GROWTH_SQL)
+    assert_same(features.route_weather_sensitivity(spark, data_dir), duck, fsql.ROUTE_WEATHER_SENSITIVITY_SQL)
