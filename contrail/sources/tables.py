@@ -32,7 +32,7 @@ def estimated_scan_tasks(df: DataFrame, enough: int) -> int:
     of its size. Only the file listing is used (sizes only for fewer than ``enough`` files),
     so the estimate costs no data read and no planning.
     """
-    files = df.inputFiles()
+    files = df._jdf.inputFiles()  # stays a JVM array: a large table's paths are never copied to Python
     if len(files) >= enough:
         return len(files)
     spark = df.sparkSession
@@ -40,8 +40,8 @@ def estimated_scan_tasks(df: DataFrame, enough: int) -> int:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     tasks = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
+    for i in range(len(files)):
+        path = jvm.org.apache.hadoop.fs.Path(files[i])
         size = path.getFileSystem(conf).getFileStatus(path).getLen()
         tasks += max(1, -(-size // split))
     return tasks
