@@ -4,7 +4,8 @@ Each job reads a folder of raw flight files as a file stream and keeps its
 progress in a checkpoint folder, so a stopped job resumes where it stopped and
 processes every file exactly once. Sinks are either Spark's exactly-once file
 sink or ``foreachBatch`` writes keyed by the micro-batch id, which a retried
-batch overwrites with identical content.
+batch overwrites with identical content. Those batch folders are the only
+things a job ever replaces; it never removes the folders it is given.
 
 Late rows are never dropped (no watermark): a row corrected months later is
 cleaned into its own ``FlightDate`` month, added to its carrier's running

@@ -29,6 +29,7 @@ def test_thresholds_reach_rows_at_low_volume(spark, data_dir):
 
 
 def test_reverse_route_edge_cases(spark):
+    # Made-up routes and figures for the test.
     routes = spark.createDataFrame(
         [("AAA", "BBB", 1.25, 2.35, 80.0), ("BBB", "AAA", 3.0, 4.0, 80.0), ("AAA", "CCC", 1.0, 1.0, 50.0)],
         "Origin string, Dest string, avg_arr_delay_min double, avg_dep_delay_min double, on_time_rate_pct double",
@@ -42,6 +43,7 @@ def test_reverse_route_edge_cases(spark):
 
 
 def test_carrier_profile_rounds_true_ties_up(spark):
+    # A made-up carrier whose figures sit exactly on rounding ties.
     carriers = spark.createDataFrame(
         [("X1", 77.65, 10.05, 9.0, None, None, None, None, None)],
         "airline string, on_time_rate_pct double, avg_dep_delay_min double, avg_arr_delay_min double, "

@@ -14,7 +14,10 @@ ZONES = [("JFK", "America/New_York"), ("DEN", "America/Denver"), ("PHX", "Americ
 
 
 def raw_flights(spark, rows):
-    """Raw all-text flight rows from dicts of the columns that matter; the rest are null."""
+    """Raw all-text flight rows from dicts of the columns that matter; the rest are null.
+
+    Every flight, tail number and delay in this module is made up for the test.
+    """
     full = [tuple(r.get(c) for c in RAW_FLIGHT_COLUMNS) for r in rows]
     return spark.createDataFrame(full, ", ".join(f"{c} string" for c in RAW_FLIGHT_COLUMNS))
 

@@ -73,6 +73,7 @@ STORE_SCHEMA = "store string, name string, payload string, stored_at timestamp"
 
 
 def test_keyed_upsert_is_idempotent_and_keeps_others(spark):
+    # Made-up stored documents for the test.
     t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     target = spark.createDataFrame(
         [("analysis", "overview", "{}", t0), ("analysis", "overview", "{}", t0), ("analysis", None, "{}", None),
