@@ -87,6 +87,17 @@ def prepare_variant(features: DataFrame, variant: str) -> VariantBundle:
     return VariantBundle(variant, model, train_in, test_in, train, test, persisted=[train, test])
 
 
+def bundle_from_models(features: DataFrame, variant: str, preprocessor: PipelineModel,
+                       classifier: GBTClassificationModel, regressor: GBTRegressionModel) -> VariantBundle:
+    """A bundle around already fitted artifacts, with both splits transformed (and persisted)."""
+    labelled = pp.delay_labels(features)
+    train_in, test_in = pp.temporal_split(labelled)
+    train = pp.transform(preprocessor, train_in, variant).persist(StorageLevel.MEMORY_AND_DISK)
+    test = pp.transform(preprocessor, test_in, variant).persist(StorageLevel.MEMORY_AND_DISK)
+    return VariantBundle(variant, preprocessor, train_in, test_in, train, test, classifier, regressor,
+                         persisted=[train, test])
+
+
 def fit_variant(features: DataFrame, variant: str, classifier_params=None, regressor_params=None) -> VariantBundle:
     bundle = prepare_variant(features, variant)
     bundle.classifier = train_classifier(bundle.train, variant, classifier_params)

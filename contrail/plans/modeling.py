@@ -8,6 +8,7 @@ the feature table of a folder is built once and written to the run folder
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +23,83 @@ from contrail.plans import inputs
 from contrail.schema import MODEL_NAMES, TEST_YEAR, TRAIN_THROUGH_YEAR, VARIANTS
 from contrail.sources import dimensions as dims
 from contrail.sources import store
-from contrail.sources.sinks import RunFolder
+from contrail.sources.sinks import RunFolder, work_root
 
 _FEATURES: dict[tuple[str, str], tuple[RunFolder, DataFrame]] = {}
 _PREPARED: dict[tuple[str, str, str], VariantBundle] = {}
 _FITTED: dict[tuple[str, str, str], VariantBundle] = {}
 
+# Input tables whose content determines the feature table and the models.
+MODEL_INPUTS = ["flight_records", "weather_obs", "airport_list", "hub_zones"]
+
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Hash of the names, sizes and modification times of the model input files."""
+    parts = []
+    for name in MODEL_INPUTS:
+        fs, root = _fs(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
+
+
+def _cache_dir(spark: SparkSession, data_dir: str) -> str:
+    return f"{work_root(spark)}/contrail/model-cache/{input_fingerprint(spark, data_dir)}"
+
+
+def _read_pointer(spark: SparkSession, pointer: str) -> str | None:
+    """The completed artifact folder a pointer file names, if the pointer exists."""
+    fs, p = _fs(spark, pointer)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def _write_pointer(spark: SparkSession, pointer: str, target: str) -> None:
+    """Record a completed artifact folder; an existing pointer (another writer won) is left alone."""
+    fs, p = _fs(spark, pointer)
+    if fs.exists(p):
+        return
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(target.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def model_features(spark: SparkSession, data_dir: str) -> tuple[RunFolder, DataFrame]:
-    """The feature table with ``cumulative_delay_prior``, written once per application and folder."""
+    """The feature table with ``cumulative_delay_prior``, written once per set of input files.
+
+    The written table is found again by later applications through a pointer
+    in the model cache (keyed by the input files' fingerprint), so lineage is
+    cut and the table is not rebuilt.
+    """
     k = _key(spark, data_dir)
     if k not in _FEATURES:
+        pointer = f"{_cache_dir(spark, data_dir)}/features.path"
+        path = _read_pointer(spark, pointer)
         run = RunFolder(spark, "model-features")
-        path = run.write_partitioned(feature_jobs.features(spark, data_dir, with_prior=True), "features")
+        if path is None:
+            path = run.write_partitioned(feature_jobs.features(spark, data_dir, with_prior=True), "features")
+            _write_pointer(spark, pointer, path)
         _FEATURES[k] = (run, spark.read.parquet(path))
     return _FEATURES[k]
 
@@ -53,11 +114,26 @@ def prepared(spark: SparkSession, data_dir: str, variant: str) -> VariantBundle:
 
 
 def fitted(spark: SparkSession, data_dir: str, variant: str) -> VariantBundle:
+    """The variant's fitted preprocessor and models: trained once per set of input files.
+
+    A bundle saved by an earlier application for the same input files is
+    loaded instead of retrained (reloaded models score identically).
+    """
     k = _key(spark, data_dir) + (variant,)
     if k not in _FITTED:
-        b = prepared(spark, data_dir, variant)
-        b.classifier = training.train_classifier(b.train, variant)
-        b.regressor = training.train_regressor(b.train, variant)
+        pointer = f"{_cache_dir(spark, data_dir)}/{variant}.path"
+        saved = _read_pointer(spark, pointer)
+        if saved is not None:
+            pre, cls, reg = training.load_bundle_models(
+                {a: f"{saved}/{variant}/{a}" for a in ("preprocessor", "classifier", "regressor")})
+            b = training.bundle_from_models(model_features(spark, data_dir)[1], variant, pre, cls, reg)
+        else:
+            b = prepared(spark, data_dir, variant)
+            b.classifier = training.train_classifier(b.train, variant)
+            b.regressor = training.train_regressor(b.train, variant)
+            run = RunFolder(spark, f"models-{variant}")
+            training.save_bundle(b, run.path)
+            _write_pointer(spark, pointer, run.path)
         _FITTED[k] = b
         _PREPARED.pop(k, None)
     return _FITTED[k]
