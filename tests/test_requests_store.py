@@ -122,3 +122,41 @@ def test_normalize_and_resolve_match_reference(spark, duck, data_dir):
 
     assert_same(modeling.normalize_requests(spark, data_dir), duck, modeling_sql.NORMALIZE_REQUESTS_SQL)
     assert_same(modeling.resolve_distance(spark, data_dir), duck, modeling_sql.RESOLVE_DISTANCE_SQL)
+
+
+def test_refresh_result_store_is_repeatable(spark, data_dir):
+    from contrail.plans import exports, inputs
+
+    a = sorted((tuple(r) for r in exports.refresh_result_store(spark, data_dir).collect()), key=repr)
+    b = sorted((tuple(r) for r in exports.refresh_result_store(spark, data_dir).collect()), key=repr)
+    assert a == b
+    new = [r for r in a if r[0] == "analysis" and r[3] is not None
+           and r[3].replace(tzinfo=None) == exports.DEFAULT_RUN_TIME.replace(tzinfo=None)]
+    assert sorted(r[1] for r in new) == sorted(["overview", "carriers", "airports", "temporal", "attribution",
+                                                "ripple", "routes"])
+    old = inputs.result_store(spark, data_dir)
+    kept = old.where(~((F.col("store") == "analysis") & F.col("name").isin(
+        "overview", "carriers", "airports", "temporal", "attribution", "ripple", "routes")) |
+        F.col("name").isNull())
+    assert len(a) == kept.count() + 7
+
+
+def test_export_row_counts(spark, data_dir):
+    import json
+
+    from contrail.operators.documents import analysis_documents
+    from contrail.plans import analysis, exports, inputs
+
+    counts = {r["name"]: r["row_count"] for r in exports.export_analysis_reports(spark, data_dir).collect()}
+    n_hours = analysis.hourly_report(spark, data_dir).count()
+    n_carriers = analysis.ripple_by_carrier(spark, data_dir).count()
+    assert counts["temporal"] == 12 + 7 + n_hours
+    assert counts["attribution"] == 5 and counts["overview"] == 1
+    assert counts["ripple"] == 1 + n_carriers
+    docs = {r["name"]: json.loads(r["payload"]) for r in analysis_documents(inputs.flights(spark, data_dir)).collect()}
+    assert set(docs["temporal"]) == {"by_month", "by_weekday", "by_hour"}
+    assert [m["Month"] for m in docs["temporal"]["by_month"]] == list(range(1, 13))
+    assert set(docs["attribution"]) == {"total_delay_minutes", "causes"}
+    shares = [c["share_pct"] for c in docs["attribution"]["causes"]]
+    assert shares == sorted(shares, reverse=True)
+    assert docs["routes"][0]["total_flights"] >= docs["routes"][-1]["total_flights"]
