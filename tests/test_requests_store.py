@@ -160,3 +160,13 @@ def test_export_row_counts(spark, data_dir):
     shares = [c["share_pct"] for c in docs["attribution"]["causes"]]
     assert shares == sorted(shares, reverse=True)
     assert docs["routes"][0]["total_flights"] >= docs["routes"][-1]["total_flights"]
+
+
+def test_seed_job_leaves_a_store_with_analysis_unchanged(spark, data_dir):
+    from contrail.plans import exports, inputs
+
+    before = inputs.result_store(spark, data_dir)
+    assert before.where("store = 'analysis'").count() > 0
+    after = exports.seed_result_store(spark, data_dir)
+    key = lambda r: repr(tuple(r))
+    assert sorted(before.collect(), key=key) == sorted(after.collect(), key=key)
