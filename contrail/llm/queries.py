@@ -3,15 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm.exact_dedup import content_sort
+from contrail.llm.labelled import fold
 from contrail.llm.near_dup import near_duplicates
+from contrail.llm.quality_rules import judge
+from contrail.llm.subword_quality import subword_quality
+from contrail.llm.toxic_compression import compression_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def _with_fold(scored: DataFrame, folds: int, held_out: int) -> DataFrame:
+    return scored.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "score", "predicted")
+
+
+def compression_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from training."""
+    return _with_fold(compression_toxicity(documents(spark, folder), labels(spark, folder), folds=5, held_out=0), 5, 0)
+
+
+def subword_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a third of the ids is held out from training."""
+    return _with_fold(subword_quality(documents(spark, folder), labels(spark, folder), folds=3, held_out=1), 3, 1)
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether the fixed and the learned rules keep it."""
+    judged = judge(documents(spark, folder), labels(spark, folder))
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+    return judged.select("doc_id", *(F.col(f"verdict.{c}") for c in columns))
+
+
 def content_sort_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with identical texts; the one with the largest id stays."""
     return content_sort(documents(spark, folder), keep="largest")
