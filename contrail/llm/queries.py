@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.exact_dedup import content_sort
+from contrail.llm.hidden_markov import score_texts
 from contrail.llm.labelled import fold
+from contrail.llm.mixing import mixture, topic_of
 from contrail.llm.near_dup import near_duplicates
+from contrail.llm.packing import pack
 from contrail.llm.quality_rules import judge
 from contrail.llm.subword_quality import subword_quality
+from contrail.llm.surrogates import with_surrogates
 from contrail.llm.toxic_compression import compression_toxicity
 
 
+#: Kinds of text that the mixture balances, by phrases that mark them.
+TOPICS = {"licensing": "licensed under;Licensed under;the MIT License", "tables": " | ", "contact": "@;+1 ("}
+#: Sources and topics are evened out, languages get fixed proportions.
+MIXTURE = {"source": 0.5, "lang": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}, "topic": 0.7}
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -50,3 +60,26 @@ def content_sort_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def lsh_forest_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents over four-word shingles."""
     return near_duplicates(documents(spark, folder), width=4)
+
+
+def balanced_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its sampling probability, raked to source, language and topic, and whether it is taken."""
+    docs = documents(spark, folder).withColumn("topic", topic_of(F.col("text"), TOPICS))
+    return mixture(docs, MIXTURE).select("doc_id", "source", "lang", "topic", "mix.tokens", "mix.probability", "mix.selected")
+
+
+def hidden_markov_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents; a fifth of the ids is held out from training."""
+    held_out = fold("doc_id", 5) == 1
+    scored = score_texts(documents(spark, folder), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+    """All documents, with surrogates for the personal data in their texts."""
+    return with_surrogates(documents(spark, folder), key)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 4,096 tokens."""
+    return pack(documents(spark, folder))
