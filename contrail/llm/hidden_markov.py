@@ -28,7 +28,7 @@ END = 0  # the class of the end of a text, which holds nothing else
 #: Long texts train as segments of so many tokens; they are scored in one piece.
 SEGMENT = 512
 #: Words whose class a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class Classes(dict):
