@@ -9,6 +9,7 @@ packed again, until one partition holds what is left or merging saves nothing mo
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,14 +23,20 @@ from contrail.llm.common import Scratch, by_bytes, texts
 
 END = np.array([1], "<u4").tobytes()
 #: Words whose ids a worker remembers; beyond that it starts anew, so its memory stays bounded.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: A full stop or comma between a letter and white space is a token of its own.
+STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r]|$)")
 ITEMS_PER_TASK = 20_000
 PIECE = pa.struct([(n, pa.int64()) for n in ("id", "piece", "start", "length", "crc", "offset")])
 BINS = "length int, items array<struct<id: bigint, piece: bigint, start: bigint, length: bigint, crc: bigint, offset: bigint>>"
 
 
 class WordTokenizer:
-    """Ids of whole texts, for tokenizers that treat runs without white space on their own; each such word is encoded once."""
+    """Ids of whole texts, each word encoded once.
+
+    For tokenizers that ignore case and encode runs of letters, of other signs and the parts
+    between white space independently.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -61,7 +68,7 @@ class WordTokenizer:
 
     def encode(self, docs: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [d.split() for d in docs]
+        split = [d.split() if b"<|" in d else STOP.sub(rb" \1", d.lower()).split() for d in docs]  # special tokens keep their case
         distinct = set().union(*split)
         if len(self.known) + len(distinct) > REMEMBERED:
             self.known.clear()
