@@ -30,7 +30,8 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", buckets:
             F.count_if(F.col(label) != 1).cast("double").alias("neg"),
         )
     )
-    ranged = per_score.repartitionByRange(n_buckets, "s").withColumn("b", F.spark_partition_id())
+    cuts = per_score.approxQuantile("s", [k / n_buckets for k in range(1, n_buckets)], 0.001)  # fixed, so each use sees the same ranges
+    ranged = per_score.withColumn("b", F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("s"))) if cuts else F.lit(0))
     bucket_totals = ranged.groupBy("b").agg(F.sum("neg").alias("bneg"))
     offsets = bucket_totals.select(
         "b",

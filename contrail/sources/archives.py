@@ -31,9 +31,9 @@ def _archive_rows(columns: Sequence[str], batch_rows: int):
         for pdf in batches:
             for content in pdf["content"]:
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    members = sorted(n for n in zf.namelist() if n.lower().endswith(".csv"))
+                    members = [n for n in zf.namelist() if n.lower().endswith(".csv")]
                     if not members:
-                        continue
+                        raise ValueError(f"an archive has no .csv member, only {zf.namelist()[:5]}")
                     with zf.open(members[0]) as raw:
                         reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
                         header = next(reader, None)
@@ -61,7 +61,7 @@ def zip_csv_scan(spark: SparkSession, path: str, columns: Sequence[str], glob: s
 
     Columns are taken by header name; absent ones are null and extra ones are
     ignored. Empty fields are null and repeated rows are kept. No archive at
-    all is an error.
+    all is an error, and so is one without a ``.csv`` member.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
     if files.select("path").limit(1).count() == 0:
