@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ END = np.array([1], "<u4").tobytes()
 REMEMBERED = 1_000_000
 #: A full stop or comma between a letter and white space is a token of its own.
 STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r]|$)")
+#: Words of small Latin letters only, accented ones in composed form.
+LETTERS = re.compile("[a-zß-öø-ÿ]+").fullmatch
 ITEMS_PER_TASK = 20_000
 PIECE = pa.struct([(n, pa.int64()) for n in ("id", "piece", "start", "length", "crc", "offset")])
 BINS = "length int, items array<struct<id: bigint, piece: bigint, start: bigint, length: bigint, crc: bigint, offset: bigint>>"
@@ -41,30 +44,25 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.whole = Tokenizer.from_file(path)
+        self.letters = Tokenizer.from_file(path)  # for words that neither normalising nor splitting would change
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
-        self.mark = next(c for c in "§€©£¥°±" if len(self._ids(c)) == 1)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def learn(self, new: list[bytes]) -> None:
-        """Encodes many words at a time, set off by a sign of one id; words that contain it go one by one."""
-        sign = np.uint32(self._ids(self.mark)[0])
-        texts = [w.decode("utf-8", "replace") for w in new]
-        plain = [i for i, t in enumerate(texts) if self.mark not in t]
-        for at in range(0, len(plain), 1000):
-            part = plain[at : at + 1000]
-            ids = np.array(self._ids(f" {self.mark} ".join(texts[i] for i in part)), "<u4")
-            cuts = np.flatnonzero(ids == sign)
-            if len(cuts) == len(part) - 1:
-                data, edges = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
-                for i, a, b in zip(part, edges[:-1], edges[1:], strict=True):
-                    self.known[new[i]] = data[4 * (a + 1) : 4 * b]
-        for word, text in zip(new, texts, strict=True):
-            if word not in self.known:
-                self.known[word] = np.array(self._ids(text), "<u4").tobytes()
+
+    def learn(self, new: Iterable[bytes]) -> None:
+        plain, other = [], []
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            (plain if LETTERS(text) else other).append((word, text))
+        for tokenizer, found in (self.letters, plain), (self.whole, other):
+            for at in range(0, len(found), 10_000):
+                part = found[at : at + 10_000]
+                for (word, _), e in zip(part, tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False), strict=True):
+                    ids = e.ids
+                    self.known[word] = pack_ids(f"<{len(ids)}I", *ids)
 
     def encode(self, docs: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -72,7 +70,7 @@ class WordTokenizer:
         distinct = set().union(*split)
         if len(self.known) + len(distinct) > REMEMBERED:
             self.known.clear()
-        self.learn([w for w in distinct if w not in self.known])
+        self.learn(distinct.difference(self.known))
         for found in split:
             yield b"".join(map(self.known.__getitem__, found))
 
