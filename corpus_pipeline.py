@@ -31,7 +31,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates (five-word shingles, 80 % in common)."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())  # ids may repeat
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())  # ids may repeat
+    rows = Scratch(spark, "near-dedup").store(numbered, "rows")  # numbers change with the executors, stored ones don't
     gone = near_duplicates(rows, id_col="_row").where("NOT kept").select("_row")
     return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
