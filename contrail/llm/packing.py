@@ -124,7 +124,7 @@ def _first(capacity: int, path: str | None):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         items = []
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, most=4 << 20):
             for doc, ids in zip(batch.column("id").to_pylist(), tokenizer.encode(texts(batch)), strict=True):
                 ids += END
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
