@@ -143,7 +143,7 @@ def carrier_ranking(carriers: DataFrame, k: int = 10) -> DataFrame:
 def attach_carrier_names(carriers: DataFrame, names: DataFrame) -> DataFrame:
     """Display name per carrier, falling back to the code when the name table lacks it."""
     n = names.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
-    return carriers.join(F.broadcast(n), carriers["airline"] == n["_code"], "left").select(
+    return carriers.join(n, carriers["airline"] == n["_code"], "left").select(
         "airline", F.coalesce(F.col("_name"), F.col("airline")).alias("carrier_name")
     )
 
@@ -161,9 +161,9 @@ def airport_summary(airports: DataFrame, min_flights: int = 10_000) -> DataFrame
 
 
 def attach_coordinates(airports: DataFrame, coords: DataFrame) -> DataFrame:
-    """Add ``lat``/``lon`` by exact code; unknown codes get null. Coordinates are a small dimension."""
+    """Add ``lat``/``lon`` by exact code; unknown codes get null."""
     c = coords.select(F.col("code").alias("_code"), "lat", "lon")
-    return airports.join(F.broadcast(c), airports["airport_code"] == c["_code"], "left").drop("_code")
+    return airports.join(c, airports["airport_code"] == c["_code"], "left").drop("_code")
 
 
 def airport_listing(airports: DataFrame, coords: DataFrame, limit: int = 50, min_flights: int = 10_000) -> DataFrame:

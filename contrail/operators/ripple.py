@@ -11,8 +11,7 @@ The plan is built to survive a hot group:
 2. One window pass over the distinct rows of each rotation computes the legs
    and arrival minutes of everything before each row, and the previous leg.
 3. Each distinct row is expanded back into its copies, whose leg numbers and
-   running sums follow arithmetically. A row with very many copies is first
-   split into chunks that are spread over tasks, so no task emits a hot group.
+   running sums follow arithmetically, a chunk of copies at a time.
 
 Rows with a null or empty tail number get null ripple columns; they are keyed
 by a hash of the row so they never pile up in one window partition.
@@ -27,7 +26,7 @@ from contrail.schema import RIPPLE_COLUMNS
 
 ROTATION_ORDER = ["CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest"]
 
-# Copies of one row expanded by a single task; larger groups are split first.
+# Copies of one row that are held in memory at a time.
 COPIES_PER_CHUNK = 100_000
 
 
@@ -43,26 +42,9 @@ def _compact(df: DataFrame) -> DataFrame:
 
 def _expand(compact: DataFrame, chunk: int) -> DataFrame:
     """One row per copy, with ``_k`` its 0-based position among the copies."""
-    small = compact.where(F.col("_copies") <= chunk).withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))
-    )
-    n_chunks = F.ceil(F.col("_copies") / F.lit(chunk))
-    large = (
-        compact.where(F.col("_copies") > chunk)
-        .withColumn("_ci", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
-        .repartition(F.xxhash64("_rot", "FlightDate", "_ci"))
-        .withColumn(
-            "_k",
-            F.explode(
-                F.sequence(
-                    F.col("_ci") * chunk,
-                    F.least(F.col("_copies"), (F.col("_ci") + 1) * chunk) - 1,
-                )
-            ),
-        )
-        .drop("_ci")
-    )
-    return small.unionByName(large)
+    last = F.col("_copies") - 1
+    chunks = compact.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(chunk).cast("long"))))
+    return chunks.withColumn("_k", F.explode(F.sequence("_from", F.least(last, F.col("_from") + chunk - 1)))).drop("_from")
 
 
 def ripple_features(

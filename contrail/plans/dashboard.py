@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import insights, reports
 from contrail.plans import inputs
-from contrail.sources import dimensions as dims
 
 
 def _carriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.bounded_broadcast(inputs.coordinates(spark, data_dir))
+    return inputs.coordinates(spark, data_dir)
 
 
 def carrier_profile(spark: SparkSession, data_dir: str) -> DataFrame:

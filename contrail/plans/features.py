@@ -37,7 +37,7 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 43-column frame: clean flights with UTC alignment, hourly weather and flags."""
-    zones = dims.bounded_broadcast(inputs.zones(spark, data_dir))
+    zones = inputs.zones(spark, data_dir)
     return weather.flights_with_weather(inputs.flights(spark, data_dir), zones, hourly_weather(spark, data_dir))
 
 
@@ -63,7 +63,7 @@ def build_feature_table(flights: DataFrame, zones: DataFrame, hourly: DataFrame,
 
 
 def features(spark: SparkSession, data_dir: str, with_prior: bool = False) -> DataFrame:
-    zones = dims.bounded_broadcast(inputs.zones(spark, data_dir))
+    zones = inputs.zones(spark, data_dir)
     return build_feature_table(inputs.flights(spark, data_dir), zones, hourly_weather(spark, data_dir), with_prior)
 
 
@@ -154,7 +154,7 @@ def verify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     w = run_clean_weather(spark, data_dir, run)
     sizes.append(w.size)
     feats = build_feature_table(
-        f.table, dims.bounded_broadcast(inputs.zones(spark, data_dir)), weather.weather_hourly(w.table)
+        f.table, inputs.zones(spark, data_dir), weather.weather_hourly(w.table)
     )
     path = run.write_partitioned(feats, "features")
     sizes.append(quality.table_size(spark.read.parquet(path), "features"))
@@ -187,7 +187,7 @@ def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    zones = dims.bounded_broadcast(inputs.zones(spark, data_dir))
+    zones = inputs.zones(spark, data_dir)
     return weather.departure_utc(inputs.flights(spark, data_dir), zones)
 
 

@@ -11,21 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators.cleaning import clean_flights, clean_weather
 from contrail.sources import dimensions as dims
-from contrail.sources.tables import read_table, spread
-
-
-# Columns hashed to spread a scan that has too few tasks.
-FLIGHT_SPREAD_KEYS = ["FlightDate", "Flight_Number_Reporting_Airline", "Tail_Number", "CRSDepTime", "Origin"]
-WEATHER_SPREAD_KEYS = ["station", "valid"]
+from contrail.sources.tables import read_table
 
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw flight records, spread over the cores when the file layout gives too few scan tasks."""
-    return spread(read_table(spark, data_dir, "flight_records"), FLIGHT_SPREAD_KEYS)
+    return read_table(spark, data_dir, "flight_records")
 
 
 def raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "weather_obs"), WEATHER_SPREAD_KEYS)
+    return read_table(spark, data_dir, "weather_obs")
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +28,8 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airport dimension, one row per code, marked for broadcast after a size check."""
-    return dims.bounded_broadcast(dims.airport_dim(read_table(spark, data_dir, "airport_list")))
+    """Airport dimension, one row per code."""
+    return dims.airport_dim(read_table(spark, data_dir, "airport_list"))
 
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -299,7 +299,7 @@ def score_requests(normalized: DataFrame, routes: DataFrame, bundles: dict[str,
 
 def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One distance per normalized route pair, marked for broadcast after a size check."""
-    return dims.bounded_broadcast(dims.unique_route_distances(inputs.routes(spark, data_dir)))
+    return dims.unique_route_distances(inputs.routes(spark, data_dir))
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str, requests_df: DataFrame | None = None,

@@ -1,8 +1,7 @@
 """Small reference tables: airports, hub time zones, routes, carriers, coordinates.
 
-Dimensions are broadcast only after their size has been checked with
-:func:`bounded_broadcast`; past the bound the caller's join falls back to a
-shuffle join, so an unexpectedly large file never lands in every executor.
+They carry no join hint: Spark broadcasts them while their measured size is
+small, and an unexpectedly large file gets a shuffle join.
 """
 
 from __future__ import annotations
@@ -10,18 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for large inputs.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def airport_dim(raw: DataFrame) -> DataFrame:
     """Airport dimension from the raw airport file: one row per code.

@@ -14,56 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-
-
-def _bytes(text: str) -> int:
-    """Size setting such as '134217728', '128m' or '128MB' in bytes."""
-    t = text.strip().lower().rstrip("b") or "0"
-    if t[-1] in _UNITS:
-        return int(float(t[:-1]) * _UNITS[t[-1]])
-    return int(t)
-
-
-def estimated_scan_tasks(df: DataFrame, enough: int) -> int:
-    """Scan tasks the input files of ``df`` can give, counted up to ``enough``.
-
-    A file gives at least one task and at most one per ``spark.sql.files.maxPartitionBytes``
-    of its size. Only the file listing is used (sizes only for fewer than ``enough`` files),
-    so the estimate costs no data read and no planning.
-    """
-    files = df._jdf.inputFiles()  # stays a JVM array: a large table's paths are never copied to Python
-    if len(files) >= enough:
-        return len(files)
-    spark = df.sparkSession
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    tasks = 0
-    for i in range(len(files)):
-        path = jvm.org.apache.hadoop.fs.Path(files[i])
-        size = path.getFileSystem(conf).getFileStatus(path).getLen()
-        tasks += max(1, -(-size // split))
-    return tasks
-
-
-def spread(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A Parquet row group is the smallest unit a scan can split, so a table
-    written as a few files of few row groups is read by a few tasks however
-    many cores there are, and everything up to the first shuffle runs on
-    those few. Only then is the scan hash-partitioned on ``keys`` (a hash
-    needs no per-task sort, unlike a round-robin repartition); a table stored
-    as many files or large files, the usual case for large inputs, is
-    returned unchanged and pays no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if estimated_scan_tasks(df, target) >= target:
-        return df
-    return df.repartition(target, F.xxhash64(*keys))
-
-
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], comment: str | None = None) -> DataFrame:
     """Read CSV files with a header, every column as text; empty fields are null.
 

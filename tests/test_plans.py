@@ -48,7 +48,7 @@ def test_partition_pruning_on_stored_table(spark, data_dir):
 def test_ripple_uses_one_window_shuffle(spark, data_dir):
     text = plan_text(features.ripple_features(spark, data_dir))
     window_exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(_rot" in line]
-    assert len(window_exchanges) == 2  # one per branch of the copy expansion, reused at run time
+    assert len(window_exchanges) == 1
     assert text.count("Window [") == 2
 
 
