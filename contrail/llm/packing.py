@@ -46,7 +46,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self.whole = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_file(path)
         self.letters = Tokenizer.from_file(path)  # for words that neither normalising nor splitting would change
         self.letters.normalizer = None
         self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -57,7 +57,7 @@ class WordTokenizer:
         for word in new:
             text = word.decode("utf-8", "replace")
             (plain if LETTERS(text) else other).append((word, text))
-        for tokenizer, found in (self.letters, plain), (self.whole, other):
+        for tokenizer, found in (self.letters, plain), (self.tokenizer, other):
             for at in range(0, len(found), 10_000):
                 part = found[at : at + 10_000]
                 for (word, _), e in zip(part, tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False), strict=True):
