@@ -49,7 +49,7 @@ def test_ripple_uses_one_window_shuffle(spark, data_dir):
     text = plan_text(features.ripple_features(spark, data_dir))
     window_exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(_rot" in line]
     assert len(window_exchanges) == 1
-    assert text.count("Window [") == 2
+    assert text.count("Window [") == 1
 
 
 def test_named_report(spark, data_dir):
