@@ -48,53 +48,47 @@ def origin_history(df: DataFrame, through: int = TRAIN_THROUGH_YEAR) -> DataFram
     )
 
 
-def histories(df: DataFrame, through: int = TRAIN_THROUGH_YEAR) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Route, carrier and origin history from one scan: a single ``GROUPING SETS`` aggregate.
+def route_carrier_sums(df: DataFrame, through: int = TRAIN_THROUGH_YEAR) -> DataFrame:
+    """Counts and sums per route and carrier, from which :func:`histories` derives all three tables.
 
-    The three grouping sets share one partial aggregate and one shuffle; the
-    three results are filtered out of it by ``grouping_id``. Keys are never
-    null in clean flights, so each set's rows are exactly its history.
+    Delays are whole minutes, so the sums are exact in any order.
     """
-    t = _training(df, through)
-    keys = ["Origin", "Dest", "Reporting_Airline"]
-    agg = t.groupingSets([["Origin", "Dest"], ["Reporting_Airline"], ["Origin"]], *keys).agg(
-        F.count(F.lit(1)).alias("route_total_flights"),
-        F.avg("ArrDelay").alias("_avg_arr"),
-        _on_time_share().alias("_on_time"),
-        F.avg("DepDelay").alias("origin_avg_dep_delay"),
-        F.stddev_samp("DepDelay").alias("origin_std_dep_delay"),
-        F.grouping_id(*keys).alias("_gid"),
+    arr, dep = F.col("ArrDelay").cast("double"), F.col("DepDelay").cast("double")
+    return _training(df, through).groupBy("Origin", "Dest", "Reporting_Airline").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(arr).alias("arrivals"),
+        F.sum(arr).alias("arr_delay"),
+        F.count_if(arr <= ON_TIME_MAX_MINUTES).alias("on_time"),
+        F.count(dep).alias("departures"),
+        F.sum(dep).alias("dep_delay"),
+        F.sum(dep * dep).alias("dep_delay_squares"),
+    )
+
+
+def histories(sums: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Route, carrier and origin history from the sums of :func:`route_carrier_sums`.
+
+    The sums have one row per route and carrier. Store them first, and the flights are read only once.
+    """
+    avg_arr = F.try_divide(F.sum("arr_delay"), F.sum("arrivals"))
+    on_time = F.try_divide(F.sum("on_time"), F.sum("arrivals"))
+    n, total = F.sum("departures"), F.sum("dep_delay")
+    spread = F.greatest(F.sum("dep_delay_squares") - total * F.try_divide(total, n), F.lit(0.0))
+    route = sums.groupBy("Origin", "Dest").agg(
+        F.sum("flights").alias("route_total_flights"), avg_arr.alias("route_avg_delay"), on_time.alias("route_on_time_rate")
     )
-    # grouping_id bits follow (Origin, Dest, Reporting_Airline); a set bit marks an aggregated-away key.
-    route = agg.where(F.col("_gid") == 1).select(
-        "Origin", "Dest", "route_total_flights",
-        F.col("_avg_arr").alias("route_avg_delay"), F.col("_on_time").alias("route_on_time_rate"),
+    carrier = sums.groupBy("Reporting_Airline").agg(
+        avg_arr.alias("carrier_avg_delay"), on_time.alias("carrier_on_time_rate")
     )
-    carrier = agg.where(F.col("_gid") == 6).select(
-        "Reporting_Airline", F.col("_avg_arr").alias("carrier_avg_delay"),
-        F.col("_on_time").alias("carrier_on_time_rate"),
+    origin = sums.groupBy("Origin").agg(
+        F.try_divide(total, n).alias("origin_avg_dep_delay"),
+        F.when(n > 1, F.sqrt(F.try_divide(spread, n - 1))).alias("origin_std_dep_delay"),
     )
-    origin = agg.where(F.col("_gid") == 3).select("Origin", "origin_avg_dep_delay", "origin_std_dep_delay")
     return route, carrier, origin
 
 
-def attach_history(
-    df: DataFrame,
-    route: DataFrame | None = None,
-    carrier: DataFrame | None = None,
-    origin: DataFrame | None = None,
-    through: int = TRAIN_THROUGH_YEAR,
-) -> DataFrame:
-    """Add the seven history columns to every row; keys unseen in training get nulls.
-
-    Histories default to those computed from ``df`` itself up to ``through``
-    (one grouping-sets pass, see :func:`histories`).
-    """
-    if route is None or carrier is None or origin is None:
-        r, c, o = histories(df, through)
-        route = route if route is not None else r
-        carrier = carrier if carrier is not None else c
-        origin = origin if origin is not None else o
+def attach_history(df: DataFrame, route: DataFrame, carrier: DataFrame, origin: DataFrame) -> DataFrame:
+    """Add the seven history columns to every row; keys unseen in training get nulls."""
     return (
         df.join(route, ["Origin", "Dest"], "left")
         .join(carrier, ["Reporting_Airline"], "left")

@@ -10,7 +10,7 @@ the group's row count; values are rounded half up (Spark's ``round``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.schema import ATTRIBUTION_CAUSES, LATE_THRESHOLD_MINUTES, ON_TIME_MAX_MINUTES
@@ -382,6 +382,31 @@ def rotation_delay_growth(ripple: DataFrame) -> DataFrame:
     )
 
 
+def carrier_turnaround_recovery(ripple: DataFrame) -> DataFrame:
+    """How much of a late aircraft's delay each carrier regains at each airport.
+
+    Turnarounds (the aircraft arrived late at the airport it leaves from) are grouped by carrier, airport and
+    size of the delay: up to 15 minutes (band 1), up to 30 (2) or more (3). ``recovery_rank`` orders the groups
+    of a band by the share regained.
+    """
+    late = F.col("inherited_delay")
+    by_ground_crew = (
+        ripple.where((late > 0) & (F.col("prev_dest") == F.col("Origin")))
+        .groupBy(
+            F.col("Reporting_Airline").alias("airline"), "Origin",
+            F.when(late <= 15, 1).when(late <= 30, 2).otherwise(3).alias("band"),
+        )
+        .agg(
+            rows().alias("turnarounds"),
+            mean("inherited_delay", None).alias("avg_inherited_min"),
+            mean("delay_recovery", None).alias("avg_recovery_min"),
+            (F.sum("delay_recovery") * 100 / F.sum("inherited_delay")).alias("recovered_pct"),
+        )
+    )
+    best_first = Window.partitionBy("band").orderBy(F.desc("recovered_pct"))
+    return by_ground_crew.withColumn("recovery_rank", F.rank().over(best_first))
+
+
 def route_weather_sensitivity(flights_with_weather: DataFrame) -> DataFrame:
     """Per route, over flights with weather: on-time rate in adverse hours (low visibility,
     high wind or precipitation) against clear hours, and the gap between them."""

@@ -1,8 +1,9 @@
 """Delay propagation along each aircraft's day ("ripple" features).
 
 A rotation is the flights of one non-blank tail number on one local date,
-ordered by scheduled departure, then flight number, origin and destination
-(remaining columns break any further tie, so the order is deterministic).
+ordered by scheduled departure, then flight number, origin, destination, arrival
+delay and carrier (remaining columns break any further tie). Legs therefore keep
+their order when a job passes only :data:`LEG_COLUMNS`, which keeps scans and shuffles narrow.
 
 The plan is built to survive a hot group:
 
@@ -24,7 +25,10 @@ from pyspark.sql import functions as F
 
 from contrail.schema import RIPPLE_COLUMNS
 
-ROTATION_ORDER = ["CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest"]
+ROTATION_ORDER = ["CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest", "ArrDelay", "Reporting_Airline"]
+
+# All that numbering the legs and following their delays needs.
+LEG_COLUMNS = ["Tail_Number", "FlightDate", *ROTATION_ORDER]
 
 # Copies of one row that are held in memory at a time.
 COPIES_PER_CHUNK = 100_000

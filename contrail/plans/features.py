@@ -47,18 +47,28 @@ FEATURE_COLUMNS = (
 )
 
 
+def stored_histories(flights: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Route, carrier and origin history, for which the flights are read once: their sums are written at once."""
+    sums = history.route_carrier_sums(flights)
+    path = RunFolder(flights.sparkSession, "history").write(sums, "route_carrier_sums")
+    return history.histories(flights.sparkSession.read.schema(sums.schema).parquet(path))
+
+
+def legs(flights: DataFrame, *more: str) -> DataFrame:
+    """Rotations of the flights for reports: only the columns of the legs, and ``more``."""
+    return ripple.ripple_features(flights.select(*ripple.LEG_COLUMNS, *more))
+
+
 def build_feature_table(flights: DataFrame, zones: DataFrame, hourly: DataFrame, with_prior: bool = False) -> DataFrame:
     """The 57-column feature table (58 with ``cumulative_delay_prior``), one row per clean flight.
 
     Ripple columns are computed on the 27 clean columns before the weather
     join (which keeps every row and adds one weather row at most), so the two
-    rotation shuffles carry the narrow rows. History comes from one
-    grouping-sets pass over the same clean flights.
+    rotation shuffles carry the narrow rows.
     """
     rippled = ripple.ripple_features(flights, with_prior=with_prior)
     enriched = weather.flights_with_weather(rippled, zones, hourly)
-    route, carrier, origin = history.histories(flights)
-    out = history.attach_history(enriched, route, carrier, origin)
+    out = history.attach_history(enriched, *stored_histories(flights))
     return out.select(*FEATURE_COLUMNS, *(["cumulative_delay_prior"] if with_prior else []))
 
 
@@ -204,7 +214,7 @@ def cumulative_delay_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rotation_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ripple.rotation_trace(ripple.ripple_features(inputs.flights(spark, data_dir)))
+    return ripple.rotation_trace(legs(inputs.flights(spark, data_dir)))
 
 
 def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,12 +230,12 @@ def origin_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.attach_history(inputs.flights(spark, data_dir))
+    flights = inputs.flights(spark, data_dir)
+    return history.attach_history(flights, *stored_histories(flights))
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    fw = with_weather(spark, data_dir)
-    return quality.feature_coverage(ripple.ripple_features(fw))
+    return quality.feature_coverage(legs(with_weather(spark, data_dir), "has_weather_data"))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +253,7 @@ def weather_condition_delay_report(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def delay_by_flight_leg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.delay_by_flight_leg(ripple.ripple_features(inputs.flights(spark, data_dir)))
+    return reports.delay_by_flight_leg(legs(inputs.flights(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- quality jobs
@@ -280,8 +290,12 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rotation_delay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rotation_delay_growth(ripple.ripple_features(inputs.flights(spark, data_dir)))
+    return reports.rotation_delay_growth(legs(inputs.flights(spark, data_dir)))
 
 
 def route_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_weather_sensitivity(with_weather(spark, data_dir))
+
+
+def carrier_turnaround_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.carrier_turnaround_recovery(legs(inputs.flights(spark, data_dir)))

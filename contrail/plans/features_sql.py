@@ -102,8 +102,8 @@ flights_with_weather AS (
 """
 
 _ROTATION_ORDER = [
-    "CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest", "Reporting_Airline", "Tail_Number",
-    "OriginCityName", "DestCityName", "DepTime", "DepDelay", "CRSArrTime", "ArrTime", "ArrDelay", "Cancelled",
+    "CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest", "ArrDelay", "Reporting_Airline",
+    "OriginCityName", "DestCityName", "DepTime", "DepDelay", "CRSArrTime", "ArrTime", "Cancelled",
     "CancellationCode", "Diverted", "Distance", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay",
     "LateAircraftDelay", "Year", "Month", "DayOfWeek", "DepHour",
 ]
@@ -194,6 +194,15 @@ LEFT JOIN carrier_history c ON f.Reporting_Airline = c.Reporting_Airline
 LEFT JOIN origin_history o ON f.Origin = o.Origin
 """
 
+FEATURE_TABLE_SQL = WITH_ALL + _HISTORY_BODY + ", rippled AS (" + ripple_select("flights_with_weather") + """)
+SELECT f.*, r.route_total_flights, r.route_avg_delay, r.route_on_time_rate,
+  c.carrier_avg_delay, c.carrier_on_time_rate, o.origin_avg_dep_delay, o.origin_std_dep_delay
+FROM rippled f
+LEFT JOIN route_history r ON f.Origin = r.Origin AND f.Dest = r.Dest
+LEFT JOIN carrier_history c ON f.Reporting_Airline = c.Reporting_Airline
+LEFT JOIN origin_history o ON f.Origin = o.Origin
+"""
+
 FEATURE_COVERAGE_SQL = WITH_ALL + ", rippled AS (" + ripple_select("flights_with_weather") + """)
 SELECT has_weather_data, count(*) AS flights, count(flight_leg) AS with_leg
 FROM rippled GROUP BY has_weather_data ORDER BY has_weather_data
@@ -376,3 +385,20 @@ FROM p
 
 ORACLES["rotation_delay_growth"] = ROTATION_DELAY_GROWTH_SQL
 ORACLES["route_weather_sensitivity"] = ROUTE_WEATHER_SENSITIVITY_SQL
+
+CARRIER_TURNAROUND_RECOVERY_SQL = WITH_CLEAN + ", rippled AS (" + ripple_select("clean_flights") + """),
+turned AS (
+  SELECT Reporting_Airline AS airline, Origin, inherited_delay AS late, delay_recovery AS regained,
+    CASE WHEN inherited_delay <= 15 THEN 1 WHEN inherited_delay <= 30 THEN 2 ELSE 3 END AS band
+  FROM rippled WHERE inherited_delay > 0 AND prev_dest = Origin
+),
+g AS (
+  SELECT airline, Origin, band, count(*) AS turnarounds, avg(CAST(late AS DOUBLE)) AS avg_inherited_min,
+    avg(CAST(regained AS DOUBLE)) AS avg_recovery_min,
+    100 * sum(CAST(regained AS DOUBLE)) / sum(CAST(late AS DOUBLE)) AS recovered_pct
+  FROM turned GROUP BY airline, Origin, band
+)
+SELECT *, CAST(rank() OVER (PARTITION BY band ORDER BY recovered_pct DESC) AS INTEGER) AS recovery_rank FROM g
+"""
+
+ORACLES["carrier_turnaround_recovery"] = CARRIER_TURNAROUND_RECOVERY_SQL

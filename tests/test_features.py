@@ -28,6 +28,7 @@ CASES = [
     ("hub_weather_match_rate", features.hub_weather_match_rate),
     ("weather_condition_delay_report", features.weather_condition_delay_report),
     ("delay_by_flight_leg", features.delay_by_flight_leg),
+    ("carrier_turnaround_recovery", features.carrier_turnaround_recovery),
     ("flight_filter_funnel", features.flight_filter_funnel),
     ("weather_filter_funnel", features.weather_filter_funnel),
     ("weather_parse_failures", features.weather_parse_failures),
@@ -42,10 +43,11 @@ def test_matches_reference(spark, duck, data_dir, name, job):
     assert_same(job(spark, data_dir), duck, sql.ORACLES[name])
 
 
-def test_feature_table_shape(spark, data_dir):
+def test_feature_table_values(spark, duck, data_dir):
     ft = features.feature_table(spark, data_dir)
     assert len(ft.columns) == 57
-    assert ft.count() == features.clean_flights(spark, data_dir).count()
+    columns = ", ".join(ft.columns)
+    assert_same(ft, duck, f"SELECT {columns} FROM ({sql.FEATURE_TABLE_SQL})")
 
 
 def test_ripple_laws(spark, data_dir):

@@ -52,6 +52,21 @@ def test_ripple_uses_one_window_shuffle(spark, data_dir):
     assert text.count("Window [") == 1
 
 
+def test_leg_reports_read_only_the_columns_of_legs(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan_text(features.delay_by_flight_leg(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    read = text.split("ReadSchema: struct<")[1].split(">")[0]
+    assert "Tail_Number" in read and "OriginCityName" not in read and "CarrierDelay" not in read
+
+
+def test_histories_do_not_read_flights_again(spark, data_dir):
+    text = plan_text(features.attach_history(spark, data_dir))
+    assert text.count("flight_records.parquet") == 1
+
+
 def test_named_report(spark, data_dir):
     analysis.register_flights(spark, inputs.flights(spark, data_dir))
     assert analysis.named_report(spark, "carriers").count() > 0
