@@ -9,7 +9,7 @@ delay may postdate a booking; the ``pre`` variant still uses them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -61,48 +61,35 @@ class VariantBundle:
     test: DataFrame
     classifier: GBTClassificationModel | None = None
     regressor: GBTRegressionModel | None = None
-    persisted: list = field(default_factory=list)
 
     @property
     def features(self) -> list[str]:
         return pp.feature_names(self.variant)
 
-    def release(self) -> None:
-        for df in self.persisted:
-            df.unpersist()
-        self.persisted.clear()
-
 
 def prepare_variant(features: DataFrame, variant: str) -> VariantBundle:
-    """Label, split, fit the preprocessor on training rows and transform both splits.
-
-    The assembled splits are persisted (memory, spilling to disk) while the
-    models are fitted, since boosting reads them once per tree.
-    """
-    labelled = pp.delay_labels(features)
-    train_in, test_in = pp.temporal_split(labelled)
-    model = pp.fit_preprocessor(train_in, variant)
-    train = pp.transform(model, train_in, variant).persist(StorageLevel.MEMORY_AND_DISK)
-    test = pp.transform(model, test_in, variant).persist(StorageLevel.MEMORY_AND_DISK)
-    return VariantBundle(variant, model, train_in, test_in, train, test, persisted=[train, test])
+    """Label, split, fit the preprocessor on training rows and transform both splits."""
+    train_in, _ = pp.temporal_split(pp.delay_labels(features))
+    return bundle_from_models(features, variant, pp.fit_preprocessor(train_in, variant))
 
 
 def bundle_from_models(features: DataFrame, variant: str, preprocessor: PipelineModel,
-                       classifier: GBTClassificationModel, regressor: GBTRegressionModel) -> VariantBundle:
-    """A bundle around already fitted artifacts, with both splits transformed (and persisted)."""
-    labelled = pp.delay_labels(features)
-    train_in, test_in = pp.temporal_split(labelled)
-    train = pp.transform(preprocessor, train_in, variant).persist(StorageLevel.MEMORY_AND_DISK)
-    test = pp.transform(preprocessor, test_in, variant).persist(StorageLevel.MEMORY_AND_DISK)
-    return VariantBundle(variant, preprocessor, train_in, test_in, train, test, classifier, regressor,
-                         persisted=[train, test])
-
-
-def fit_variant(features: DataFrame, variant: str, classifier_params=None, regressor_params=None) -> VariantBundle:
-    bundle = prepare_variant(features, variant)
-    bundle.classifier = train_classifier(bundle.train, variant, classifier_params)
-    bundle.regressor = train_regressor(bundle.train, variant, regressor_params)
-    return bundle
+                       classifier: GBTClassificationModel | None = None,
+                       regressor: GBTRegressionModel | None = None) -> VariantBundle:
+    """A bundle around already fitted artifacts, with both splits transformed."""
+    train_in, test_in = pp.temporal_split(pp.delay_labels(features))
+    train, test = (pp.transform(preprocessor, split, variant) for split in (train_in, test_in))
+    return VariantBundle(variant, preprocessor, train_in, test_in, train, test, classifier, regressor)
+
+
+def fit_models(bundle: VariantBundle) -> None:
+    """Fit both models. The training rows are kept (in memory, else on disk) for as long as that takes."""
+    train = bundle.train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bundle.classifier = train_classifier(train, bundle.variant)
+        bundle.regressor = train_regressor(train, bundle.variant)
+    finally:
+        train.unpersist()
 
 
 def class_probability(df: DataFrame, col: str = "probability") -> F.Column:

@@ -1,19 +1,19 @@
 """Model jobs: preprocessing statistics, training, evaluation, persistence and scoring.
 
-Fitting is the only eager step of the library. Within one Spark application
-the feature table of a folder is built once and written to the run folder
-(cutting its lineage), and each variant is fitted once; later jobs reuse them.
+The feature table of a folder is built once and written to the run folder
+(cutting its lineage), and each variant is fitted once. Later jobs reuse them until
+the input files, the model settings or the feature version change.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail import schema
 from contrail.models import preprocess as pp
 from contrail.models import training
 from contrail.models.training import VariantBundle
@@ -25,6 +25,7 @@ from contrail.sources import dimensions as dims
 from contrail.sources import store
 from contrail.sources.sinks import RunFolder, work_root
 
+# What this application has built or loaded, by application and cache folder (and variant).
 _FEATURES: dict[tuple[str, str], tuple[RunFolder, DataFrame]] = {}
 _PREPARED: dict[tuple[str, str, str], VariantBundle] = {}
 _FITTED: dict[tuple[str, str, str], VariantBundle] = {}
@@ -34,7 +35,7 @@ MODEL_INPUTS = ["flight_records", "weather_obs", "airport_list", "hub_zones"]
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
+    return spark.sparkContext.applicationId, _cache_dir(spark, data_dir)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,8 +45,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Hash of the names, sizes and modification times of the model input files."""
-    parts = []
+    """Hash of the model input files (names, sizes, modification times), the model settings and the feature version."""
+    parts = [repr((schema.FEATURE_VERSION, schema.CLASSIFIER_PARAMS, schema.REGRESSOR_PARAMS, schema.MAX_BINS, schema.SEED,
+                   *(pp.feature_names(v) for v in VARIANTS)))]
     for name in MODEL_INPUTS:
         fs, root = _fs(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
         files = fs.listFiles(root, True)
@@ -86,10 +88,10 @@ def _write_pointer(spark: SparkSession, pointer: str, target: str) -> None:
 
 
 def model_features(spark: SparkSession, data_dir: str) -> tuple[RunFolder, DataFrame]:
-    """The feature table with ``cumulative_delay_prior``, written once per set of input files.
+    """The feature table with ``cumulative_delay_prior``, written once per fingerprint.
 
     The written table is found again by later applications through a pointer
-    in the model cache (keyed by the input files' fingerprint), so lineage is
+    in the model cache (see :func:`input_fingerprint`), so lineage is
     cut and the table is not rebuilt.
     """
     k = _key(spark, data_dir)
@@ -114,9 +116,9 @@ def prepared(spark: SparkSession, data_dir: str, variant: str) -> VariantBundle:
 
 
 def fitted(spark: SparkSession, data_dir: str, variant: str) -> VariantBundle:
-    """The variant's fitted preprocessor and models: trained once per set of input files.
+    """The variant's fitted preprocessor and models: trained once per fingerprint.
 
-    A bundle saved by an earlier application for the same input files is
+    A bundle saved by an earlier application under the same fingerprint is
     loaded instead of retrained (reloaded models score identically).
     """
     k = _key(spark, data_dir) + (variant,)
@@ -129,8 +131,7 @@ def fitted(spark: SparkSession, data_dir: str, variant: str) -> VariantBundle:
             b = training.bundle_from_models(model_features(spark, data_dir)[1], variant, pre, cls, reg)
         else:
             b = prepared(spark, data_dir, variant)
-            b.classifier = training.train_classifier(b.train, variant)
-            b.regressor = training.train_regressor(b.train, variant)
+            training.fit_models(b)
             run = RunFolder(spark, f"models-{variant}")
             training.save_bundle(b, run.path)
             _write_pointer(spark, pointer, run.path)

@@ -9,10 +9,12 @@ import pytest
 from pyspark.ml.feature import Imputer, StringIndexer
 from pyspark.sql import functions as F
 
+from contrail import schema
 from contrail.models import metrics
 from contrail.models import preprocess as pp
 from contrail.plans import modeling
 from contrail.schema import CATEGORICAL_FEATURES, IMPUTED_COLUMNS
+from tests.conftest import sf_dir
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +99,25 @@ def test_fit_preprocessor_counts(spark, data_dir):
         assert 0 < r["rows_kept"] <= r["rows_in"]
 
 
+def test_features_follow_inputs_and_settings(spark, tmp_path, monkeypatch):
+    source, folder = sf_dir("sf0.001"), str(tmp_path)
+    for name in modeling.MODEL_INPUTS:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    table = modeling.model_features(spark, folder)[1]
+    before = table.count()
+    assert modeling.model_features(spark, folder)[1] is table
+
+    monkeypatch.setattr(schema, "FEATURE_VERSION", schema.FEATURE_VERSION + 1)
+    newer = modeling.model_features(spark, folder)[1]
+    assert newer is not table
+    monkeypatch.setattr(schema, "MAX_BINS", 64)
+    assert modeling.model_features(spark, folder)[1] is not newer
+
+    fewer = spark.read.parquet(f"{source}/flight_records.parquet").where("Reporting_Airline < 'M'")
+    fewer.write.mode("overwrite").parquet(f"{folder}/flight_records.parquet")
+    assert 0 < modeling.model_features(spark, folder)[1].count() < before
+
+
 @pytest.mark.slow
 def test_trained_models(spark, data_dir):
     report = {r["variant"]: r for r in modeling.evaluation_report(spark, data_dir).collect()}
