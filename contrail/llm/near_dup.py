@@ -6,8 +6,8 @@
 2. In each tree the classes are sorted by label. Runs of neighbours with a long
    common prefix are the candidates. The depth adapts to the region: it starts at
    ``min_depth`` and grows only where more than ``region_size`` classes share a prefix.
-3. Each distinct region is checked on the full shingle sets. A member that is
-   already linked with the region's largest component is not compared again, so a
+3. Each distinct region is checked on the full shingle sets. One member after another
+   is compared with all others, until those not yet compared lie in one component: a
    region yields at most one link a member, and all its members' connections.
 4. Links are joined into components.
 """
@@ -138,17 +138,14 @@ def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     component = np.arange(len(sets))
     has = np.zeros(len(often), bool)
     links = []
-    compared = np.zeros(len(sets), bool)
-    for i in np.argsort(-central, kind="stable"):
-        largest = np.bincount(component).argmax()
-        if compared.any() and component[i] == largest:
-            continue
-        if (component == component[i]).all():
-            break
+    order = np.argsort(-central, kind="stable")  # members not yet compared
+    while len(np.unique(component[order])) > 1:
+        outside = component[order] != np.bincount(component[order]).argmax()
+        at = outside.argmax() if len(order) < len(sets) else 0
+        i, order = order[at], np.delete(order, at)
         has[where[starts[i] : starts[i] + sizes[i]]] = True
         shared = np.add.reduceat(has[where].astype("int32"), starts)
         has[:] = False
-        compared[i] = True
         for j in np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared)):
             if component[j] != component[i]:
                 links.append((int(i), int(j)))

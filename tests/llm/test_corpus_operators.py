@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from contrail.llm import hidden_markov, licenses, mixing, packing, quality_rules, subword_quality, surrogates, toxic_compression
 from contrail.llm.components import connected_components
 from contrail.llm.exact_dedup import content_sort
-from contrail.llm.near_dup import near_duplicates
+from contrail.llm.near_dup import near_duplicates, region_links
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, score string"
 
@@ -96,6 +96,17 @@ def test_near_duplicates_equal_brute_force(docs):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_region_keeps_links_of_members_whose_component_was_overtaken():
+    blocks, at = {}, 0
+    for name, size in {"D": 100, "E": 15, "R": 15, "T": 14, "V": 12, "U": 3}.items():
+        blocks[name], at = range(at, at + size), at + size
+    sets = [np.array([x for b in made for x in blocks[b]], "uint64") for made in ("D", "DE", "DERT", "DERV", "DERTU")]
+    root = list(range(5))
+    for i, j in region_links(sets, 80):
+        root = [root[i] if r == root[j] else r for r in root]
+    assert len(set(root)) == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101), (None, 5)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
