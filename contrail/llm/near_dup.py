@@ -9,7 +9,9 @@
 3. Each distinct region is checked on the full shingle sets. One member after another
    is compared with all others, until those not yet compared lie in one component: a
    region yields at most one link a member, and all its members' connections.
-4. Links are joined into components.
+4. Members of regions that had to be cut are also searched exactly: two similar sets share one of
+   their rarest shingles. Only pairs that the links so far leave apart are looked at.
+5. Links are joined into components.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from contrail.llm.common import Scratch, by_bytes, texts, words
 from contrail.llm.components import connected_components
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Shingles are ordered by how often their bucket occurs; any order gives the same links.
+BUCKETS = 1 << 16
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -96,6 +100,8 @@ def regions_of(labels: np.ndarray, min_depth: int, region_size: int) -> Iterator
 
 
 def _regions(depth: int, min_depth: int, region_size: int):
+    """Regions by a hash of their members; under null, the members of runs that were too large for one region."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
@@ -111,6 +117,13 @@ def _regions(depth: int, min_depth: int, region_size: int):
                 found = np.sort(ids[first + lo : first + hi])
                 keys.append(xxhash.xxh3_128_digest(found.tobytes()))
                 members.append(found)
+        new = (tree[1:] != tree[:-1]) | (labels[1:, :min_depth] != labels[:-1, :min_depth]).any(axis=1)
+        run_of = np.concatenate([[0], np.cumsum(new)])
+        crowded = np.bincount(run_of) > region_size
+        rest = np.unique(ids[crowded[run_of]])
+        for at in range(0, len(rest), region_size):
+            keys.append(None)
+            members.append(rest[at : at + region_size])
         if keys:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.binary()), pa.array(members, pa.list_(pa.int64()))], names=["region", "members"]
@@ -185,6 +198,77 @@ def _links(percent: int):
     return run
 
 
+def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each of ``BUCKETS``."""
+    total = np.zeros(BUCKETS, "int64")
+    for batch in batches:
+        for shingles in batch.column("shingles").to_pylist():
+            total += np.bincount((np.frombuffer(shingles, "uint64") % np.uint64(BUCKETS)).astype("int64"), minlength=BUCKETS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+
+
+def _rarest(often: np.ndarray, percent: int):
+    """The first shingles of each set, rarest first: two sets with ``percent`` per cent in common share one of these.
+
+    ``after`` counts the shingles from this one on, which bounds what two sets can share if it is the first they have in common.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, components, tokens, sizes, after = [], [], [], [], []
+            for i, component, shingles in zip(*(batch.column(c).to_pylist() for c in ("id", "component", "shingles")), strict=True):
+                found = np.frombuffer(shingles, "uint64")
+                n = len(found)
+                first = np.lexsort((found, often[found % np.uint64(BUCKETS)]))[: n + 1 + -percent * n // 100]
+                tokens.append(found[first].view("int64"))
+                after.append(n - np.arange(len(first)))
+                for out, x in ((ids, i), (components, component), (sizes, n)):
+                    out.append(np.full(len(first), x, "int64"))
+            if ids:
+                columns = [pa.array(np.concatenate(x)) for x in (tokens, ids, components, sizes, after)]
+                yield pa.RecordBatch.from_arrays(columns, names=["token", "id", "component", "n", "after"])
+
+    return run
+
+
+def _similar(percent: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ok = []
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
+                x, y = np.frombuffer(x, "uint64"), np.frombuffer(y, "uint64")
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                ok.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+
+    return run
+
+
+def links_between(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """All links ``a``, ``b`` between different components of ``sets`` (``id``, ``component``, ``shingles``).
+
+    For each rare shingle, sets outside the component that has it most often are paired with all others that have
+    it, so a large group whose members are already connected costs nothing.
+    """
+    often = np.zeros(BUCKETS, "int64")
+    for bucket, n in sets.mapInArrow(_frequencies, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        often[bucket] = n
+    rare = scratch.store(sets.mapInArrow(_rarest(often, percent), "token long, id long, component long, n long, after long"), "rare")
+    main = rare.groupBy("token", "component").agg(F.count("*").alias("times")).groupBy("token")
+    main = main.agg(F.max_by("component", F.struct("times", "component")).alias("main"), F.count("*").alias("several")).where("several > 1")
+    rare = scratch.store(rare.join(main.drop("several"), "token"), "shared")
+    x, y = rare.where("component != main").alias("x"), rare.alias("y")
+    fits = F.expr(f"x.component != y.component AND {100 + percent} * least(x.after, y.after) >= {percent} * (x.n + y.n)")
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & fits).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    pairs = scratch.store(pairs.distinct(), "pairs")
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    links = scratch.store(both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "links-between")
+    scratch.drop("rare", "shared", "pairs")
+    return links
+
+
 def near_duplicates(
     df: DataFrame,
     id_col: str = "doc_id",
@@ -202,7 +286,7 @@ def near_duplicates(
     union of their distinct ``width``-word shingles. ``component_id`` is the smallest id that
     links reach, and ``kept`` marks the document that has this id. With 24 trees
     and depth 4, a pair at exactly 80 % becomes a candidate with a probability of
-    0.999997; every candidate is decided on the full sets.
+    0.999997, and in regions of more than ``region_size`` texts always; every candidate is decided on the full sets.
 
     ``id_col`` holds integers. A text that is null, empty or without words has no
     shingles, links with nothing and is kept; one with fewer words than ``width`` is one
@@ -221,20 +305,27 @@ def near_duplicates(
 
     cut = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.substring("labels", t * (2 * depth) + 1, F.lit(2 * depth)))
     orders = classes.select("id", F.posexplode(cut).alias("tree", "label"))
-    regions = (
+    runs = (
         orders.repartitionByRange(parts, "tree", "label", "id").sortWithinPartitions("tree", "label", "id")
         .mapInArrow(_regions(depth, min_depth, region_size), "region binary, members array<long>")
-        .groupBy("region").agg(F.first("members").alias("members"))
     )
+    runs = scratch.store(runs, "runs")
+    crowded = scratch.store(runs.where("region IS NULL").select(F.explode("members").alias("id")).distinct(), "crowded")
+    regions = runs.where("region IS NOT NULL").groupBy("region").agg(F.first("members").alias("members"))
     members = scratch.store(regions.select("region", F.explode("members").alias("id")), "members")
-    near = docs.join(members.select("id").distinct(), "id", "left_semi")
+    near = docs.join(members.select("id").union(crowded).distinct(), "id", "left_semi")
     sets = scratch.store(near.mapInArrow(_sets(width), "id long, shingles binary").dropDuplicates(["id"]), "sets")
     links = (
         members.join(sets, "id").repartition(parts, "region").sortWithinPartitions("region")
         .mapInArrow(_links(percent), "a long, b long")
     )
     found = connected_components(scratch.store(links.distinct(), "links"))
-    scratch.drop("members", "sets")
+    if not crowded.isEmpty():
+        cut = sets.join(crowded, "id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "shingles")
+        more = links_between(scratch.store(cut, "cut"), percent, scratch)
+        if not more.isEmpty():
+            found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+    scratch.drop("runs", "members", "sets", "cut")
 
     moved = classes.join(found, "id", "left").select("print", F.coalesce("component", "id").alias("component"), "copies")
     moved = moved.where("copies > 1 OR component IS NOT NULL").select("print", "component")

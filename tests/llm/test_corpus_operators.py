@@ -107,6 +107,16 @@ def test_region_keeps_links_of_members_whose_component_was_overtaken():
     assert len(set(root)) == 1
 
 
+def test_near_duplicates_in_crowded_regions(spark):
+    """Pairs with 90 of 110 words in common, while all texts share 70 words."""
+    rows = []
+    for i in range(120):
+        words = [f"all{k}" for k in range(70)] + [f"pair{i % 60}-{k}" for k in range(20)] + [f"own{i}-{k}" for k in range(10)]
+        rows.append((i, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, trees=4, min_depth=1, region_size=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 60 for i in range(120)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101), (None, 5)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
