@@ -9,7 +9,7 @@
 3. Each distinct region is checked on the full shingle sets. One member after another
    is compared with all others, until those not yet compared lie in one component: a
    region yields at most one link a member, and all its members' connections.
-4. Members of regions that had to be cut are also searched exactly: two similar sets share one of
+4. Members of regions that were cut, by size or at a partition's edge, are also searched exactly: two similar sets share one of
    their rarest shingles. Only pairs that the links so far leave apart are looked at.
 5. Links are joined into components.
 """
@@ -100,7 +100,7 @@ def regions_of(labels: np.ndarray, min_depth: int, region_size: int) -> Iterator
 
 
 def _regions(depth: int, min_depth: int, region_size: int):
-    """Regions by a hash of their members; under null, the members of runs that were too large for one region."""
+    """Regions by a hash of their members; under null, the members of runs that are too large for one region or touch a partition's edge."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -120,6 +120,7 @@ def _regions(depth: int, min_depth: int, region_size: int):
         new = (tree[1:] != tree[:-1]) | (labels[1:, :min_depth] != labels[:-1, :min_depth]).any(axis=1)
         run_of = np.concatenate([[0], np.cumsum(new)])
         crowded = np.bincount(run_of) > region_size
+        crowded[[0, -1]] = True  # these may go on in the partitions before and after
         rest = np.unique(ids[crowded[run_of]])
         for at in range(0, len(rest), region_size):
             keys.append(None)

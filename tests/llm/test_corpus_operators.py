@@ -117,6 +117,18 @@ def test_near_duplicates_in_crowded_regions(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 60 for i in range(120)}
 
 
+def test_near_duplicates_of_a_small_table_over_many_partitions(spark):
+    text = made_up(1, 8)[0] + " and" * 3 + " ".join(map(str, range(100)))
+    rows = [(0, text), (1, text + " more"), (2, "something else entirely")]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 0, 2: 2}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101), (None, 5)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
