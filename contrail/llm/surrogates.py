@@ -1,7 +1,7 @@
 """Replacing personal data with surrogates.
 
 Detected values are replaced by keyed stand-ins of the same type: an address by an
-address, a number by one with the same punctuation, a name by one of the same gender and script. The same value always gets
+address, a number by one with the same punctuation and country code, a name by one of the same gender and script. The same value always gets
 the same surrogate, in whatever format it is written, and different values get different ones: surrogates
 that collide with each other or with a value found in the corpus are drawn again.
 
@@ -38,6 +38,8 @@ FIRST_NAMES = {
     ("woman", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга",
     ("man", "cyrillic"): "Антон Борис Глеб Иван Лев Олег Павел Юрий",
 }
+#: The country code of an international number, by its first digits.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 SYLLABLES = {"latin": "ba be da do fa ga ka la le lo ma mi na no pa ra ri sa ta va", "cyrillic": "ба ва да ка ла ли ма на но па ра ро са та"}
 
 
@@ -51,9 +53,10 @@ def kind_of(value: Column) -> Column:
 
 
 def canonical(kind: Column, value: Column) -> Column:
-    """The same for all spellings of a value: digits alone for numbers, lower case for addresses."""
+    """The same for all spellings of a value: digits alone for numbers (after a plus sign, if it has one), lower case for addresses."""
     return (
-        F.when(kind.isin("card", "ssn", "phone"), F.regexp_replace(value, r"\D", ""))
+        F.when(kind.isin("card", "ssn"), F.regexp_replace(value, r"\D", ""))
+        .when(kind == "phone", F.regexp_replace(value, r"[^\d+]", ""))
         .when(kind == "iban", F.replace(value, F.lit(" "), F.lit("")))
         .when(kind == "email", F.lower(value))
         .otherwise(value)
@@ -73,6 +76,7 @@ def _surrogate(kind: Column, plain: Column, seed: Column) -> Column:
         return (F.conv(F.substring(seed, 4 * k + 1, 4), 16, 10).cast("int") % below + least).cast("string")
 
     digits = F.translate(F.concat(seed, F.sha2(seed, 256)), "abcdef", "072953")
+    code = F.regexp_extract(plain, COUNTRY_CODE, 0)
     name = F.lit(None).cast("string")
     for (gender, script), first in FIRST_NAMES.items():
         family = F.initcap(F.concat(*(_pick(SYLLABLES[script], seed, k) for k in (1, 2, 3, 4))))
@@ -87,7 +91,7 @@ def _surrogate(kind: Column, plain: Column, seed: Column) -> Column:
         F.when(kind == "email", mail)
         .when(kind == "ip", F.concat_ws(".", F.lit("10"), number(0, 256), number(1, 256), number(2, 254, 1)))
         .when(kind.isin("card", "ssn"), F.substring(digits, F.lit(1), F.length(plain)))
-        .when(kind == "phone", F.substring(digits, F.lit(1), F.length(plain)))
+        .when(kind == "phone", F.concat(code, F.substring(digits, F.lit(1), F.length(plain) - F.length(code))))
         .when(kind == "iban", F.concat(F.substring(plain, 1, 2), F.substring(digits, F.lit(1), F.length(plain) - 2)))
         .when(kind.isin("woman", "man"), name)
         .otherwise(F.substring(F.repeat(seed, 1 + F.length(plain).cast("int") / 64), F.lit(1), F.length(plain)))
@@ -95,19 +99,17 @@ def _surrogate(kind: Column, plain: Column, seed: Column) -> Column:
 
 
 def _as_written(kind: Column, value: Column, made: Column) -> Column:
-    """The surrogate with the spacing and punctuation of ``value``; a country code stays."""
-    code = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)).otherwise(F.lit(""))
-    rest = F.substring(value, F.length(code) + 1, F.length(value))
-    start = F.greatest(F.length(code) - 1, F.lit(0))
+    """The surrogate with the spacing and punctuation of ``value``."""
+    signs = F.ltrim(made, F.lit("+"))
     filled = F.aggregate(
-        F.split(rest, ""),
-        F.struct(F.lit("").alias("text"), start.alias("used")),
+        F.split(value, ""),
+        F.struct(F.lit("").alias("text"), F.lit(0).alias("used")),
         lambda acc, c: F.when(
-            c.rlike("^[A-Za-z0-9]$"), F.struct(F.concat(acc.text, F.substring(made, acc.used + 1, F.lit(1))).alias("text"), (acc.used + 1).alias("used"))
+            c.rlike("^[A-Za-z0-9]$"), F.struct(F.concat(acc.text, F.substring(signs, acc.used + 1, F.lit(1))).alias("text"), (acc.used + 1).alias("used"))
         ).otherwise(F.struct(F.concat(acc.text, c).alias("text"), acc.used.alias("used"))),
         lambda acc: acc.text,
     )
-    return F.when(kind.isin("card", "ssn", "phone", "iban"), F.concat(code, filled)).otherwise(made)
+    return F.when(kind.isin("card", "ssn", "phone", "iban"), filled).otherwise(made)
 
 
 def surrogate_map(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:

@@ -224,6 +224,15 @@ def test_surrogates_hide_and_tell_apart(spark):
     assert out[0].text.count(first) == 2 and first != second
 
 
+def test_phone_surrogates_are_one_to_one_in_every_format(spark):
+    numbers = spark.range(40000).select(F.format_string("+290 %02d %03d %03d", F.col("id") % 90, F.expr("id div 90"), F.col("id") % 7).alias("text"))  # made up
+    assert surrogates.with_surrogates(numbers, "key").distinct().count() == 40000
+    formats = ["+1 663 555 6869", "+16635556869", "+1 (663) 555-6869"]  # one made-up number
+    out = surrogates.with_surrogates(spark.createDataFrame([(t,) for t in formats], "text string"), "key").collect()
+    made = {"".join(c for c in r.text if c.isdigit()) for r in out}
+    assert len(made) == 1 and made != {"16635556869"} and made.pop().startswith("1")
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         ("a/LICENSE", "Licensed under the Apache License, Version 2.0."), ("a/b/c/x.py", "code"), ("a/b/LICENSE-MIT", "Released under the MIT License."),
