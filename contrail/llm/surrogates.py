@@ -18,7 +18,7 @@ from contrail.llm.common import Scratch
 #: What is looked for, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"""(?<![\w+/.-])(?=[\w+/.-]{8})(?<=[=:"'\s])(?<=(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.-]{8,}""",
+    "secret": r"""(?<![\w+/.-])(?=[\w+/.-]{8})(?<=[=:"'\s])(?<=(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.-]{8,}""",
     "key": r"(?<![A-Za-z0-9])(?=[A-Za-z_-]{0,63}\d)(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,}+|[0-9a-f]{32,64})(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
@@ -28,8 +28,11 @@ PATTERNS = {
     "woman": r"(?<!\p{L})(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|Госпожа|г-жа) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
     "man": r"(?<!\p{L})(?:Mr\.?|Herr|Monsieur|Señor|Sr\.|Господин|г-н) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
-#: Every detected value has a digit or an at sign, or one of these before it; other texts need no closer look.
-SIGNS = "token secret passw api key Mr Ms Miss Mme Madame Monsieur Frau Herr Señor Sr Госпо г-".split()
+#: Every detected value has a digit or an at sign, or one of these before it (the first in any case); other texts need no closer look.
+SECRET_SIGNS = "token secret passw key".split()
+SIGNS = "Mr Ms Miss Mme Madame Monsieur Frau Herr Señor Sr Госпо г-".split()
+#: A person with a title, first and family name.
+FULL_NAME = rf"^(?:{PATTERNS['woman']}|{PATTERNS['man']})$(?<= \p{{Lu}}\p{{Ll}}{{0,60}} \p{{Lu}}\p{{Ll}}{{0,60}})"
 #: The back reference of the card pattern counts groups over the whole alternation, so it gets a name.
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>")
 FIRST_NAMES = {
@@ -53,12 +56,13 @@ def kind_of(value: Column) -> Column:
 
 
 def canonical(kind: Column, value: Column) -> Column:
-    """The same for all spellings of a value: digits alone for numbers (after a plus sign, if it has one), lower case for addresses."""
+    """The same for all spellings of a value: digits alone for numbers (after a plus sign, if it has one), lower case for addresses, names without title."""
     return (
         F.when(kind.isin("card", "ssn"), F.regexp_replace(value, r"\D", ""))
         .when(kind == "phone", F.regexp_replace(value, r"[^\d+]", ""))
         .when(kind == "iban", F.replace(value, F.lit(" "), F.lit("")))
         .when(kind == "email", F.lower(value))
+        .when(kind.isin("woman", "man"), F.regexp_replace(value, r"^\S+ ", ""))
         .otherwise(value)
     )
 
@@ -80,9 +84,9 @@ def _surrogate(kind: Column, plain: Column, seed: Column) -> Column:
     name = F.lit(None).cast("string")
     for (gender, script), first in FIRST_NAMES.items():
         family = F.initcap(F.concat(*(_pick(SYLLABLES[script], seed, k) for k in (1, 2, 3, 4))))
-        made = F.when(plain.rlike(r" \S+ \S+$"), F.concat(_pick(first, seed, 0), F.lit(" "), family)).otherwise(family)
+        made = F.when(plain.contains(" "), F.concat(_pick(first, seed, 0), F.lit(" "), family)).otherwise(family)
         is_script = plain.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")
-        name = F.when((kind == gender) & is_script, F.concat(F.regexp_extract(plain, r"^\S+ ", 0), made)).otherwise(name)
+        name = F.when((kind == gender) & is_script, made).otherwise(name)
     mail = F.concat(
         F.lower(_pick(FIRST_NAMES["woman", "latin"], seed, 0)), F.lit("."), *(_pick(SYLLABLES["latin"], seed, k) for k in (1, 2, 3)),
         number(4, 9000, 1000), F.lit("@example.org"),
@@ -99,7 +103,7 @@ def _surrogate(kind: Column, plain: Column, seed: Column) -> Column:
 
 
 def _as_written(kind: Column, value: Column, made: Column) -> Column:
-    """The surrogate with the spacing and punctuation of ``value``."""
+    """The surrogate with the spacing and punctuation, or the title, of ``value``."""
     signs = F.ltrim(made, F.lit("+"))
     filled = F.aggregate(
         F.split(value, ""),
@@ -109,7 +113,8 @@ def _as_written(kind: Column, value: Column, made: Column) -> Column:
         ).otherwise(F.struct(F.concat(acc.text, c).alias("text"), acc.used.alias("used"))),
         lambda acc: acc.text,
     )
-    return F.when(kind.isin("card", "ssn", "phone", "iban"), filled).otherwise(made)
+    titled = F.concat(F.regexp_extract(value, r"^\S+ ", 0), made)
+    return F.when(kind.isin("card", "ssn", "phone", "iban"), filled).when(kind.isin("woman", "man"), titled).otherwise(made)
 
 
 def surrogate_map(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -139,6 +144,8 @@ def surrogate_map(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 def with_surrogates(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``df`` with personal data in ``text_col`` replaced, and ``n_replaced``, the number of places.
 
+    A full name found after a title is replaced wherever the same text has it.
+
     ``key`` is the secret that decides on the surrogates. Texts without a detected value,
     null and empty ones stay as they are. Repeated rows stay and are treated alike. A column ``n_replaced`` of ``df`` is replaced.
     """
@@ -149,13 +156,26 @@ def with_surrogates(df: DataFrame, key: str, text_col: str = "text") -> DataFram
     maybe = text.rlike("[0-9@]")
     for sign in SIGNS:
         maybe = maybe | F.contains(text, F.lit(sign))
+    for sign in SECRET_SIGNS:
+        maybe = maybe | F.contains(F.lower(text), F.lit(sign))
     rows = rows.withColumn("found", F.when(maybe, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>")))
     clean = rows.where(F.size("found") == 0).select("row.*", F.lit(0).alias("n_replaced"))
-    hits = scratch.store(rows.where(F.size("found") > 0).withColumn("at", F.monotonically_increasing_id()), "hits")
-    places = hits.select("at", F.posexplode("found").alias("pos", "value"))
+    hits = rows.where(F.size("found") > 0).withColumn("people", F.array_distinct(F.filter("found", lambda x: x.rlike(FULL_NAME))))
+    names = F.transform("people", lambda x: F.regexp_replace(F.regexp_replace(x, r"^\S+ ", ""), " ", r"\\s+"))
+    named = F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    sought = F.when(F.size("people") > 0, named).otherwise(F.lit(ANY))
+    hits = hits.withColumn("found", F.when(F.size("people") > 0, F.regexp_extract_all(text, named, F.lit(0))).otherwise(F.col("found")))
+    hits = scratch.store(hits.withColumn("at", F.monotonically_increasing_id()), "hits")
+    places = hits.select("at", "people", F.posexplode("found").alias("pos", "written"))
+    gap = F.regexp_extract("written", r"^\p{L}+(\s+)\p{L}+$", 1)  # a name without its title has the surrogate of the one with it
+    person = F.expr(r"get(filter(people, x -> endswith(x, concat(' ', regexp_replace(written, r'\s+', ' ')))), 0)")
+    places = places.withColumn("gap", gap).withColumn("person", F.when(F.col("gap") != "", person))
+    places = places.select("at", "pos", "gap", F.col("person").isNotNull().alias("bare"), F.coalesce("person", "written").alias("value"))
     made = surrogate_map(places, key, scratch).select("value", "surrogate")
-    lists = places.join(made, "value").groupBy("at").agg(F.sort_array(F.collect_list(F.struct("pos", "surrogate"))).alias("made"))
-    between = F.split(text, ANY, -1)
+    bare = F.replace(F.regexp_replace("surrogate", r"^\S+ ", ""), F.lit(" "), F.col("gap"))
+    places = places.join(made, "value").withColumn("surrogate", F.when(F.col("bare"), bare).otherwise(F.col("surrogate")))
+    lists = places.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("pos", "surrogate"))).alias("made"))
+    between = F.split(text, sought, -1)
     replaced = F.array_join(F.zip_with(between, "made", lambda a, b: F.concat(a, F.coalesce(b.surrogate, F.lit("")))), "")
     changed = hits.join(lists, "at").select(
         *((replaced if c == text_col else F.col("row").getField(c)).alias(c) for c in df.columns), F.size("found").alias("n_replaced")

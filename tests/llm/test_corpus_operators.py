@@ -233,6 +233,18 @@ def test_phone_surrogates_are_one_to_one_in_every_format(spark):
     assert len(made) == 1 and made != {"16635556869"} and made.pop().startswith("1")
 
 
+def test_secrets_in_capitals_and_names_without_title_are_replaced(spark):
+    texts = [  # all values are made up
+        "API_KEY=abcdefghij", "AWS_SECRET_ACCESS_KEY=klmnopqrst", "Password: uvwxyzabcd",
+        "Jane Doe came. Mrs. Jane Doe spoke; Jane\nDoe left, Jane Doering stayed.", "Frau Roe met Mr. John Poe.",
+    ]
+    out = [r for r in surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert [r.n_replaced for r in out] == [1, 1, 1, 3, 2]
+    assert not any(x in r.text for r in out for x in ("abcdefghij", "klmnopqrst", "uvwxyzabcd", "Jane Doe ", "Jane Doe;", "Jane\nDoe"))
+    name = out[3].text.split(" came")[0]
+    assert out[3].text == f"{name} came. Mrs. {name} spoke; {name.replace(' ', chr(10))} left, Jane Doering stayed."
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         ("a/LICENSE", "Licensed under the Apache License, Version 2.0."), ("a/b/c/x.py", "code"), ("a/b/LICENSE-MIT", "Released under the MIT License."),
