@@ -1,7 +1,8 @@
 """Licences of files, from their headers, from licence files, or inherited from the folders above.
 
 Every passage that speaks of a licence is compared with the notices below by the cosine of
-sparse TF-IDF vectors. A file without a notice of its own takes the licence of the nearest
+sparse TF-IDF vectors. Passages are lines, pairs of lines, and sentences of paragraphs whose lines are joined; licences that
+only differ in their clauses are compared as a whole. A file without a notice of its own takes the licence of the nearest
 folder above it that has a licence file.
 """
 
@@ -18,16 +19,21 @@ from pyspark.sql import functions as F
 
 from contrail.llm.common import Scratch, by_bytes, texts
 
+BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+BSD_NAMES = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"
 #: Usual notices by SPDX identifier; several wordings are set apart by a bar.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0|Apache License Version 2.0, January 2004",
     "MIT": "Released under the MIT License|Permission is hereby granted, free of charge, to any person obtaining a copy of this software|The MIT License (MIT)",
     "GPL-2.0": "licensed under the GNU General Public License, version 2|GNU General Public License Version 2, June 1991",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3|GNU General Public License Version 3, 29 June 2007",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
-    "BSD-3-Clause": "licensed under the BSD 3-Clause License|Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1|GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3|GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3|GNU Affero General Public License Version 3, 19 November 2007",
+    "BSD-2-Clause": f"licensed under the BSD 2-Clause License|{BSD_START}{BSD_END}",
+    "BSD-3-Clause": f"licensed under the BSD 3-Clause License|{BSD_START}{BSD_NAMES}{BSD_END}",
+    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0|Mozilla Public License Version 2.0",
     "CC-BY-4.0": "Licensed under CC BY 4.0|licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0|licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0|licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
@@ -35,6 +41,10 @@ NOTICES = {
 }
 SPEAKS = re.compile(rb"licen[cs]e|permission is hereby|redistribution and use|under cc0")
 PASSAGE = re.compile(rb"\n|(?<=[a-z0-9)][.!?])\s+")
+#: A line's end, with the comment signs of the next line.
+WRAP = re.compile(rb"[ \t\r]*\n[ \t#*/;%-]*")
+#: A licence that is told from others by its clauses.
+WHOLE = re.compile(rb"redistribution and use in source and binary forms(?:.{0,3000}?possibility of such damage|.{0,1500})", re.S)
 TERM = re.compile(rb"[a-z]+|\d+(?:\.\d+)?")
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|unlicense)[^/]*$"
 
@@ -43,6 +53,15 @@ def terms(text: bytes) -> Counter:
     return Counter(TERM.findall(text.lower()))
 
 
+def passages(low: bytes) -> set[bytes]:
+    """The parts of a text in lower case that may be a notice."""
+    lines = WRAP.split(low)
+    found = set(PASSAGE.split(low)) | {a + b" " + b for a, b in zip(lines, lines[1:], strict=False)}
+    for paragraph in b"\n".join(lines).split(b"\n\n"):
+        found.update(PASSAGE.split(paragraph.replace(b"\n", b" ")))
+    return found | set(WHOLE.findall(b" ".join(lines)))
+
+
 class Notices:
     """TF-IDF vectors of the notices; a word that no notice has weighs as much as one that a single notice has."""
 
@@ -64,7 +83,7 @@ class Notices:
         found: tuple[str | None, float] = (None, 0.0)
         if not SPEAKS.search(low):
             return found
-        for passage in set(PASSAGE.split(low)):
+        for passage in passages(low):
             if SPEAKS.search(passage):
                 vector = self.vector(terms(passage))
                 for name, notice in self.vectors:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -258,6 +259,16 @@ def test_licences_are_found_and_inherited(spark):
     assert len(found) == len(rows)
 
 
+def test_wrapped_notices_and_licence_files():
+    best = licenses.Notices().best
+    assert best(b"    GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n Copyright (C) 2007")[0] == "GPL-3.0"
+    assert best(b"# This file is licensed under the GNU General\n# Public License, version 3.\ncode")[0] == "GPL-3.0"
+    for name, clause in (("BSD-2-Clause", ""), ("BSD-3-Clause", licenses.BSD_NAMES)):
+        body = textwrap.fill(licenses.BSD_START + clause + licenses.BSD_END, 76)
+        assert best(f"Copyright (c) 2020, Someone\n\n{body}.\n".encode())[0] == name
+        assert best(textwrap.indent(body, " * ").encode() + b"\n */\nint main() {}\n")[0] == name
+
+
 def test_odd_and_empty_tables(docs, empty, spark):
     labels = spark.createDataFrame([(1, 0, 1), (2, 1, None), (None, 1, 0)], "doc_id long, quality int, toxic int")
     for frame in (docs, empty):
