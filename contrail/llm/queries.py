@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.exact_dedup import content_sort
+from contrail.llm.filter_audit import filter_audit
 from contrail.llm.hidden_markov import score_texts
 from contrail.llm.labelled import fold
 from contrail.llm.mixing import mixture, topic_of
 from contrail.llm.near_dup import near_duplicates
 from contrail.llm.packing import pack
 from contrail.llm.quality_rules import judge
+from contrail.llm.spelling import spelling_forms, vocabulary
 from contrail.llm.subword_quality import subword_quality
 from contrail.llm.surrogates import with_surrogates
 from contrail.llm.toxic_compression import compression_toxicity
+from contrail.llm.url_filter import judge_urls
 
 
 #: Kinds of text that the mixture balances, by phrases that mark them.
 TOPICS = {"licensing": "licensed under;Licensed under;the MIT License", "tables": " | ", "contact": "@;+1 ("}
 #: Sources and topics are evened out, languages get fixed proportions.
 MIXTURE = {"source": 0.5, "lang": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}, "topic": 0.7}
+#: Sites and sections of sites whose pages are taken or left.
+ALLOWED_URLS = ["com/", "www.example.com/en/"]
+BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +89,19 @@ def surrogate_texts(spark: SparkSession, folder: str, key: str = "change this ke
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 4,096 tokens."""
     return pack(documents(spark, folder))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or by a model of the URLs that rules decide."""
+    judged = judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), ALLOWED_URLS, BLOCKED_URLS)
+    return judged.select("page_id", "judged.host", "judged.path", "judged.rule", "judged.verdict", "judged.score")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, some with a letter left out, and the frequent word that each is a variant of."""
+    return spelling_forms(vocabulary(documents(spark, folder), slips=97))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    return filter_audit(documents(spark, folder), labels(spark, folder))
