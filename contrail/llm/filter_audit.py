@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import by_bytes, texts
+from contrail.llm.common import Scratch, by_bytes, texts
 
 #: Filters by letter, as bits of a mask: few words, repeated words, many capitals, special signs, a copy of another text.
 FILTERS = {"A": 1, "B": 2, "C": 4, "D": 8, "E": 16}
@@ -107,7 +107,7 @@ def filter_masks(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"), body.alias("body"))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = rows.repartitionByRange(parts, F.substring("body", 1, PREFIX_BYTES), "id").sortWithinPartitions("body", F.col("id").asc_nulls_last())
-    masks = near.mapInArrow(_masks, "id long, part string, mask int, digest binary")
+    masks = Scratch(df.sparkSession, "filter-audit").store(near.mapInArrow(_masks, "id long, part string, mask int, digest binary"), "masks")
     # Of each text, a partition leaves one id open: its smallest.
     open_ = masks.where("digest IS NOT NULL").withColumn("least", F.min("id").over(Window.partitionBy("digest")))
     copy = F.coalesce(F.col("id") > F.col("least"), F.lit(False))
