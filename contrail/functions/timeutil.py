@@ -33,3 +33,9 @@ def local_to_utc(local_ts: Column, tz: Column) -> Column:
     autumn time takes its earlier instant. A null zone gives null.
     """
     return F.when(tz.isNotNull(), F.convert_timezone(tz, F.lit("UTC"), local_ts))
+
+
+def utc_seconds(wall: Column) -> Column:
+    """Seconds since 1970 of a UTC wall clock, independent of the session time zone."""
+    midnight = F.unix_date(F.to_date(wall)).cast("long") * 86400
+    return midnight + F.hour(wall) * 3600 + F.minute(wall) * 60 + F.second(wall)

@@ -5,14 +5,8 @@ ordered by scheduled departure, then flight number, origin, destination, arrival
 delay and carrier (remaining columns break any further tie). Legs therefore keep
 their order when a job passes only :data:`LEG_COLUMNS`, which keeps scans and shuffles narrow.
 
-The plan is built to survive a hot group:
-
-1. Exact copies of a row are pre-aggregated into one row with a copy count
-   (partial aggregation combines them map-side, before any shuffle).
-2. One window pass over the distinct rows of each rotation computes the legs
-   and arrival minutes of everything before each row, and the previous leg.
-3. Each distinct row is expanded back into its copies, whose leg numbers and
-   running sums follow arithmetically, a chunk of copies at a time.
+All columns come from one window over the rotation, which is the only shuffle. Repeated rows are legs of their own; the
+window reads them as a stream and spills, so a rotation with very many rows costs time but not memory.
 
 Rows with a null or empty tail number get null ripple columns; they are keyed
 by a hash of the row so they never pile up in one window partition.
@@ -20,19 +14,16 @@ by a hash of the row so they never pile up in one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from contrail.schema import RIPPLE_COLUMNS
+from contrail.schema import LATE_THRESHOLD_MINUTES
 
 ROTATION_ORDER = ["CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest", "ArrDelay", "Reporting_Airline"]
 
 # All that numbering the legs and following their delays needs.
 LEG_COLUMNS = ["Tail_Number", "FlightDate", *ROTATION_ORDER]
 
-# Copies of one row that are held in memory at a time.
-COPIES_PER_CHUNK = 100_000
-
 
 def has_tail() -> Column:
     """Rows that belong to a rotation: a non-null, non-empty tail number."""
@@ -40,20 +31,15 @@ def has_tail() -> Column:
     return t.isNotNull() & (t != "")
 
 
-def _compact(df: DataFrame) -> DataFrame:
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-
-def _expand(compact: DataFrame, chunk: int) -> DataFrame:
-    """One row per copy, with ``_k`` its 0-based position among the copies."""
-    last = F.col("_copies") - 1
-    chunks = compact.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(chunk).cast("long"))))
-    return chunks.withColumn("_k", F.explode(F.sequence("_from", F.least(last, F.col("_from") + chunk - 1)))).drop("_from")
+def rotation(df: DataFrame) -> WindowSpec:
+    """The legs of each aircraft's day in order; rows without a tail number stand alone, repeated ones together."""
+    columns = [c for c in df.columns if c not in ROTATION_ORDER and c not in ("FlightDate", "Tail_Number")]
+    alone = F.xxhash64(*df.columns)
+    order = [F.col(c).asc_nulls_first() for c in (*ROTATION_ORDER, *columns)]
+    return Window.partitionBy(F.when(has_tail(), F.col("Tail_Number")), F.when(~has_tail(), alone), "FlightDate").orderBy(*order)
 
 
-def ripple_features(
-    df: DataFrame, with_prior: bool = False, with_ripple: bool = True, chunk: int = COPIES_PER_CHUNK
-) -> DataFrame:
+def ripple_features(df: DataFrame, with_prior: bool = False, with_ripple: bool = True) -> DataFrame:
     """Add ``flight_leg``, ``prev_origin``, ``prev_dest``, ``prev_arr_delay``,
     ``inherited_delay``, ``delay_recovery`` and ``cumulative_delay``.
 
@@ -62,51 +48,31 @@ def ripple_features(
     in the same window pass. ``with_ripple=False`` leaves out the seven ripple
     columns. The row count never changes.
     """
-    base_cols = df.columns
-    order_cols = ROTATION_ORDER + [c for c in base_cols if c not in ROTATION_ORDER and c != "FlightDate"]
-    rot = F.when(has_tail(), F.col("Tail_Number")).otherwise(
-        F.concat(F.lit("\u0000"), F.xxhash64(*base_cols).cast("string"))
-    )
-    w = Window.partitionBy("_rot", "FlightDate").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    w = rotation(df)
+    until, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
     arr = F.col("ArrDelay").cast("double")
+    passed = {"_leg": F.row_number().over(w), "_prev": F.lag(F.struct("Origin", "Dest", "ArrDelay")).over(w)} if with_ripple else {}
+    passed |= {"_until": F.sum(arr).over(until)} if with_ripple else {}
+    passed |= {"_before": F.sum(arr).over(before)} if with_prior else {}
+    steps = df.withColumns(passed)  # together, so that they share the window's shuffle
 
-    distinct_rows = _compact(df).withColumn("_rot", rot).withColumns(
-        {
-            "_legs_before": F.coalesce(F.sum("_copies").over(before), F.lit(0).cast("long")),
-            "_arr_before": F.coalesce(F.sum(arr * F.col("_copies")).over(before), F.lit(0.0)),
-            "_lag_arr": F.lag("ArrDelay").over(w),
-            "_lag_origin": F.lag("Origin").over(w),
-            "_lag_dest": F.lag("Dest").over(w),
-        }
-    )
-    copies = _expand(distinct_rows, chunk)
-
-    first = F.col("_k") == 0
-    tailed = has_tail()
-    leg = F.col("_legs_before") + F.col("_k") + 1
-    prev_arr = F.when(first, F.col("_lag_arr")).otherwise(F.col("ArrDelay"))
+    tailed, prev_arr = has_tail(), F.col("_prev.ArrDelay")
     out: dict[str, Column] = {}
     if with_ripple:
         out = {
-            "flight_leg": F.when(tailed, leg.cast("int")),
-            "prev_origin": F.when(tailed, F.when(first, F.col("_lag_origin")).otherwise(F.col("Origin"))),
-            "prev_dest": F.when(tailed, F.when(first, F.col("_lag_dest")).otherwise(F.col("Dest"))),
+            "flight_leg": F.when(tailed, F.col("_leg")),
+            "prev_origin": F.when(tailed, F.col("_prev.Origin")),
+            "prev_dest": F.when(tailed, F.col("_prev.Dest")),
             "prev_arr_delay": F.when(tailed, prev_arr).cast("float"),
             "inherited_delay": F.when(
-                tailed, F.when(leg == 1, F.lit(0.0)).otherwise(F.greatest(prev_arr, F.lit(0.0)))
+                tailed, F.when(F.col("_leg") == 1, F.lit(0.0)).otherwise(F.greatest(prev_arr, F.lit(0.0)))
             ).cast("float"),
             "delay_recovery": F.when(tailed, prev_arr - F.col("ArrDelay")).cast("float"),
-            "cumulative_delay": F.when(
-                tailed, F.col("_arr_before") + (F.col("_k") + 1).cast("double") * arr
-            ).cast("double"),
+            "cumulative_delay": F.when(tailed, F.col("_until")),
         }
     if with_prior:
-        out["cumulative_delay_prior"] = F.when(
-            tailed, F.col("_arr_before") + F.col("_k").cast("double") * arr
-        ).otherwise(F.lit(0.0)).cast("double")
-    names = (RIPPLE_COLUMNS if with_ripple else []) + (["cumulative_delay_prior"] if with_prior else [])
-    return copies.select(*[F.col(c) for c in base_cols], *[out[n].alias(n) for n in names])
+        out["cumulative_delay_prior"] = F.when(tailed, F.coalesce("_before", F.lit(0.0))).otherwise(F.lit(0.0))
+    return steps.select(*[F.col(c) for c in df.columns], *[c.alias(n) for n, c in out.items()])
 
 
 def cumulative_delay_prior(df: DataFrame) -> DataFrame:
@@ -140,3 +106,37 @@ def rotation_trace(ripple: DataFrame, min_legs: int = 4) -> DataFrame:
         .select(*TRACE_COLUMNS)
         .orderBy("flight_leg")
     )
+
+
+def delay_chain_origins(flights: DataFrame, late_after: int = LATE_THRESHOLD_MINUTES) -> DataFrame:
+    """Airports where knock-on delays begin, and what each start costs later in the aircraft's day.
+
+    A chain is an unbroken run of late legs within one rotation; it belongs to the airport its first leg left from. Per
+    airport: ``chains``, ``spreading_chains`` (of two or more legs), ``knock_on_flights`` and ``knock_on_minutes``
+    (of all legs but the first) and ``longest_chain`` in legs.
+
+    A leg's chain is the number of late legs so far that follow one in time. Numbering and summing the
+    chains use the same distribution by aircraft and day, so only the airports' totals are shuffled again.
+    """
+    legs = flights.where(has_tail()).select(*LEG_COLUMNS)
+    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(*(F.col(c).asc_nulls_first() for c in ROTATION_ORDER))
+    late = F.col("ArrDelay") > late_after
+    starts = late & ~F.coalesce(F.lag(late).over(w), F.lit(False))
+    chains = (
+        legs.withColumns({"_starts": starts.cast("int"), "_leg": F.row_number().over(w)})
+        .withColumn("_chain", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(late)
+        .groupBy("Tail_Number", "FlightDate", "_chain")
+        .agg(
+            F.min_by("Origin", "_leg").alias("airport_code"),
+            F.count(F.lit(1)).alias("_legs"),
+            F.sum(F.when(F.col("_starts") == 0, F.col("ArrDelay").cast("double")).otherwise(0.0)).alias("_minutes"),
+        )
+    )
+    return chains.groupBy("airport_code").agg(
+        F.count(F.lit(1)).alias("chains"),
+        F.count_if(F.col("_legs") > 1).alias("spreading_chains"),
+        F.sum(F.col("_legs") - 1).alias("knock_on_flights"),
+        F.sum("_minutes").alias("knock_on_minutes"),
+        F.max("_legs").cast("int").alias("longest_chain"),
+    )

@@ -31,14 +31,14 @@ from contrail.sources.tables import read_table
 # ---------------------------------------------------------------- pipelines
 
 
-def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.weather_hourly(inputs.weather(spark, data_dir))
+def hourly_weather(spark: SparkSession, data_dir: str, table: str = "weather_obs") -> DataFrame:
+    return weather.weather_hourly(inputs.weather(spark, data_dir, table))
 
 
-def with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 43-column frame: clean flights with UTC alignment, hourly weather and flags."""
+def with_weather(spark: SparkSession, data_dir: str, table: str = "weather_obs") -> DataFrame:
+    """The 43-column frame: clean flights with UTC alignment, hourly weather (from the reports in ``table``) and flags."""
     zones = inputs.zones(spark, data_dir)
-    return weather.flights_with_weather(inputs.flights(spark, data_dir), zones, hourly_weather(spark, data_dir))
+    return weather.flights_with_weather(inputs.flights(spark, data_dir), zones, hourly_weather(spark, data_dir, table))
 
 
 FEATURE_COLUMNS = (
@@ -63,8 +63,8 @@ def build_feature_table(flights: DataFrame, zones: DataFrame, hourly: DataFrame,
     """The 57-column feature table (58 with ``cumulative_delay_prior``), one row per clean flight.
 
     Ripple columns are computed on the 27 clean columns before the weather
-    join (which keeps every row and adds one weather row at most), so the two
-    rotation shuffles carry the narrow rows.
+    join (which keeps every row and adds one weather row at most), so the
+    rotation shuffle carries the narrow rows.
     """
     rippled = ripple.ripple_features(flights, with_prior=with_prior)
     enriched = weather.flights_with_weather(rippled, zones, hourly)
@@ -72,9 +72,9 @@ def build_feature_table(flights: DataFrame, zones: DataFrame, hourly: DataFrame,
     return out.select(*FEATURE_COLUMNS, *(["cumulative_delay_prior"] if with_prior else []))
 
 
-def features(spark: SparkSession, data_dir: str, with_prior: bool = False) -> DataFrame:
+def features(spark: SparkSession, data_dir: str, with_prior: bool = False, table: str = "weather_obs") -> DataFrame:
     zones = inputs.zones(spark, data_dir)
-    return build_feature_table(inputs.flights(spark, data_dir), zones, hourly_weather(spark, data_dir), with_prior)
+    return build_feature_table(inputs.flights(spark, data_dir), zones, hourly_weather(spark, data_dir, table), with_prior)
 
 
 # ---------------------------------------------------------------- cleaning jobs with write-back
@@ -244,7 +244,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_weather_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    fw = with_weather(spark, data_dir)
+    """Share of flights that found weather in their hour. Hub reports cover nearly every hour with departures, so a low share of hub flights points to wrong time zones."""
+    fw = with_weather(spark, data_dir, "hub_weather")
     return quality.join_match_rate(fw, F.col("has_weather_data") == 1, F.col("origin_tz").isNotNull())
 
 

@@ -208,7 +208,10 @@ SELECT has_weather_data, count(*) AS flights, count(flight_leg) AS with_leg
 FROM rippled GROUP BY has_weather_data ORDER BY has_weather_data
 """
 
-HUB_WEATHER_MATCH_RATE_SQL = WITH_ALL + """,
+# The same steps with the hub reports as weather.
+WITH_ALL_HUB = WITH_ALL.replace("FROM weather_obs", "FROM hub_weather")
+
+HUB_WEATHER_MATCH_RATE_SQL = WITH_ALL_HUB + """,
 m AS (
   SELECT count(*) AS f_all, count_if(has_weather_data = 1) AS m_all,
     count_if(origin_tz IS NOT NULL) AS f_hub, count_if(origin_tz IS NOT NULL AND has_weather_data = 1) AS m_hub

@@ -1,6 +1,6 @@
 """Loaders that turn a folder of input tables into the cleaned frames jobs start from.
 
-A folder holds one Parquet table per input: ``flight_records``, ``weather_obs``,
+A folder holds one Parquet table per input: ``flight_records``, ``weather_obs``, ``hub_weather``,
 ``delay_requests``, ``airport_list``, ``hub_zones``, ``carrier_names``,
 ``route_distances``, ``airport_coords`` and ``result_store``.
 """
@@ -18,8 +18,8 @@ def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_records")
 
 
-def raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weather_obs")
+def raw_weather(spark: SparkSession, data_dir: str, table: str = "weather_obs") -> DataFrame:
+    return read_table(spark, data_dir, table)
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.airport_dim(read_table(spark, data_dir, "airport_list"))
 
 
-def weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean weather (17 columns) with station metadata."""
-    return clean_weather(raw_weather(spark, data_dir), airports(spark, data_dir))
+def weather(spark: SparkSession, data_dir: str, table: str = "weather_obs") -> DataFrame:
+    """Clean weather (17 columns) with station metadata, from the reports in ``table``."""
+    return clean_weather(raw_weather(spark, data_dir, table), airports(spark, data_dir))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "flight_records", "weather_obs", "delay_requests", "airport_list", "hub_zones",
+    "flight_records", "weather_obs", "hub_weather", "delay_requests", "airport_list", "hub_zones",
     "carrier_names", "route_distances", "airport_coords", "result_store",
 ]
 

@@ -115,12 +115,17 @@ def test_one_aircraft_day(spark):
                for r in tailless)
 
 
-def test_repeated_rows_expand_like_separate_legs(spark):
+def test_repeated_rows_are_separate_legs(spark):
     rows = [base(CRSDepTime="600", ArrDelay="10.00")] * 3 + [base(CRSDepTime="900", ArrDelay="4.00")]
     flights = cleaning.clean_flights(raw_flights(spark, rows))
-    small_chunks = ripple.ripple_features(flights, chunk=2).orderBy("flight_leg").collect()
-    assert [r["flight_leg"] for r in small_chunks] == [1, 2, 3, 4]
-    assert [r["cumulative_delay"] for r in small_chunks] == [10.0, 20.0, 30.0, 34.0]
-    assert [r["prev_arr_delay"] for r in small_chunks] == [None, 10.0, 10.0, 10.0]
-    default = ripple.ripple_features(flights).orderBy("flight_leg").collect()
-    assert default == small_chunks
+    legs = ripple.ripple_features(flights).orderBy("flight_leg").collect()
+    assert [r["flight_leg"] for r in legs] == [1, 2, 3, 4]
+    assert [r["cumulative_delay"] for r in legs] == [10.0, 20.0, 30.0, 34.0]
+    assert [r["prev_arr_delay"] for r in legs] == [None, 10.0, 10.0, 10.0]
+
+
+def test_a_million_copies_of_one_leg(spark):
+    flight = cleaning.clean_flights(raw_flights(spark, [base(ArrDelay="2.00")]))
+    legs = ripple.ripple_features(flight.crossJoin(spark.range(1_000_000)).drop("id"), with_prior=True)
+    got = legs.agg(F.count_distinct("flight_leg"), F.max("flight_leg"), F.max("cumulative_delay"), F.sum("cumulative_delay_prior")).first()
+    assert tuple(got) == (1_000_000, 1_000_000, 2e6, 1e6 * (1e6 - 1))

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from contrail.operators import reports
-from contrail.plans import analysis, dashboard, features, inputs
+from contrail.plans import analysis, dashboard, features, inputs, operations
 from contrail.sources.tables import parquet_scan
 
 
@@ -45,13 +45,18 @@ def test_partition_pruning_on_stored_table(spark, data_dir):
     assert "PartitionFilters: [" in text and "Year" in text.split("PartitionFilters: [")[1].split("]")[0]
 
 
-def test_ripple_uses_one_window_shuffle(spark, data_dir):
-    text = plan_text(features.ripple_features(spark, data_dir))
-    window_exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(_rot" in line]
-    assert len(window_exchanges) == 1
+@pytest.mark.parametrize("job", [features.ripple_features, features.cumulative_delay_prior])
+def test_rotations_shuffle_once(spark, data_dir, job):
+    text = plan_text(job(spark, data_dir))
+    assert text.count("Exchange hashpartitioning") == 1
     assert text.count("Window [") == 1
 
 
+def test_delay_chains_shuffle_legs_once_and_totals_once(spark, data_dir):
+    text = plan_text(operations.delay_chain_origins(spark, data_dir))
+    assert text.count("Exchange hashpartitioning") == 2
+
+
 def test_leg_reports_read_only_the_columns_of_legs(spark, data_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
