@@ -6,12 +6,14 @@ indexing of carrier and airport codes (unseen and null codes share one extra
 index), and a vector assembler that skips rows still missing a feature.
 Flags, ``flight_leg`` and ``route_total_flights`` are not imputed, so rows from
 non-hub origins, hours without weather codes or tail-less aircraft are dropped.
+
+Fitted with ``keep_all``, the preprocessor fills every gap instead and drops no row.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,9 +65,25 @@ def as_model_input(df: DataFrame, variant: str) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in numeric_features(variant) if c in df.columns})
 
 
-def build_preprocessor(variant: str) -> Pipeline:
-    imputed = [c for c in IMPUTED_COLUMNS if c in numeric_features(variant)]
-    imputer = Imputer(strategy="mean", inputCols=imputed, outputCols=imputed)
+def gap_filler(values: dict[str, float]) -> SQLTransformer:
+    """A stage that puts a fixed value for null and NaN in each of the named columns; it is saved with its values."""
+    filled = ", ".join(f"coalesce(nanvl({c}, NULL), {float(v)!r}D) AS {c}" for c, v in values.items())
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(values)}), {filled} FROM __THIS__")
+
+
+def gap_values(train: DataFrame, variant: str) -> dict[str, float]:
+    """What fills each numeric feature: the training mean for the imputed columns, 0 for the others and for columns without any value."""
+    means = {r["column_name"]: r["train_mean"] for r in training_means(train).collect()}  # one row a column
+    return {c: means.get(c) or 0.0 for c in numeric_features(variant)}
+
+
+def build_preprocessor(variant: str, values: dict[str, float] | None = None) -> Pipeline:
+    """Stages to fit. With ``values`` every gap is filled with them, else the imputer learns means and rows with other gaps are skipped."""
+    if values is None:
+        imputed = [c for c in IMPUTED_COLUMNS if c in numeric_features(variant)]
+        filler = Imputer(strategy="mean", inputCols=imputed, outputCols=imputed)
+    else:
+        filler = gap_filler(values)
     indexer = StringIndexer(
         inputCols=list(CATEGORICAL_FEATURES),
         outputCols=[c + INDEX_SUFFIX for c in CATEGORICAL_FEATURES],
@@ -75,14 +93,15 @@ def build_preprocessor(variant: str) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=numeric_features(variant) + [c + INDEX_SUFFIX for c in CATEGORICAL_FEATURES],
         outputCol=FEATURES_COL,
-        handleInvalid="skip",
+        handleInvalid="skip" if values is None else "error",
     )
-    return Pipeline(stages=[imputer, indexer, assembler])
+    return Pipeline(stages=[filler, indexer, assembler])
 
 
-def fit_preprocessor(train: DataFrame, variant: str) -> PipelineModel:
-    """Fit imputation, indexing and assembly on training rows only."""
-    return build_preprocessor(variant).fit(as_model_input(train, variant))
+def fit_preprocessor(train: DataFrame, variant: str, keep_all: bool = False) -> PipelineModel:
+    """Fit imputation, indexing and assembly on training rows only; with ``keep_all`` no row is ever dropped."""
+    values = gap_values(train, variant) if keep_all else None
+    return build_preprocessor(variant, values).fit(as_model_input(train, variant))
 
 
 def transform(model: PipelineModel, df: DataFrame, variant: str) -> DataFrame:

@@ -67,10 +67,10 @@ class VariantBundle:
         return pp.feature_names(self.variant)
 
 
-def prepare_variant(features: DataFrame, variant: str) -> VariantBundle:
-    """Label, split, fit the preprocessor on training rows and transform both splits."""
+def prepare_variant(features: DataFrame, variant: str, keep_all: bool = False) -> VariantBundle:
+    """Label, split, fit the preprocessor on training rows and transform both splits; ``keep_all`` fills gaps instead of dropping rows."""
     train_in, _ = pp.temporal_split(pp.delay_labels(features))
-    return bundle_from_models(features, variant, pp.fit_preprocessor(train_in, variant))
+    return bundle_from_models(features, variant, pp.fit_preprocessor(train_in, variant, keep_all))
 
 
 def bundle_from_models(features: DataFrame, variant: str, preprocessor: PipelineModel,

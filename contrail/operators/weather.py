@@ -36,8 +36,7 @@ def weather_hourly(weather: DataFrame) -> DataFrame:
 def attach_timezone(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``origin_tz`` from the hub zone table on ``Origin``; non-hubs get null.
 
-    ``zones`` is a small dimension (one row per hub); the caller size-checks it
-    for broadcast.
+    ``zones`` is a small dimension with one row per hub.
     """
     z = zones.select(F.col("origin_iata").alias("_hub"), F.col("origin_tz"))
     return flights.join(z, flights["Origin"] == z["_hub"], "left").drop("_hub")

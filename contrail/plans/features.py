@@ -7,12 +7,14 @@ and 7 history columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import history, quality, reports, ripple, weather
+from contrail.operators.cleaning import clean_flights as clean_flight_rows
+from contrail.operators.cleaning import clean_weather as clean_weather_rows
 from contrail.operators.cleaning import parsed_weather, typed_flights
 from contrail.plans import inputs
 from contrail.schema import (
@@ -25,8 +27,9 @@ from contrail.schema import (
     WEATHER_FLAG_COLUMNS,
 )
 from contrail.sources import dimensions as dims
-from contrail.sources.sinks import RunFolder
-from contrail.sources.tables import read_table
+from contrail.sources.sinks import RunFolder, work_root
+from contrail.sources.tables import csv_scan, csv_scan_commented, read_table
+from contrail.sources.versions import VersionedTable
 
 # ---------------------------------------------------------------- pipelines
 
@@ -80,18 +83,6 @@ def features(spark: SparkSession, data_dir: str, with_prior: bool = False, table
 # ---------------------------------------------------------------- cleaning jobs with write-back
 
 
-@dataclass
-class CleanRun:
-    """What a cleaning run wrote and reported."""
-
-    path: str
-    table: DataFrame
-    funnel: DataFrame
-    nulls: DataFrame
-    size: DataFrame
-    extra: DataFrame | None = None
-
-
 def flight_stages():
     typed_ok = (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
     required = F.lit(True)
@@ -111,67 +102,65 @@ def weather_stages():
     return [("read", F.lit(True)), ("valid", valid)]
 
 
-def run_clean_flights(spark: SparkSession, data_dir: str, run: RunFolder | None = None) -> CleanRun:
-    """Clean the flight records, write them partitioned by Year and Month, and profile the run."""
-    run = run or RunFolder(spark, "flights-clean")
-    raw = inputs.raw_flights(spark, data_dir)
-    path = run.write_partitioned(inputs.flights(spark, data_dir), "flights_clean")
-    table = spark.read.parquet(path).select(*CLEAN_FLIGHT_COLUMNS)
-    return CleanRun(
-        path=path,
-        table=table,
-        funnel=quality.filter_funnel(typed_flights(raw), flight_stages()),
-        nulls=quality.null_profile(table, "flights"),
-        size=quality.table_size(table, "flights_clean"),
-    )
+def clean_table(spark: SparkSession, source: str, name: str) -> VersionedTable:
+    """Where the clean table ``name`` of the input folder ``source`` is kept, unless a caller has a place for it."""
+    return VersionedTable(spark, f"{work_root(spark)}/contrail/tables/{hashlib.sha1(source.encode()).hexdigest()[:12]}/{name}")
 
 
-def run_clean_weather(spark: SparkSession, data_dir: str, run: RunFolder | None = None) -> CleanRun:
-    """Clean the weather reports, write them partitioned by Year and Month, and profile the run."""
-    run = run or RunFolder(spark, "weather-clean")
-    raw = inputs.raw_weather(spark, data_dir)
-    path = run.write_partitioned(inputs.weather(spark, data_dir), "weather_clean")
-    table = spark.read.parquet(path).select(*CLEAN_WEATHER_COLUMNS)
-    matched = quality.join_match_rate(
-        table, F.col("airport_name").isNotNull(), F.lit(True), subset_name="stations"
-    )
-    return CleanRun(
-        path=path,
-        table=table,
-        funnel=quality.filter_funnel(parsed_weather(raw), weather_stages()),
-        nulls=quality.parse_failure_rate(parsed_weather(raw), "obs_time"),
-        size=quality.table_size(table, "weather_clean"),
-        extra=matched,
-    )
+def write_clean_flights(raw: DataFrame, table: VersionedTable) -> DataFrame:
+    """Clean the raw flights, replace ``table`` with them and return them as read back.
+
+    Written with the table: rows left after each filter (``funnel``), nulls per column (``nulls``) and its size as read back (``size``).
+    """
+    return table.replace(clean_flight_rows(raw), {
+        "funnel": lambda stored: quality.filter_funnel(typed_flights(raw), flight_stages()),
+        "nulls": lambda stored: quality.null_profile(stored, "flights", CLEAN_FLIGHT_COLUMNS),
+        "size": lambda stored: quality.table_size(stored, "flights_clean"),
+    }).select(*CLEAN_FLIGHT_COLUMNS)
+
+
+def write_clean_weather(raw: DataFrame, airports: DataFrame, table: VersionedTable) -> DataFrame:
+    """Clean the raw reports, replace ``table`` with them and return them as read back.
+
+    Written with the table: times that failed to parse (``unparsed``), reports of stations with metadata (``stations``) and its size as read back (``size``).
+    """
+    known = F.col("airport_name").isNotNull()
+    return table.replace(clean_weather_rows(raw, airports), {
+        "unparsed": lambda stored: quality.parse_failure_rate(parsed_weather(raw), "obs_time"),
+        "stations": lambda stored: quality.join_match_rate(stored, known, F.lit(True), subset_name="stations"),
+        "size": lambda stored: quality.table_size(stored, "weather_clean"),
+    }).select(*CLEAN_WEATHER_COLUMNS)
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean flight table as written and read back (27 columns)."""
-    return run_clean_flights(spark, data_dir).table
+    return write_clean_flights(inputs.raw_flights(spark, data_dir), clean_table(spark, data_dir, "flights_clean"))
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean weather table as written and read back (17 columns)."""
-    return run_clean_weather(spark, data_dir).table
+    table = clean_table(spark, data_dir, "weather_clean")
+    return write_clean_weather(inputs.raw_weather(spark, data_dir), inputs.airports(spark, data_dir), table)
+
+
+def clean_flights_from_csv(spark: SparkSession, csv_folder: str, table: VersionedTable | None = None) -> DataFrame:
+    """Clean flight table from a folder of monthly CSV files, as written and read back."""
+    return write_clean_flights(csv_scan(spark, csv_folder), table or clean_table(spark, csv_folder, "flights_clean"))
+
+
+def clean_weather_from_csv(spark: SparkSession, csv_folder: str, airports: DataFrame, table: VersionedTable | None = None) -> DataFrame:
+    """Clean weather table from a folder of CSV files with comment lines above their headers, as written and read back."""
+    return write_clean_weather(csv_scan_commented(spark, csv_folder), airports, table or clean_table(spark, csv_folder, "weather_clean"))
 
 
 def verify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean flight, clean weather and feature tables, then report their sizes as read back."""
     run = RunFolder(spark, "verify")
-    sizes = []
-    f = run_clean_flights(spark, data_dir, run)
-    sizes.append(f.size)
-    w = run_clean_weather(spark, data_dir, run)
-    sizes.append(w.size)
-    feats = build_feature_table(
-        f.table, inputs.zones(spark, data_dir), weather.weather_hourly(w.table)
-    )
-    path = run.write_partitioned(feats, "features")
-    sizes.append(quality.table_size(spark.read.parquet(path), "features"))
-    out = sizes[0]
-    for s in sizes[1:]:
-        out = out.unionByName(s)
-    return out
+    flights, reports_, features_ = (VersionedTable(spark, run.table_path(n)) for n in ("flights_clean", "weather_clean", "features"))
+    clean = write_clean_flights(inputs.raw_flights(spark, data_dir), flights)
+    hourly = weather.weather_hourly(write_clean_weather(inputs.raw_weather(spark, data_dir), inputs.airports(spark, data_dir), reports_))
+    features_.replace(build_feature_table(clean, inputs.zones(spark, data_dir), hourly), {"size": lambda stored: quality.table_size(stored, "features")})
+    return flights.report("size").unionByName(reports_.report("size")).unionByName(features_.report("size"))
 
 
 # ---------------------------------------------------------------- dimension jobs

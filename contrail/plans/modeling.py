@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from contrail import schema
 from contrail.models import preprocess as pp
 from contrail.models import training
+from contrail.models.monitoring import calibration, drift
 from contrail.models.training import VariantBundle
 from contrail.operators import requests as req
 from contrail.plans import features as feature_jobs
@@ -30,12 +31,13 @@ _FEATURES: dict[tuple[str, str], tuple[RunFolder, DataFrame]] = {}
 _PREPARED: dict[tuple[str, str, str], VariantBundle] = {}
 _FITTED: dict[tuple[str, str, str], VariantBundle] = {}
 
-# Input tables whose content determines the feature table and the models.
-MODEL_INPUTS = ["flight_records", "weather_obs", "airport_list", "hub_zones"]
+# Input tables whose content determines the feature table and the models, besides the weather reports.
+MODEL_INPUTS = ["flight_records", "airport_list", "hub_zones"]
+WEATHER = "weather_obs"
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, _cache_dir(spark, data_dir)
+def _key(spark: SparkSession, data_dir: str, weather: str = WEATHER) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, _cache_dir(spark, data_dir, weather)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,11 +46,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+def input_fingerprint(spark: SparkSession, data_dir: str, weather: str = WEATHER) -> str:
     """Hash of the model input files (names, sizes, modification times), the model settings and the feature version."""
     parts = [repr((schema.FEATURE_VERSION, schema.CLASSIFIER_PARAMS, schema.REGRESSOR_PARAMS, schema.MAX_BINS, schema.SEED,
                    *(pp.feature_names(v) for v in VARIANTS)))]
-    for name in MODEL_INPUTS:
+    for name in (*MODEL_INPUTS, weather):
         fs, root = _fs(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
         files = fs.listFiles(root, True)
         while files.hasNext():
@@ -57,8 +59,8 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
-def _cache_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{work_root(spark)}/contrail/model-cache/{input_fingerprint(spark, data_dir)}"
+def _cache_dir(spark: SparkSession, data_dir: str, weather: str = WEATHER) -> str:
+    return f"{work_root(spark)}/contrail/model-cache/{input_fingerprint(spark, data_dir, weather)}"
 
 
 def _read_pointer(spark: SparkSession, pointer: str) -> str | None:
@@ -87,20 +89,20 @@ def _write_pointer(spark: SparkSession, pointer: str, target: str) -> None:
         out.close()
 
 
-def model_features(spark: SparkSession, data_dir: str) -> tuple[RunFolder, DataFrame]:
-    """The feature table with ``cumulative_delay_prior``, written once per fingerprint.
+def model_features(spark: SparkSession, data_dir: str, weather: str = WEATHER) -> tuple[RunFolder, DataFrame]:
+    """The feature table with ``cumulative_delay_prior`` and the reports of table ``weather``, written once per fingerprint.
 
     The written table is found again by later applications through a pointer
     in the model cache (see :func:`input_fingerprint`), so lineage is
     cut and the table is not rebuilt.
     """
-    k = _key(spark, data_dir)
+    k = _key(spark, data_dir, weather)
     if k not in _FEATURES:
-        pointer = f"{_cache_dir(spark, data_dir)}/features.path"
+        pointer = f"{_cache_dir(spark, data_dir, weather)}/features.path"
         path = _read_pointer(spark, pointer)
         run = RunFolder(spark, "model-features")
         if path is None:
-            path = run.write_partitioned(feature_jobs.features(spark, data_dir, with_prior=True), "features")
+            path = run.write_partitioned(feature_jobs.features(spark, data_dir, with_prior=True, table=weather), "features")
             _write_pointer(spark, pointer, path)
         _FEATURES[k] = (run, spark.read.parquet(path))
     return _FEATURES[k]
@@ -115,24 +117,26 @@ def prepared(spark: SparkSession, data_dir: str, variant: str) -> VariantBundle:
     return _PREPARED[k]
 
 
-def fitted(spark: SparkSession, data_dir: str, variant: str) -> VariantBundle:
+def fitted(spark: SparkSession, data_dir: str, variant: str, keep_all: bool = False, weather: str = WEATHER) -> VariantBundle:
     """The variant's fitted preprocessor and models: trained once per fingerprint.
 
-    A bundle saved by an earlier application under the same fingerprint is
+    With ``keep_all`` the models learn from every flight, with gaps filled. A bundle saved by an earlier application under the same fingerprint is
     loaded instead of retrained (reloaded models score identically).
     """
-    k = _key(spark, data_dir) + (variant,)
+    name = f"{variant}-all" if keep_all else variant
+    k = _key(spark, data_dir, weather) + (name,)
     if k not in _FITTED:
-        pointer = f"{_cache_dir(spark, data_dir)}/{variant}.path"
+        pointer = f"{_cache_dir(spark, data_dir, weather)}/{name}.path"
         saved = _read_pointer(spark, pointer)
+        features = model_features(spark, data_dir, weather)[1]
         if saved is not None:
             pre, cls, reg = training.load_bundle_models(
                 {a: f"{saved}/{variant}/{a}" for a in ("preprocessor", "classifier", "regressor")})
-            b = training.bundle_from_models(model_features(spark, data_dir)[1], variant, pre, cls, reg)
+            b = training.bundle_from_models(features, variant, pre, cls, reg)
         else:
-            b = prepared(spark, data_dir, variant)
+            b = training.prepare_variant(features, variant, keep_all=True) if keep_all else _PREPARED.pop(k, None) or training.prepare_variant(features, variant)
             training.fit_models(b)
-            run = RunFolder(spark, f"models-{variant}")
+            run = RunFolder(spark, f"models-{name}")
             training.save_bundle(b, run.path)
             _write_pointer(spark, pointer, run.path)
         _FITTED[k] = b
@@ -143,10 +147,18 @@ def fitted(spark: SparkSession, data_dir: str, variant: str) -> VariantBundle:
 # ---------------------------------------------------------------- preprocessing jobs
 
 
-def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training means used to fill the ripple, weather and history features."""
-    train, _ = pp.temporal_split(model_features(spark, data_dir)[1])
-    return pp.training_means(train)
+def mean_impute(spark: SparkSession, data_dir: str, run: RunFolder | None = None) -> DataFrame:
+    """Fill the ripple, weather and history features of both splits with their training means.
+
+    The filled splits are written as tables ``train`` and ``test`` of ``run``; returns the means.
+    """
+    run = run or RunFolder(spark, "mean-impute")
+    train, test = pp.temporal_split(model_features(spark, data_dir)[1])
+    means = spark.read.parquet(run.write(pp.training_means(train), "means"))
+    filler = pp.gap_filler({r["column_name"]: r["train_mean"] for r in means.collect() if r["train_mean"] is not None})  # one row a column
+    for name, split in (("train", train), ("test", test)):
+        run.write_partitioned(filler.transform(split), name)
+    return means
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,15 +259,37 @@ def train_and_evaluate(spark: SparkSession, data_dir: str,
     return metrics
 
 
+def train_on_all_rows(spark: SparkSession, data_dir: str, run: RunFolder | None = None) -> DataFrame:
+    """Train and evaluate both variants on every clean flight, with hub weather and every gap filled.
+
+    The preprocessor (with its fill values), classifier and regressor of each variant are saved under ``models``.
+    """
+    run = run or RunFolder(spark, "train-on-all-rows")
+    metrics = None
+    for v in VARIANTS:
+        b = fitted(spark, data_dir, v, keep_all=True, weather="hub_weather")
+        training.save_bundle(b, run.table_path("models"))
+        m = training.evaluate(b)
+        metrics = m if metrics is None else metrics.unionByName(m)
+    return spark.read.parquet(run.write(metrics, "metrics"))
+
+
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the test flights of each risk level really arrived late, per variant."""
+    scored = None
+    for v in VARIANTS:
+        one = training.score_classifier(fitted(spark, data_dir, v)).select(F.lit(v).alias("variant"), "probability", "label_cls")
+        scored = one if scored is None else scored.unionByName(one)
+    return calibration(scored)
+
+
 # ---------------------------------------------------------------- scoring
 
 
-def score_requests(normalized: DataFrame, routes: DataFrame, bundles: dict[str, VariantBundle]) -> DataFrame:
-    """Score every valid request with its variant's models; rejected requests keep null scores.
+def with_distance(normalized: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each request with its route's ``Distance`` and ``_reason``, why it cannot be scored (else null).
 
-    Rejections in order: missing_field, bad_airport, same_airport, unknown_route.
-    ``routes`` has one distance per normalized pair and is small (size-checked
-    broadcast), so each request meets its route in a single map-side join.
+    Rejections in order: missing_field, bad_airport, same_airport, unknown_route. ``routes`` has one distance per normalized pair.
     """
     r = routes.select(F.col("Origin").alias("_ro"), F.col("Dest").alias("_rd"),
                       F.col("avg_distance_miles").alias("Distance"))
@@ -265,7 +299,12 @@ def score_requests(normalized: DataFrame, routes: DataFrame, bundles: dict[str,
         F.when(F.col("Origin") == F.col("Dest"), "same_airport"),
         F.when(F.col("_ro").isNull(), "unknown_route"),
     )
-    base = joined.withColumn("_reason", reason).drop("_ro", "_rd")
+    return joined.withColumn("_reason", reason).drop("_ro", "_rd")
+
+
+def score_requests(normalized: DataFrame, routes: DataFrame, bundles: dict[str, VariantBundle]) -> DataFrame:
+    """Score every valid request with its variant's models; rejected requests keep null scores."""
+    base = with_distance(normalized, routes)
     model_name = F.when(F.col("variant") == "pre", MODEL_NAMES["pre"]).otherwise(MODEL_NAMES["post"])
     out_cols = ["request_id", "model", "status", "reject_reason", "delay_probability",
                 "is_delayed_predicted", "estimated_delay_minutes", "risk_level"]
@@ -299,7 +338,7 @@ def score_requests(normalized: DataFrame, routes: DataFrame, bundles: dict[str,
 
 
 def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One distance per normalized route pair, marked for broadcast after a size check."""
+    """One distance per normalized route pair."""
     return dims.unique_route_distances(inputs.routes(spark, data_dir))
 
 
@@ -322,7 +361,7 @@ def batch_score_requests(spark: SparkSession, data_dir: str, requests_df: DataFr
 def append_prediction_log(results: DataFrame, normalized: DataFrame, routes: DataFrame, path: str) -> None:
     """Append results with their resolved input and the UTC log time.
 
-    Inputs are re-derived by one broadcast join of the request rows with the
+    Inputs are re-derived by joining the request rows with the
     routes, and meet the results by ``request_id`` (each request once).
     """
     r = routes.select(F.col("Origin").alias("_ro"), F.col("Dest").alias("_rd"),
@@ -343,3 +382,10 @@ def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.resolve_distance(req.normalize_requests(inputs.requests(spark, data_dir)),
                                 request_routes(spark, data_dir))
+
+
+def served_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric model feature as served in scorable requests against the training data, before imputation."""
+    train, _ = pp.temporal_split(model_features(spark, data_dir)[1])
+    served = with_distance(req.normalize_requests(inputs.requests(spark, data_dir)), request_routes(spark, data_dir)).where("_reason IS NULL")
+    return drift(train, served, {v: pp.numeric_features(v) for v in VARIANTS})

@@ -2,39 +2,68 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.sources.files import files_under, lines_of
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def csv_scan(spark: SparkSession, paths: str | Sequence[str], comment: str | None = None) -> DataFrame:
+# Fields in double quotes may hold commas, line breaks and doubled quotes.
+CSV_OPTIONS = {"multiLine": "true", "escape": '"', "encoding": "UTF-8", "mode": "PERMISSIVE"}
+
+
+def csv_scan(spark: SparkSession, paths: str | Sequence[str], comment: str | None = None, suffix: str = ".csv") -> DataFrame:
     """Read CSV files with a header, every column as text; empty fields are null.
 
-    ``comment`` skips lines starting with that character (weather files carry
-    ``#`` comment lines above the header). No matching file is an error.
+    ``paths`` are files, or folders of files whose names end in ``suffix``; none at all is an error. Columns are matched by each file's own header, so files may
+    order them differently; a column that a file lacks is null for its rows. Only the top of each file is read to find
+    its header, and files with the same header are scanned together.
+
+    ``comment`` is what lines above the header start with, if there are any. Below the header it has no meaning. A row that
+    repeats the header or one of those lines in every field is left out.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("nullValue", "")
-        .option("emptyValue", None)
-        .option("multiLine", False)
-        .option("mode", "PERMISSIVE")
-    )
-    if comment:
-        reader = reader.option("comment", comment)
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    files = [f for p in ([paths] if isinstance(paths, str) else paths) for f in files_under(spark, p, suffix)]
+    if not files:
+        raise FileNotFoundError(f"no {suffix} files in {paths}")
+    by_header: dict[str, list[str]] = {}
+    above: dict[str, set[str]] = {}
+    for file in files:
+        skipped = []
+        for line in lines_of(spark, file):
+            if line.strip("\ufeff ") and not (comment and line.startswith(comment)):
+                by_header.setdefault(line, []).append(file)
+                above.setdefault(line, set()).update(skipped)
+                break
+            skipped.append(line)
+    if not by_header:
+        raise ValueError(f"no header in any file of {paths}")
+    out = None
+    for header, same in by_header.items():
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        rows = spark.read.schema(schema).options(header=not comment, **CSV_OPTIONS).csv(same)
+        if comment:
+            lines = spark.createDataFrame([(x,) for x in sorted({header, *above[header]})], "line string")
+            parsed = F.from_csv("line", F.lit(schema.toDDL()), CSV_OPTIONS)
+            no_data = lines.select(parsed.alias("r")).select(*(F.col("r")[n].alias(f"_{i}") for i, n in enumerate(names)))
+            same_row = [F.col(f"`{n}`").eqNullSafe(F.col(f"_{i}")) for i, n in enumerate(names)]
+            rows = rows.join(F.broadcast(no_data), same_row, "left_anti")  # a few lines a file
+        rows = rows.select(*(F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def csv_scan_commented(spark: SparkSession, paths: str | Sequence[str], comment: str = "#") -> DataFrame:
-    """As :func:`csv_scan`, skipping comment lines above the header."""
+    """As :func:`csv_scan`, for files with comment lines above the header."""
     return csv_scan(spark, paths, comment=comment)
 
 

@@ -101,7 +101,7 @@ def test_fit_preprocessor_counts(spark, data_dir):
 
 def test_features_follow_inputs_and_settings(spark, tmp_path, monkeypatch):
     source, folder = sf_dir("sf0.001"), str(tmp_path)
-    for name in modeling.MODEL_INPUTS:
+    for name in (*modeling.MODEL_INPUTS, modeling.WEATHER):
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     table = modeling.model_features(spark, folder)[1]
     before = table.count()
@@ -162,3 +162,98 @@ def test_batch_scoring_returns_every_request(spark, data_dir):
     scored = out.where("status = 'scored'")
     assert scored.where(F.col("delay_probability").isNull() | F.col("risk_level").isNull()).count() == 0
     assert out.where("status = 'rejected' AND delay_probability IS NOT NULL").count() == 0
+
+
+def test_mean_impute_fills_both_splits(spark, data_dir, feats):
+    from contrail.sources.sinks import RunFolder
+
+    run = RunFolder(spark, "impute-test")
+    means = {r["column_name"]: r["train_mean"] for r in modeling.mean_impute(spark, data_dir, run).collect()}
+    assert set(means) == set(IMPUTED_COLUMNS)
+    for name, split in zip(("train", "test"), pp.temporal_split(feats), strict=True):
+        filled = run.read(name)
+        assert filled.count() == split.count()
+        gaps = filled.agg(*(F.count_if(F.col(c).isNull() | F.isnan(c)) for c in IMPUTED_COLUMNS)).first()
+        assert sum(gaps) == 0
+        gap = split.where("temperature IS NULL").count()
+        assert gap and filled.where(F.col("temperature") == means["temperature"]).count() >= gap
+
+
+def test_no_row_is_dropped_when_gaps_are_filled(spark, feats):
+    """Columns without any training value are filled with 0, and unknown codes are kept."""
+    odd = feats.limit(2000).withColumns({"humidity": F.lit(None).cast("double"), "dewpoint": F.lit(float("nan"))})
+    train, test = odd.where("Year <= 2022"), odd.where("Year > 2022").withColumn("Origin", F.lit("new")).withColumn("Dest", F.lit(None).cast("string"))
+    for v in ("pre", "post"):
+        model = pp.fit_preprocessor(train, v, keep_all=True)
+        assert pp.transform(model, train, v).count() == train.count()
+        rows = pp.transform(model, test, v)
+        at = pp.feature_names(v).index("humidity")
+        assert {r["features"][at] for r in rows.select("features").collect()} == {0.0}
+        assert rows.count() == test.count() > 0
+
+
+def test_drift_by_hand(spark):
+    from contrail.models.monitoring import drift
+
+    nan = float("nan")
+    train = spark.createDataFrame([(1.0, 5), (3.0, 5), (None, 5), (nan, 5)], "a double, b int")
+    served = spark.createDataFrame([("pre", 4.0, None), ("pre", nan, None), ("other", 9.0, 1)], "variant string, a double, b int")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in drift(train, served, {"pre": ["a", "b"], "post": ["b"]}).collect()}
+    root = math.sqrt(2)
+    assert got == {
+        ("pre", "a"): (2.0, root, 50.0, 4.0, 50.0, 2 / root), ("pre", "b"): (5.0, 0.0, 0.0, None, 100.0, None), ("post", "b"): (5.0, 0.0, 0.0, None, None, None),
+    }
+
+
+def test_served_drift_covers_every_numeric_feature(spark, data_dir):
+    rows = modeling.served_feature_drift(spark, data_dir).collect()
+    assert len(rows) == 27 + 28 and {r["feature"] for r in rows if r["variant"] == "pre"} == set(pp.numeric_features("pre"))
+    by = {(r["variant"], r["feature"]): r for r in rows}
+    assert by["post", "DepDelay"]["served_missing_pct"] == 0 and by["pre", "Month"]["train_missing_pct"] == 0
+    assert all(r["served_mean"] is not None for r in rows)
+
+
+def test_calibration_always_has_six_rows(spark):
+    from contrail.models.monitoring import calibration
+
+    scored = spark.createDataFrame([("pre", 0.1, 0), ("pre", 0.3, 1), ("pre", 0.7, 1)], "variant string, probability double, label_cls int")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in calibration(scored).collect()}
+    assert len(got) == 6 and got["pre", "low"] == (2, 0.2, 50.0) and got["pre", "high"] == (1, 0.7, 100.0)
+    assert got["pre", "mid"] == got["post", "low"] == (0, None, None)
+
+
+@pytest.mark.slow
+def test_models_of_all_rows(spark, data_dir):
+    from contrail.plans import inputs
+    from contrail.sources.sinks import RunFolder
+
+    run = RunFolder(spark, "all-rows-test")
+    got = {r["variant"]: r for r in modeling.train_on_all_rows(spark, data_dir, run).collect()}
+    years = inputs.flights(spark, data_dir).agg(F.count_if(F.col("Year") <= 2023), F.count_if(F.col("Year") == 2024)).first()
+    for r in got.values():
+        assert (r["train_rows"], r["test_rows"]) == tuple(years)
+        assert r["auc"] > 0.5
+    assert got["post"]["auc"] > got["pre"]["auc"] and got["post"]["rmse"] < got["pre"]["rmse"]
+    models = modeling.training.load_bundle_models({a: f"{run.path}/models/pre/{a}" for a in ("preprocessor", "classifier", "regressor")})
+    test = pp.temporal_split(pp.delay_labels(modeling.model_features(spark, data_dir, "hub_weather")[1]))[1]
+    assert models[2].transform(pp.transform(models[0], test, "pre")).count() == years[1]
+    six = modeling.risk_calibration(spark, data_dir)
+    assert six.count() == 6
+
+
+@pytest.mark.slow
+def test_train_and_evaluate_keeps_models_report_and_metrics(spark, data_dir, monkeypatch):
+    from contrail.sources.sinks import RunFolder
+
+    runs = []
+    monkeypatch.setattr(modeling, "RunFolder", lambda *a: runs.append(RunFolder(*a)) or runs[-1])
+    metrics = {r["variant"]: r for r in modeling.train_and_evaluate(spark, data_dir).collect()}
+    assert set(metrics) == {"pre", "post"}
+    run = next(r for r in runs if "train-and-evaluate" in r.path)
+    stored = run.read("result_store").where("store = 'model_metrics' AND stored_at = TIMESTAMP '2026-01-01 00:00:00'").collect()
+    assert {r["name"] for r in stored} == {"pre", "post"}
+    for r in stored:
+        assert f'"auc":{metrics[r["name"]]["auc"]}' in r["payload"]
+    assert spark.read.json(run.table_path("evaluation_report")).count() == 2
+    for v in ("pre", "post"):
+        assert modeling.training.load_bundle_models({a: f"{run.path}/models/{v}/{a}" for a in ("preprocessor", "classifier", "regressor")})[1].getNumTrees == 150

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import cleaning
+from contrail.plans import features
 from contrail.schema import RAW_FLIGHT_COLUMNS
 from contrail.sources import dimensions as dims
 from contrail.sources.sinks import RunFolder, write_partitioned
+from contrail.sources.versions import VersionedTable
 from contrail.sources.tables import csv_scan, csv_scan_commented, json_scan, parquet_scan, read_table
 from tests.conftest import sf_dir
 
@@ -80,3 +82,59 @@ def test_select_existing_fills_missing_columns(spark):
     assert "Tail_Number" in missing_columns(raw, RAW_FLIGHT_COLUMNS)
     filled = select_existing(raw, RAW_FLIGHT_COLUMNS)
     assert filled.columns == RAW_FLIGHT_COLUMNS and filled.first()["Tail_Number"] is None
+
+
+def _write(folder, name, text):
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+
+
+def test_csv_columns_follow_each_files_header(spark):
+    folder = tempfile.mkdtemp(prefix="contrail-csv-")
+    _write(folder, "a.csv", 'Origin,Dest,City\nJFK,LAX,"New York, NY"\n')
+    _write(folder, "b.csv", '\ufeffDest,Origin,More\nJFK,LAX,"two\nlines ""quoted"""\n\n')
+    _write(folder, "only_header.csv", "Dest,Origin\n")
+    _write(folder, "_hidden.csv", "Dest,Origin\nX,Y\n")
+    _write(folder, "notes.txt", "not,a,table\n")
+    got = {(r["Origin"], r["Dest"], r["City"], r["More"]) for r in csv_scan(spark, folder).collect()}
+    assert got == {("JFK", "LAX", "New York, NY", None), ("LAX", "JFK", None, 'two\nlines "quoted"')}
+    with pytest.raises(FileNotFoundError):
+        csv_scan(spark, tempfile.mkdtemp(prefix="contrail-csv-"))
+
+
+def test_comment_sign_below_the_header_is_data(spark):
+    folder = tempfile.mkdtemp(prefix="contrail-csv-")
+    _write(folder, "a.csv", "#made up, for the test\n#NAME? is a broken cell\nstation,valid,tmpf\n#NAME?,2024-01-01 00:51,50\nJFK,2024-01-01 00:51,#NAME?\n#x,,\n")
+    _write(folder, "b.csv", "#made up\nvalid,station,tmpf\n2024-01-01 00:51,#DEN,51\n")
+    got = csv_scan_commented(spark, folder)
+    assert {tuple(r) for r in got.select("station", "tmpf").collect()} == {("#NAME?", "50"), ("JFK", "#NAME?"), ("#x", None), ("#DEN", "51")}
+
+
+def test_failed_replacement_leaves_the_old_table(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="contrail-table-") + "/t", by=("k",))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    old = spark.range(10).select("id", (F.col("id") % 3).alias("k"))
+    assert table.replace(old, {"size": lambda stored: stored.groupBy().count()}).count() == 10
+    first = table.version()
+    bad = old.withColumn("id", F.when(F.col("id") == 7, F.raise_error(F.lit("broken row"))).otherwise(F.col("id")).cast("long"))
+    for rows, reports in ((bad, {}), (old.limit(3), {"size": lambda stored: stored.select("absent")})):
+        with pytest.raises(Exception):
+            table.replace(rows, reports)
+        assert table.version() == first and table.read().count() == 10 and table.report("size").first()[0] == 10
+    kept = [f"{first}/data/k=0", f"{first}/data/k=2"]
+    new = table.replace(old.where("k = 1").withColumn("id", F.col("id") + 100), keep=kept)
+    assert sorted(r["id"] for r in new.collect()) == [0, 2, 3, 5, 6, 8, 9, 101, 104, 107]
+    assert table.replace(old.limit(0)).count() == 0
+
+
+def test_clean_jobs_write_their_reports(spark):
+    folder = sf_dir("sf0.001")
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="contrail-table-") + "/flights")
+    flights = features.write_clean_flights(read_table(spark, folder, "flight_records"), table)
+    funnel = {r["stage"]: r["rows_left"] for r in table.report("funnel").collect()}
+    assert funnel["required"] == flights.count() == table.report("size").first()["row_count"] < funnel["read"]
+    assert table.report("nulls").count() == 27 and table.report("size").first()["column_count"] == 27
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="contrail-table-") + "/weather")
+    features.write_clean_weather(read_table(spark, folder, "weather_obs"), dims.airport_dim(read_table(spark, folder, "airport_list")), table)
+    assert table.report("unparsed").first()["failed_rows"] > 0 and table.report("stations").count() == 2
