@@ -25,22 +25,30 @@ from pyspark.sql import functions as F
 from contrail.llm.common import Scratch, by_bytes, texts, words
 
 END = 0  # the class of the end of a text, which holds nothing else
+LAST = np.array([END], "<u2").tobytes()
 #: Long texts train as segments of so many tokens; they are scored in one piece.
 SEGMENT = 512
-#: Words whose class a worker remembers before it starts anew.
+#: Words whose class a worker remembers, besides the frequent ones, before it starts anew.
 REMEMBERED = 300_000
 
 
 class Classes(dict):
-    """The class of each word, computed once."""
+    """The class of each word, computed once.
 
-    def __init__(self, size: int):
-        super().__init__()
+    Of ``frequent`` words, which are never forgotten, it also tells the place: a word's number is its class, plus ``size`` times
+    its place among them (from 1; 0 for all other words).
+    """
+
+    def __init__(self, size: int, frequent: Iterable[tuple[bytes, int]] = ()):
         self.size = size
+        self.kept = {word: place * size + found for place, (word, found) in enumerate(frequent, 1)}
+        self.most = len(self.kept) + REMEMBERED
+        super().__init__(self.kept)
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
+        if len(self) > self.most:
             self.clear()
+            self.update(self.kept)
         form = word if len(word) <= 4 else word[:1] + b"~" + word[-3:]
         found = self[word] = 1 + zlib.crc32(form) % (self.size - 1)
         return found
@@ -59,13 +67,13 @@ class HiddenMarkov:
         active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
         at = np.concatenate([[0], np.cumsum(active)])
         flat, first = np.concatenate([docs[i] for i in order]), np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        logs, alpha = np.zeros(len(docs)), None
+        logs, alpha, ones = np.zeros(len(docs)), None, np.ones(len(self.start))
         classes = np.empty(at[-1], "int64") if keep else None
         alphas, scales = (np.empty((at[-1], len(self.start))), np.empty(at[-1])) if keep else (None, None)
         for t, n in enumerate(active):
             now = flat[first[:n] + t]
-            alpha = (self.start if t == 0 else alpha[:n] @ self.moves) * self.emits[now]
-            scale = alpha.sum(axis=1)
+            alpha = np.take(self.emits, now, axis=0) * (self.start if t == 0 else alpha[:n] @ self.moves)
+            scale = alpha @ ones
             alpha /= scale[:, None]
             logs[:n] += np.log(scale)
             if keep:
@@ -89,13 +97,16 @@ class HiddenMarkov:
             if len(beta) < n:
                 beta = np.concatenate([beta, np.ones((n - len(beta), states))])
             here = slice(at[t], at[t + 1])
-            back = self.emits[classes[here]] * beta / scales[here, None]
+            back = np.take(self.emits, classes[here], axis=0)
+            back *= beta
+            back /= scales[here, None]
             gamma[here] *= beta
             if t:
                 before = alphas[at[t - 1] : at[t - 1] + n]
                 moves += before.T @ back
                 beta = back @ self.moves.T
-        emits = np.stack([np.bincount(classes, gamma[:, k], len(self.emits)) for k in range(states)], axis=1)
+        cells = classes[:, None] * states + np.arange(states)
+        emits = np.bincount(cells.ravel(), gamma.ravel(), self.emits.size).reshape(self.emits.shape)
         return gamma[: active[0]].sum(axis=0), moves * self.moves, emits, float(logs.sum())
 
 
@@ -113,17 +124,24 @@ def updated(shares: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.
     return HiddenMarkov((start + 0.1) / (start + 0.1).sum(), (moves + 0.1) / (moves + 0.1).sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def _counted(size: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(size: int, most: int = 400_000):
+    """Word counts, given out when a task has ``most`` distinct words, so that frequent words come rarely."""
+    def rows(found: Counter) -> pa.RecordBatch:
         classes = Classes(size)
-        for batch in batches:
-            found: Counter = Counter()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(found), pa.binary()), pa.array([classes[w] for w in found], pa.int32()), pa.array(list(found.values()), pa.int64())],
+            names=["word", "class", "n"],
+        )
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in by_bytes(batches, most=4 << 20):
             for text in texts(batch):
                 found.update(words(text))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.binary()), pa.array([classes[w] for w in found], pa.int32()), pa.array(list(found.values()), pa.int64())],
-                names=["word", "class", "n"],
-            )
+            if len(found) >= most:
+                yield rows(found)
+                found = Counter()
+        yield rows(found)
 
     return run
 
@@ -131,8 +149,9 @@ def _counted(size: int):
 def _encoded(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = Classes(size)
-        for batch in by_bytes(batches):
-            rows = [np.array([*map(classes.__getitem__, words(t)), END], "<u2").tobytes() for t in texts(batch)]
+        for batch in by_bytes(batches, most=4 << 20):
+            found = [words(t) for t in texts(batch)]
+            rows = [np.fromiter(map(classes.__getitem__, f), "<u2", len(f)).tobytes() + LAST for f in found]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["classes"])
 
     return run
@@ -172,23 +191,29 @@ def _expectation(model, tokens: int = 400_000):
 
 def _scored(model, frequent, size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, (hmm, room), known = Classes(size), model.value, frequent.value
+        (hmm, room), (known, classes, counts) = model.value, frequent.value
+        lexicon, logs_of = Classes(size, zip(known, classes, strict=True)), np.log10(np.append(0.5, counts + 0.5))
         for batch in by_bytes(batches):
-            found = [words(t) for t in texts(batch)]
-            coded = [np.array([*map(classes.__getitem__, f), END], "int64") for f in found]
+            coded, n_known, sums, rare, times, ends = [], [], [], [], [], [0]
+            for text in texts(batch):
+                found = words(text)
+                numbers = np.fromiter(map(lexicon.__getitem__, found), "int64", len(found))
+                places = numbers // size
+                coded.append(np.append(numbers - places * size, END))
+                seen = places[places > 0]
+                n_known.append(len(seen))
+                sums.append(float(logs_of[seen].sum()))
+                unseen = Counter([found[i] for i in np.flatnonzero(places == 0).tolist()])
+                rare += unseen
+                times += unseen.values()
+                ends.append(len(rare))
             logs = hmm.log_likelihood(coded) / math.log(10) if coded else []
-            n_known, sums, rare = [], [], []
-            for f in found:
-                counts = [known.get(w, 0) for w in f]
-                each = np.array(counts, "float64")
-                n_known.append(int((each > 0).sum()))
-                sums.append(float(np.log10(each[each > 0] + 0.5).sum()))
-                rare.append(list(Counter([w for w, c in zip(f, counts, strict=True) if not c]).items()))
+            pairs = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], names=["word", "n"])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"), pa.array([len(c) for c in coded], pa.int64()), pa.array(n_known, pa.int64()), pa.array(sums, pa.float64()),
                     pa.array([a - room[c].sum() for a, c in zip(logs, coded, strict=True)], pa.float64()),
-                    pa.array([[{"word": w, "n": n} for w, n in r] for r in rare], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs),
                 ],
                 names=["id", "n_tokens", "n_known", "sum", "model", "rare"],
             )
@@ -243,7 +268,8 @@ def score_texts(
         if taken > frequent:
             break
         least = count
-    known = {bytes(r[0]): r[1] for r in counts.where(F.col("n") >= least).select("word", "n").collect()} if least else {}
+    known = [tuple(r) for r in counts.where(F.col("n") >= least).select("word", "class", "n").collect()] if least else []
+    known = [bytes(r[0]) for r in known], [r[1] for r in known], np.array([r[2] for r in known], "int64")
     scored = rows.select("id", "text").mapInArrow(
         _scored(share((hmm, room)), share(known), classes),
         f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, sum double, model double, rare array<struct<word: binary, n: bigint>>",
