@@ -13,7 +13,6 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,10 @@ from pyspark.sql import functions as F
 from contrail.llm.common import Scratch, by_bytes, texts
 
 END = np.array([1], "<u4").tobytes()
-#: Words whose ids a worker remembers; beyond that it starts anew, so its memory stays bounded.
-REMEMBERED = 1_000_000
-#: A full stop or comma between a letter and white space is a token of its own.
-STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r]|$)")
+#: Words whose ids a worker remembers. Half of them are from the latest texts; words that keep coming stay.
+REMEMBERED = 900_000
+#: Signs after a word that are a token of their own; an apostrophe may belong to the word.
+SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Words of small Latin letters only, accented ones in composed form.
 LETTERS = re.compile("[a-zß-öø-ÿ]+").fullmatch
 ITEMS_PER_TASK = 20_000
@@ -35,42 +34,72 @@ BINS = "length int, items array<struct<id: bigint, piece: bigint, start: bigint,
 
 
 class WordTokenizer:
-    """Ids of whole texts, each word encoded once.
+    """Ids of whole texts, each word encoded once while it is remembered.
 
-    For tokenizers that ignore case and encode runs of letters, of other signs and the parts
-    between white space independently.
+    For tokenizers that ignore case, encode runs of letters, of other signs and the parts
+    between white space independently, and mark the last token of each run.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.letters = Tokenizer.from_file(path)  # for words that neither normalising nor splitting would change
+        # For words that neither normalising nor splitting would change, many at a time: the last token of each is marked as such.
+        self.letters = Tokenizer.from_file(path)
         self.letters.normalizer = None
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.letters.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
-
-    def learn(self, new: Iterable[bytes]) -> None:
-        plain, other = [], []
-        for word in new:
-            text = word.decode("utf-8", "replace")
-            (plain if LETTERS(text) else other).append((word, text))
-        for tokenizer, found in (self.letters, plain), (self.tokenizer, other):
-            for at in range(0, len(found), 10_000):
-                part = found[at : at + 10_000]
-                for (word, _), e in zip(part, tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False), strict=True):
-                    ids = e.ids
-                    self.known[word] = pack_ids(f"<{len(ids)}I", *ids)
+        self.before: dict[bytes, bytes] = {}
+
+    def _unknown(self, words: Iterable[bytes]) -> list[bytes]:
+        """The words that were never encoded; others are remembered anew."""
+        words = set(words).difference(self.known)
+        again = words.intersection(self.before)
+        self.known.update(zip(again, map(self.before.__getitem__, again), strict=True))
+        return list(words - again)
+
+    def _learn(self, new: Iterable[bytes]) -> None:
+        """Adds the ids of words to those known."""
+        known, signed, plain, other = self.known, [], [], []
+        for word in self._unknown(new):
+            if word.isalpha() and word.islower():  # of bytes, this tells a-z
+                plain.append(word)
+                continue
+            stem = word.rstrip(SIGNS)
+            if not LETTERS(stem.decode("utf-8", "replace")):
+                other.append(word)
+            elif len(stem) == len(word):
+                plain.append(word)
+            else:
+                signed.append((word, stem, word[len(stem) :]))
+        plain = list(set(plain).union(self._unknown([s for _, s, _ in signed])))
+        other = list(set(other).union(self._unknown([s for _, _, s in signed])))
+        for at in range(0, len(plain), 10_000):
+            part = plain[at : at + 10_000]
+            ids = np.array(self.letters.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
+            start, raw = 0, ids.tobytes()
+            for word, end in zip(part, (4 * np.flatnonzero(self.last[ids]) + 4).tolist(), strict=True):
+                known[word] = raw[start:end]
+                start = end
+        for at in range(0, len(other), 10_000):
+            part = other[at : at + 10_000]
+            for word, e in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False), strict=True):
+                known[word] = np.array(e.ids, "<u4").tobytes()
+        for word, stem, signs in signed:
+            known[word] = known[stem] + known[signs]
 
     def encode(self, docs: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [d.split() if b"<|" in d else STOP.sub(rb" \1", d.lower()).split() for d in docs]  # special tokens keep their case
+        split = [(d if b"<|" in d else d.lower()).split() for d in docs]  # special tokens keep their case
         distinct = set().union(*split)
-        if len(self.known) + len(distinct) > REMEMBERED:
-            self.known.clear()
-        self.learn(distinct.difference(self.known))
+        if len(self.known) + len(distinct) > REMEMBERED // 2:
+            self.known, self.before = {}, self.known
+        self._learn(distinct)
         for found in split:
             yield b"".join(map(self.known.__getitem__, found))
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import textwrap
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -135,17 +136,21 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
 
 
-def test_packing_round_trip(docs):
+def test_packing_round_trip(docs, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing.WordTokenizer(path)
-    odd = ["It's. A-b, c!, THE end.", "déjà vu, ÉCOLE. x§y §", "a.b.c, 3.5. (ok).", "tab\there,\nnext.", "<|endoftext|> A.", ""]
+    odd = ["It's. A-b, c!, THE end.", "déjà vu, ÉCOLE. x§y §", "a.b.c, 3.5. (ok).", "tab\there,\nnext.", "<|endoftext|> A. Abc ABC, abc.", "Ñandú! ñandú!? $$$. x_y_ don't. 's. l'eau, e\u0301te\u0301.", "a<|endoftext|>. (b)", ""]
     for text, ids in zip(odd, tokenizer.encode([t.encode() for t in odd]), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, text
+    monkeypatch.setattr(packing, "REMEMBERED", 60)  # so small that words are forgotten and learned again
+    texts = [r.text or "" for r in docs.collect()]
+    for text in texts * 2:
+        assert np.frombuffer(next(tokenizer.encode([text.encode()])), "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
     rows = packing.pack(docs, capacity=64).collect()
     places, pieces = {}, {}
     for r in rows:
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
-        pieces.setdefault(r.doc_id, []).append((r.piece, r.start, r.length))
+        pieces.setdefault(r.doc_id, []).append((r.piece, r.start, r.length, r.ids_crc32))
     for spans in places.values():
         ends = 0
         for at, length in sorted(spans):
@@ -153,8 +158,9 @@ def test_packing_round_trip(docs):
             ends += length
         assert ends <= 64
     for r in docs.collect():
-        size = 1 + len(tokenizer.tokenizer.encode(r.text or "", add_special_tokens=False).ids)
-        assert sorted(pieces[r.doc_id]) == [(k, a, min(64, size - a)) for k, a in enumerate(range(0, size, 64))]
+        ids = np.array([*tokenizer.tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4")
+        want = [(k, a, len(ids[a : a + 64]), zlib.crc32(ids[a : a + 64].tobytes())) for k, a in enumerate(range(0, len(ids), 64))]
+        assert sorted(pieces[r.doc_id]) == want
     assert len(places) <= 1.05 * sum(r.length for r in rows) / 64 + 1
 
 
