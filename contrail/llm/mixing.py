@@ -51,12 +51,12 @@ def _with_target(cells: DataFrame, column: str, target: Target) -> DataFrame:
     return cells.join(found, F.col(column).eqNullSafe(F.col("value")), "left").drop("value")
 
 
-def rake(cells: DataFrame, targets: Mapping[str, Target], budget: float, tolerance: float = 0.001, most_sweeps: int = 40) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, Target], budget: float, tolerance: float = 0.001) -> DataFrame:
     """``cells`` with ``weight``: the tokens to take of each, never more than it has.
 
     Every sweep scales the weights to each marginal in turn. Sweeps end when no marginal
-    is off by more than ``tolerance`` of the budget, or no longer come closer: where a target asks
-    for more tokens than there are, the nearest weights remain.
+    is off by more than ``tolerance`` of the budget, however slowly they come closer. Where a target asks for more tokens than there
+    are, the error stops falling (by a thousandth in three sweeps), and the nearest weights remain.
     """
     scratch = Scratch(cells.sparkSession, "raking")
     for column, target in targets.items():
@@ -64,7 +64,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], budget: float, toleran
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     state = scratch.store(cells.withColumn("weight", F.col("tokens") * F.lit(budget / max(1, total))), "sweep-0")
     off, sweep, step = None, 0, 3
-    while sweep < most_sweeps:
+    while True:
         now = state
         for _ in range(step):
             for column in targets:
@@ -79,7 +79,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], budget: float, toleran
         worst = errors.agg(F.max("off")).first()[0] or 0.0
         scratch.drop(f"sweep-{sweep}")
         state, sweep = now, sweep + step
-        if worst <= tolerance * budget or (off is not None and worst > 0.8 * off):
+        if worst <= tolerance * budget or (off is not None and worst > 0.999 * off):
             break
         off = worst
     return state

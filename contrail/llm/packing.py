@@ -23,7 +23,7 @@ from contrail.llm.common import Scratch, by_bytes, texts
 
 END = np.array([1], "<u4").tobytes()
 #: Words whose ids a worker remembers. Half of them are from the latest texts; words that keep coming stay.
-REMEMBERED = 900_000
+REMEMBERED = 1_200_000
 #: Signs after a word that are a token of their own; an apostrophe may belong to the word.
 SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Words of small Latin letters only, accented ones in composed form.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +83,12 @@ def hidden_markov_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
-def surrogate_texts(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
-    """All documents, with surrogates for the personal data in their texts."""
-    return with_surrogates(documents(spark, folder), key)
+def surrogate_texts(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents, with surrogates for the personal data in their texts.
+
+    Give the same secret ``key`` to get the same surrogates in several runs; without one, a run makes up its own.
+    """
+    return with_surrogates(documents(spark, folder), key or secrets.token_hex(32))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

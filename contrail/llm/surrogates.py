@@ -19,7 +19,7 @@ from contrail.llm.common import Scratch
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"""(?<![\w+/.-])(?=[\w+/.-]{8})(?<=[=:"'\s])(?<=(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.-]{8,}""",
-    "key": r"(?<![A-Za-z0-9])(?=[A-Za-z_-]{0,63}\d)(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,}+|[0-9a-f]{32,64})(?![A-Za-z0-9])",
+    "key": r"(?<![A-Za-z0-9])(?=[A-Za-z_-]{0,63}\d)(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,}+|[0-9a-f]{32,}+)(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
@@ -74,26 +74,31 @@ def _pick(words: str, seed: Column, k: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number % len(options) + 1)
 
 
-def _surrogate(kind: Column, plain: Column, seed: Column) -> Column:
-    """A stand-in for the canonical value ``plain``, drawn from the 64 hexadecimal digits of ``seed``."""
+def _surrogate(kind: Column, plain: Column, seed: Column, more: int) -> Column:
+    """A stand-in for the canonical value ``plain``, drawn from the 64 hexadecimal digits of ``seed``.
+
+    Names and addresses have ``more`` syllables than at least, so there are always enough of them.
+    """
+    longer = F.concat(seed, F.sha2(seed, 256))
+
     def number(k: int, below: int, least: int = 0) -> Column:
         return (F.conv(F.substring(seed, 4 * k + 1, 4), 16, 10).cast("int") % below + least).cast("string")
 
-    digits = F.translate(F.concat(seed, F.sha2(seed, 256)), "abcdef", "072953")
+    digits = F.translate(longer, "abcdef", "072953")
     code = F.regexp_extract(plain, COUNTRY_CODE, 0)
     name = F.lit(None).cast("string")
     for (gender, script), first in FIRST_NAMES.items():
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], seed, k) for k in (1, 2, 3, 4))))
+        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], longer, k) for k in range(1, 5 + more))))
         made = F.when(plain.contains(" "), F.concat(_pick(first, seed, 0), F.lit(" "), family)).otherwise(family)
         is_script = plain.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")
         name = F.when((kind == gender) & is_script, made).otherwise(name)
     mail = F.concat(
-        F.lower(_pick(FIRST_NAMES["woman", "latin"], seed, 0)), F.lit("."), *(_pick(SYLLABLES["latin"], seed, k) for k in (1, 2, 3)),
+        F.lower(_pick(FIRST_NAMES["woman", "latin"], seed, 0)), F.lit("."), *(_pick(SYLLABLES["latin"], longer, k) for k in (1, 2, 3, *range(5, 5 + more))),
         number(4, 9000, 1000), F.lit("@example.org"),
     )
     return (
         F.when(kind == "email", mail)
-        .when(kind == "ip", F.concat_ws(".", F.lit("10"), number(0, 256), number(1, 256), number(2, 254, 1)))
+        .when(kind == "ip", F.concat_ws(".", number(3, 16, 240) if more else F.lit("10"), number(0, 256), number(1, 256), number(2, 254, 1)))  # private, then reserved addresses
         .when(kind.isin("card", "ssn"), F.substring(digits, F.lit(1), F.length(plain)))
         .when(kind == "phone", F.concat(code, F.substring(digits, F.lit(1), F.length(plain) - F.length(code))))
         .when(kind == "iban", F.concat(F.substring(plain, 1, 2), F.substring(digits, F.lit(1), F.length(plain) - 2)))
@@ -117,15 +122,19 @@ def _as_written(kind: Column, value: Column, made: Column) -> Column:
     return F.when(kind.isin("card", "ssn", "phone", "iban"), filled).when(kind.isin("woman", "man"), titled).otherwise(made)
 
 
-def surrogate_map(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """``value``, ``kind`` and ``surrogate`` for each distinct ``value``; no two canonical values share a surrogate."""
+def surrogate_map(values: DataFrame, key: str, scratch: Scratch, most_draws: int = 24) -> DataFrame:
+    """``value``, ``kind`` and ``surrogate`` for each distinct ``value``; no two canonical values share a surrogate.
+
+    Values whose surrogates collide are drawn again. If some still do after ``most_draws`` draws, which takes nearly as
+    many distinct values as their format can tell apart, it is an error.
+    """
     found = values.select("value").distinct().withColumn("kind", kind_of(F.col("value")))
     found = scratch.store(found.withColumn("plain", canonical(F.col("kind"), F.col("value"))), "values")
     real = found.select("plain").distinct()
     open_, done, k = found.select("kind", "plain").distinct(), None, 0
     while True:
         seed = F.sha2(F.concat_ws("\u0001", F.lit(key), F.lit(str(k)), "kind", "plain"), 256)
-        drawn = open_.select("kind", "plain").withColumn("made", _surrogate(F.col("kind"), F.col("plain"), seed))
+        drawn = open_.select("kind", "plain").withColumn("made", _surrogate(F.col("kind"), F.col("plain"), seed, k))
         taken = real.select(F.col("plain").alias("made"), F.lit("").alias("owner"))
         if done is not None:
             taken = taken.union(done.select("made", F.lit("").alias("owner")))
@@ -137,6 +146,8 @@ def surrogate_map(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:
         open_, k = drawn.where("NOT ok"), k + 1
         if open_.isEmpty():
             break
+        if k == most_draws:
+            raise ValueError(f"too few distinct surrogates for values of kind {[r[0] for r in open_.select('kind').distinct().collect()]}")
     made = found.join(done, ["kind", "plain"])
     return made.select("value", "kind", _as_written(F.col("kind"), F.col("value"), F.col("made")).alias("surrogate"))
 
