@@ -2,7 +2,7 @@
 
 Each stage is a function of ``(spark, docs, folder)``. Its result is written and read again as the next
 stage's documents, so a lost executor repeats one stage at most. ``folder`` holds the tables, of which the quality
-rules read ``labels``.
+rules read ``labels``. Extra columns are carried along, whatever their names; without documents, every stage gives an empty table.
 """
 
 from __future__ import annotations
@@ -19,32 +19,45 @@ from contrail.llm.quality_rules import judge
 from contrail.llm.queries import MIXTURE, TOPICS, documents, labels
 
 
+def _apart(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with the columns ``names``, where they have them, under other names, and how to name them back."""
+    aside = {n: f"{n} of the documents" for n in names if n in docs.columns}
+    return docs.withColumnsRenamed(aside), {new: old for old, new in aside.items()}
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that neither the fixed nor the learned rules reject."""
-    return judge(docs, labels(spark, folder)).where("verdict.kept").drop("verdict")
+    """Documents that neither the fixed nor the learned rules reject. Null and empty texts are rejected; repeated rows are treated alike."""
+    free, back = _apart(docs, "verdict")
+    return judge(free, labels(spark, folder)).where("verdict.kept").drop("verdict").withColumnsRenamed(back).select(*docs.columns)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with the same text, the one with the smallest id."""
+    """Of documents with the same text, the one with the smallest id. A null text equals an empty one; of repeated rows one stays."""
     return content_sort(docs, carry=docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates (five-word shingles, 80 % in common)."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())  # ids may repeat
-    rows = Scratch(spark, "near-dedup").store(numbered, "rows")  # numbers change with the executors, stored ones don't
-    gone = near_duplicates(rows, id_col="_row").where("NOT kept").select("_row")
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates (five-word shingles, 80 % in common), the one with the smallest id.
+
+    Texts without words are duplicates of nothing. A null id is the largest; between equal ids, a hash of the text decides.
+    """
+    free, back = _apart(docs, "_row")
+    rows = Scratch(spark, "near-dedup").store(free.withColumn("_row", F.monotonically_increasing_id()), "rows")  # ids may repeat; stored numbers don't change
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    groups = near_duplicates(rows, id_col="_row").select("_row", "component_id").join(rows.select("_row", order.alias("order")), "_row")
+    stays = groups.groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first._row").alias("_row"))
+    return rows.join(stays, "_row", "left_semi").drop("_row").withColumnsRenamed(back).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target weights."""
-    mixed = mixture(docs.withColumn("topic", topic_of(F.col("text"), TOPICS)), MIXTURE, share=0.7)
-    return mixed.where("mix.selected").select(*docs.columns)
+    """A sample in which sources, languages and topics have their target weights. Null is a value of its own; repeated rows go together."""
+    free, back = _apart(docs, "topic", "mix")
+    mixed = mixture(free.withColumn("topic", topic_of(F.col("text"), TOPICS)), MIXTURE, share=0.7)
+    return mixed.where("mix.selected").drop("topic", "mix").withColumnsRenamed(back).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document in sequences of at most 4,096 tokens."""
+    """The place of every document in sequences of at most 4,096 tokens. A null or empty text is its end token."""
     return pack(docs)
 
 
