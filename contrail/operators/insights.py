@@ -17,8 +17,10 @@ from contrail.schema import (
     CAUSE_MATRIX_CAUSES,
     CONTIGUOUS_BOX,
     DELAY_BAND_CUTS,
+    MONTH_DELAY_CUTS,
     MONTH_LABELS,
     RATE_BAND_CUTS,
+    ROUTE_RATE_CUTS,
     WEEKDAY_LABELS,
 )
 
@@ -253,6 +255,20 @@ def severity_bands(airports: DataFrame, delay_cuts: Sequence[float] = DELAY_BAND
     )
 
 
+def route_month_bands(routes: DataFrame, months: DataFrame, rate_cuts: Sequence[float] = ROUTE_RATE_CUTS,
+                      delay_cuts: Sequence[float] = MONTH_DELAY_CUTS) -> DataFrame:
+    """Routes banded by on-time rate (a high band is good) and months by mean arrival delay (a high band is bad)."""
+    by_route = routes.select(
+        F.lit("route").alias("view"), "Origin", "Dest", F.lit(None).cast("int").alias("Month"),
+        F.col("on_time_rate_pct").alias("value"), _band("on_time_rate_pct", rate_cuts).cast("int").alias("band"),
+    )
+    by_month = months.select(
+        F.lit("month").alias("view"), F.lit(None).cast("string").alias("Origin"), F.lit(None).cast("string").alias("Dest"), "Month",
+        F.col("avg_arr_delay_min").alias("value"), _band("avg_arr_delay_min", delay_cuts).cast("int").alias("band"),
+    )
+    return by_route.unionByName(by_month)
+
+
 # ---------------------------------------------------------------- routes
 
 

@@ -430,3 +430,50 @@ def route_weather_sensitivity(flights_with_weather: DataFrame) -> DataFrame:
         "clear_flights", clear_pct.alias("clear_on_time_pct"),
         F.round(clear_pct - adverse_pct, 2).alias("on_time_gap_pct"),
     ).orderBy(F.col("on_time_gap_pct").desc_nulls_last(), "Origin", "Dest")
+
+
+# What a cancellation code stands for: (output column, code).
+CANCELLATION_CAUSES = [("by_carrier", "A"), ("by_weather", "B"), ("by_nas", "C"), ("by_security", "D")]
+
+
+def disruption_report(typed: DataFrame) -> DataFrame:
+    """Per carrier and month: scheduled, cancelled and diverted flights, their rates and the causes of cancellation.
+
+    ``typed`` are the raw flights with types, before any is dropped; clean flights hold no disrupted ones. Rows without a valid date are left out.
+    """
+    cancelled, diverted = F.col("Cancelled") == 1, F.col("Diverted") == 1
+    return (
+        typed.where(F.col("FlightDate").isNotNull())
+        .groupBy(F.col("Reporting_Airline").alias("airline"), F.year("FlightDate").alias("Year"), F.month("FlightDate").alias("Month"))
+        .agg(
+            rows().alias("scheduled_flights"),
+            F.count_if(cancelled).alias("cancelled"),
+            F.count_if(diverted).alias("diverted"),
+            rate_pct(F.coalesce(cancelled, F.lit(False))).alias("cancellation_rate_pct"),
+            rate_pct(F.coalesce(diverted, F.lit(False))).alias("diversion_rate_pct"),
+            *(F.count_if(cancelled & (F.col("CancellationCode") == code)).alias(name) for name, code in CANCELLATION_CAUSES),
+        )
+    )
+
+
+def like_for_like_carriers(flights: DataFrame) -> DataFrame:
+    """Rank carriers by how their on-time rate differs from that of their rivals on the same routes in the same year.
+
+    Flights are counted per carrier, route and year first. The rivals' share of a route is its total less the carrier's own flights, so
+    flights are never paired.
+    """
+    own = flights.groupBy(F.col("Reporting_Airline").alias("airline"), "Origin", "Dest", "Year").agg(
+        rows().alias("_n"), F.count_if(on_time()).alias("_ok")
+    )
+    route = Window.partitionBy("Origin", "Dest", "Year")
+    others, others_ok = F.sum("_n").over(route) - F.col("_n"), F.sum("_ok").over(route) - F.col("_ok")
+    met = own.withColumns({"_others": others, "_rate": F.try_divide(others_ok * 100.0, others)})
+    compared = F.when(F.col("_others") > 0, F.col("_n"))
+    actual = F.try_divide(F.sum(F.when(F.col("_others") > 0, F.col("_ok"))) * 100.0, F.sum(compared))
+    expected = F.try_divide(F.sum(compared * F.col("_rate")), F.sum(compared))
+    rated = met.groupBy("airline").agg(
+        F.sum("_n").alias("total_flights"), F.coalesce(F.sum(compared), F.lit(0)).alias("compared_flights"),
+        F.round(actual, 2).alias("on_time_rate_pct"), F.round(expected, 2).alias("expected_rate_pct"), F.round(actual - expected, 2).alias("difference_pct"),
+    )
+    best = Window.orderBy(F.col("difference_pct").desc_nulls_last(), "airline")  # one row a carrier
+    return rated.withColumn("fair_rank", F.when(F.col("difference_pct").isNotNull(), F.row_number().over(best)))

@@ -84,6 +84,10 @@ def severity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.severity_bands(_airports(spark, data_dir))
 
 
+def route_month_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.route_month_bands(_routes(spark, data_dir), reports.monthly_report(inputs.flights(spark, data_dir)))
+
+
 def worst_routes_per_origin(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return insights.worst_routes_per_origin(_routes(spark, data_dir), k)
 

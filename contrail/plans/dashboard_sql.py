@@ -168,6 +168,14 @@ SELECT airport_code,
 FROM airport_report
 """
 
+ROUTE_MONTH_BANDS_SQL = WITH_REPORTS + f"""
+SELECT 'route' AS view, Origin, Dest, CAST(NULL AS INTEGER) AS Month, on_time_rate_pct AS value,
+  CASE WHEN on_time_rate_pct >= 85 THEN 2 WHEN on_time_rate_pct >= 80 THEN 1 ELSE 0 END AS band FROM route_report
+UNION ALL
+SELECT 'month', NULL, NULL, Month, value, CASE WHEN value >= 8 THEN 2 WHEN value >= 4 THEN 1 ELSE 0 END
+FROM (SELECT Month, {round_mean('ArrDelay')} AS value FROM clean_flights GROUP BY Month)
+"""
+
 WORST_ROUTES_PER_ORIGIN_SQL = WITH_REPORTS + """
 SELECT Origin, rank, Dest, avg_arr_delay_min, total_flights FROM (
   SELECT Origin, CAST(row_number() OVER (PARTITION BY Origin ORDER BY avg_arr_delay_min DESC, Dest) AS INTEGER) AS rank,
@@ -245,6 +253,7 @@ ORACLES: dict[str, str] = {
     "attach_coordinates": ATTACH_COORDINATES_SQL,
     "ranked_page": RANKED_PAGE_SQL,
     "severity_bands": SEVERITY_BANDS_SQL,
+    "route_month_bands": ROUTE_MONTH_BANDS_SQL,
     "worst_routes_per_origin": WORST_ROUTES_PER_ORIGIN_SQL,
     "reverse_route_compare": REVERSE_ROUTE_COMPARE_SQL,
     "airport_codes": AIRPORT_CODES_SQL,

@@ -39,27 +39,38 @@ def export_analysis_reports(spark: SparkSession, data_dir: str, run: RunFolder |
 def refresh_result_store(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Upsert fresh analysis documents into the result store; returns the new snapshot.
 
-    The snapshot is written to a new folder, so the store that was read stays
-    readable. Updates that could not be computed (none when every input is
-    present) are counted in ``skipped_updates`` of :func:`refresh_result_store_run`.
+    The snapshot is written to a new folder, so the store that was read stays readable. How many documents were
+    computed or missing is written beside it, see :func:`write_store`.
     """
-    return refresh_result_store_run(spark, data_dir, at)[0]
-
-
-def refresh_result_store_run(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_RUN_TIME):
-    run = RunFolder(spark, "result-store")
     docs, flights = _documents(spark, data_dir)
-    updates = docs.where(F.col("payload").isNotNull()).select(F.lit("analysis").alias("store"), "name", "payload")
-    expected = len(ANALYSIS_REPORT_NAMES)
-    new_store = store.keyed_upsert(inputs.result_store(spark, data_dir), updates, ("store", "name"), at)
-    path = run.write(new_store, "result_store")
+    new, _ = write_store(RunFolder(spark, "result-store"), inputs.result_store(spark, data_dir), docs, at)
     flights.unpersist()
-    written = spark.read.parquet(path)
-    skipped = expected - written.where((F.col("store") == "analysis") & (F.col("stored_at") == F.lit(at))).count()
-    return written, skipped
+    return new
+
+
+def write_store(run: RunFolder, target: DataFrame, found: DataFrame, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Import the analysis documents ``found`` and write the new store, the outcome per name and its ``counts`` per action; returns the first two."""
+    new, outcome = store.import_documents(target, found, ANALYSIS_REPORT_NAMES, "analysis", at)
+    spark = target.sparkSession
+    new, outcome = spark.read.parquet(run.write(new, "result_store")), spark.read.parquet(run.write(outcome, "outcome"))
+    run.write(outcome.groupBy("action").agg(F.count(F.lit(1)).alias("documents")), "counts")
+    return new, outcome
+
+
+def import_report_documents(spark: SparkSession, folder: str, target: DataFrame, at: dt.datetime = DEFAULT_RUN_TIME, run: RunFolder | None = None) -> DataFrame:
+    """Import the documents that an earlier export left in ``folder`` into the store ``target``; returns what became of each expected name.
+
+    A document is a text file in a subfolder ``name=<report>``. Missing ones are skipped and counted.
+    """
+    files = spark.read.option("wholetext", True).text(folder)
+    found = files.select("name", F.regexp_replace("value", r"\n$", "").alias("payload"))
+    return write_store(run or RunFolder(spark, "report-import"), target, found, at)[1]
 
 
 def seed_result_store(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Seed the allow-listed analysis documents only into a store without analysis rows."""
+    """Seed the allow-listed analysis documents only into a store without analysis rows; else no report is computed."""
+    stored = inputs.result_store(spark, data_dir)
+    if not stored.where("store = 'analysis'").isEmpty():
+        return stored.select(*store.STORE_COLUMNS)
     docs = analysis_documents(inputs.flights(spark, data_dir)).select("name", "payload")
-    return store.seed_if_empty(inputs.result_store(spark, data_dir), docs, ANALYSIS_REPORT_NAMES, "analysis", at)
+    return store.seed_if_empty(stored, docs, ANALYSIS_REPORT_NAMES, "analysis", at)

@@ -238,9 +238,9 @@ SELECT flight_leg, count(*) AS total_flights, {round_mean('ArrDelay')} AS avg_ar
 FROM rippled WHERE flight_leg IS NOT NULL GROUP BY flight_leg ORDER BY flight_leg
 """
 
-_TYPED_ONLY = "WITH " + CLEAN_FLIGHTS_BODY.split("clean_flights AS")[0].rstrip().rstrip(",") + "\n"
+TYPED_ONLY = "WITH " + CLEAN_FLIGHTS_BODY.split("clean_flights AS")[0].rstrip().rstrip(",") + "\n"
 
-FLIGHT_FILTER_FUNNEL_SQL = _TYPED_ONLY + """,
+FLIGHT_FILTER_FUNNEL_SQL = TYPED_ONLY + """,
 c AS (
   SELECT count(*) AS s0,
     count_if(Cancelled = 0 AND Diverted = 0) AS s1,

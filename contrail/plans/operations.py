@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import connections, pointintime, ripple, weather
+from contrail.operators import connections, pointintime, reports, ripple, weather
+from contrail.operators.cleaning import typed_flights
 from contrail.plans import inputs
 from contrail.schema import HISTORY_COLUMNS, WEATHER_MEAN_COLUMNS
 
@@ -23,5 +24,13 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the weather and the delay history known at its scheduled departure."""
     flights = inputs.flights(spark, data_dir).select(*KNOWN_FLIGHT, "DepDelay")
     known = weather.departure_utc(pointintime.running_history(flights), inputs.zones(spark, data_dir))
-    reports = inputs.weather(spark, data_dir, "hub_weather")
-    return pointintime.latest_report(known, reports).select(*KNOWN_FLIGHT, "report_age_sec", *WEATHER_MEAN_COLUMNS, *HISTORY_COLUMNS)
+    seen = inputs.weather(spark, data_dir, "hub_weather")
+    return pointintime.latest_report(known, seen).select(*KNOWN_FLIGHT, "report_age_sec", *WEATHER_MEAN_COLUMNS, *HISTORY_COLUMNS)
+
+
+def disruption_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.disruption_report(typed_flights(inputs.raw_flights(spark, data_dir)))
+
+
+def like_for_like_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.like_for_like_carriers(inputs.flights(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contrail.plans.features_sql import WITH_ALL_HUB, WITH_CLEAN
+from contrail.plans.features_sql import TYPED_ONLY, WITH_ALL_HUB, WITH_CLEAN
 
 DELAY_CHAIN_ORIGINS_SQL = WITH_CLEAN + """,
 legs AS (
@@ -65,3 +65,34 @@ SELECT FlightDate, Reporting_Airline, Tail_Number, Flight_Number_Reporting_Airli
   route_total_flights, route_avg_delay, route_on_time_rate, carrier_avg_delay, carrier_on_time_rate, origin_avg_dep_delay, origin_std_dep_delay
 FROM known
 """
+
+DISRUPTION_REPORT_SQL = TYPED_ONLY + """
+SELECT Reporting_Airline AS airline, CAST(year(FlightDate) AS INTEGER) AS Year, CAST(month(FlightDate) AS INTEGER) AS Month, count(*) AS scheduled_flights,
+  count_if(Cancelled = 1) AS cancelled, count_if(Diverted = 1) AS diverted,
+  CAST((20000 * count_if(Cancelled = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS cancellation_rate_pct,
+  CAST((20000 * count_if(Diverted = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS diversion_rate_pct,
+  count_if(Cancelled = 1 AND CancellationCode = 'A') AS by_carrier, count_if(Cancelled = 1 AND CancellationCode = 'B') AS by_weather,
+  count_if(Cancelled = 1 AND CancellationCode = 'C') AS by_nas, count_if(Cancelled = 1 AND CancellationCode = 'D') AS by_security
+FROM typed WHERE FlightDate IS NOT NULL GROUP BY ALL
+"""
+
+LIKE_FOR_LIKE_CARRIERS_SQL = WITH_CLEAN + """,
+counted AS (
+  SELECT Reporting_Airline AS airline, Origin, Dest, Year, count(*) AS n, count_if(ArrDelay <= 15) AS ok FROM clean_flights GROUP BY ALL
+),
+met AS (
+  SELECT a.airline, a.n, a.ok, sum(b.n) AS others, 100.0 * sum(b.ok) / sum(b.n) AS rate
+  FROM counted a LEFT JOIN counted b ON a.Origin = b.Origin AND a.Dest = b.Dest AND a.Year = b.Year AND a.airline <> b.airline
+  GROUP BY a.airline, a.Origin, a.Dest, a.Year, a.n, a.ok
+),
+rated AS (
+  SELECT airline, CAST(sum(n) AS BIGINT) AS total_flights, CAST(coalesce(sum(n) FILTER (others > 0), 0) AS BIGINT) AS compared_flights,
+    100.0 * sum(ok) FILTER (others > 0) / sum(n) FILTER (others > 0) AS actual, sum(n * rate) FILTER (others > 0) / sum(n) FILTER (others > 0) AS expected
+  FROM met GROUP BY airline
+),
+rounded AS (
+  SELECT airline, total_flights, compared_flights, round(actual, 2) AS on_time_rate_pct, round(expected, 2) AS expected_rate_pct, round(actual - expected, 2) AS difference_pct
+  FROM rated
+)
+SELECT *, CASE WHEN difference_pct IS NOT NULL THEN CAST(row_number() OVER (ORDER BY difference_pct DESC NULLS LAST, airline) AS INTEGER) END AS fair_rank FROM rounded
+"""

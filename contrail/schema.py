@@ -141,6 +141,8 @@ WEEKDAY_LABELS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 # Dashboard cut points (inclusive lower bounds).
 DELAY_BAND_CUTS = [3, 8, 15]
 RATE_BAND_CUTS = [20, 30]
+ROUTE_RATE_CUTS = [80, 85]
+MONTH_DELAY_CUTS = [4, 8]
 
 # Map box of the contiguous states: longitude and latitude bounds, exclusive.
 CONTIGUOUS_BOX = {"lon": (-128.0, -65.0), "lat": (24.0, 50.0)}

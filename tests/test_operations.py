@@ -14,6 +14,8 @@ from tests.test_edge_cases import ZONES, base, raw_flights
 CASES = {
     "delay_chain_origins": (operations.delay_chain_origins, sql.DELAY_CHAIN_ORIGINS_SQL),
     "missed_connections": (operations.missed_connections, sql.MISSED_CONNECTIONS_SQL),
+    "disruption_report": (operations.disruption_report, sql.DISRUPTION_REPORT_SQL),
+    "like_for_like_carriers": (operations.like_for_like_carriers, sql.LIKE_FOR_LIKE_CARRIERS_SQL),
     "point_in_time_features": (operations.point_in_time_features, sql.POINT_IN_TIME_FEATURES_SQL),
 }
 

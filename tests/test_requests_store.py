@@ -170,3 +170,37 @@ def test_seed_job_leaves_a_store_with_analysis_unchanged(spark, data_dir):
     after = exports.seed_result_store(spark, data_dir)
     key = lambda r: repr(tuple(r))
     assert sorted(before.collect(), key=key) == sorted(after.collect(), key=key)
+
+
+def test_import_skips_missing_documents_and_keeps_their_old_ones(spark):
+    import os
+    import tempfile
+
+    from contrail.plans import exports
+    from contrail.sources.sinks import RunFolder
+
+    folder = tempfile.mkdtemp(prefix="contrail-docs-")
+    made_up = {"overview": '{"a": 1}', "carriers": '[{"x": "ü"}]', "draft": "{}"}
+    for name, text in made_up.items():
+        os.makedirs(f"{folder}/name={name}")
+        with open(f"{folder}/name={name}/part-0.txt", "w", encoding="utf-8") as fh:
+            fh.write(text + "\n")
+    old = spark.createDataFrame([("analysis", "overview", "old", None), ("analysis", "overview", "older", None), ("analysis", "Overview ", "kept", None),
+                                 ("analysis", "routes", "kept", None), ("other", "carriers", "kept", None), ("analysis", None, "kept", None)], STORE_SCHEMA)
+    run = RunFolder(spark, "import-test")
+    got = {r["name"]: (r["action"], r["replaced_rows"]) for r in exports.import_report_documents(spark, folder, old, run=run).collect()}
+    assert len(got) == 7 and got["overview"] == ("replaced", 2) and got["carriers"] == ("inserted", 0) and got["routes"] == ("skipped", 0)
+    new = run.read("result_store")
+    assert {(r["name"], r["payload"]) for r in new.where("payload != 'kept'").collect()} == {(n, made_up[n]) for n in ("overview", "carriers")}
+    assert new.where("payload = 'kept'").count() == 4
+    assert {r["action"]: r["documents"] for r in run.read("counts").collect()} == {"replaced": 1, "inserted": 1, "skipped": 5}
+    again = RunFolder(spark, "import-test")
+    exports.import_report_documents(spark, folder, new, run=again)
+    assert again.read("result_store").exceptAll(new).isEmpty() and new.exceptAll(again.read("result_store")).isEmpty()
+
+
+def test_seeded_store_needs_no_flights(spark, data_dir, tmp_path):
+    from contrail.plans import exports
+
+    spark.read.parquet(f"{data_dir}/result_store.parquet").write.parquet(f"{tmp_path}/result_store.parquet")
+    assert exports.seed_result_store(spark, str(tmp_path)).count() > 0  # the folder holds no flights
