@@ -19,6 +19,7 @@ from contrail.models import training
 from contrail.models.monitoring import calibration, drift
 from contrail.models.training import VariantBundle
 from contrail.operators import requests as req
+from contrail.operators.documents import KEEP_NULLS
 from contrail.plans import features as feature_jobs
 from contrail.plans import inputs
 from contrail.schema import MODEL_NAMES, TEST_YEAR, TRAIN_THROUGH_YEAR, VARIANTS
@@ -253,7 +254,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str,
     evaluation_report(spark, data_dir, run)
     updates = metrics.select(
         F.lit("model_metrics").alias("store"), F.col("variant").alias("name"),
-        F.to_json(F.struct(*metrics.columns)).alias("payload"),
+        F.to_json(F.struct(*metrics.columns), KEEP_NULLS).alias("payload"),
     )
     run.write(store.keyed_upsert(inputs.result_store(spark, data_dir), updates, ("store", "name"), at), "result_store")
     return metrics
