@@ -8,6 +8,9 @@ into a single projection and filters reach the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,15 +63,20 @@ def _present(c: str, numeric: bool) -> Column:
     return col.isNotNull() & ~F.isnan(col) if numeric else col.isNotNull()
 
 
+def _complete(df: DataFrame, cols: list[str]) -> Column:
+    numeric = {f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")}
+    return reduce(and_, (_present(c, c in numeric) for c in cols))
+
+
 def require_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Drop rows with a null (or NaN, for numbers) in any required field."""
-    cols = cols or REQUIRED_FLIGHT_COLUMNS
-    numeric = {f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")}
-    cond = None
-    for c in cols:
-        p = _present(c, c in numeric)
-        cond = p if cond is None else cond & p
-    return df.where(cond)
+    return df.where(_complete(df, cols or REQUIRED_FLIGHT_COLUMNS))
+
+
+def dropped_flights(typed: DataFrame) -> DataFrame:
+    """The typed flights that cleaning leaves out: cancelled, diverted, without a flag or without a required field."""
+    kept = (F.col("Cancelled") == 0) & (F.col("Diverted") == 0) & _complete(typed, REQUIRED_FLIGHT_COLUMNS)
+    return typed.where(~F.coalesce(kept, F.lit(False)))
 
 
 def calendar_features(df: DataFrame, date: str = "FlightDate", hhmm: str = "CRSDepTime") -> DataFrame:
@@ -86,25 +94,24 @@ def calendar_features(df: DataFrame, date: str = "FlightDate", hhmm: str = "CRSD
     )
 
 
-def typed_flights(raw: DataFrame) -> DataFrame:
-    """Raw flight text with every used column typed, before any filter."""
-    return select_existing(raw, [c for c in RAW_FLIGHT_COLUMNS if c not in ("OriginState", "DestState")]).transform(
-        lenient_cast
-    )
+def typed_flights(raw: DataFrame, *more: str) -> DataFrame:
+    """Raw flight text with every used column typed, before any filter. The columns ``more`` are carried along."""
+    used = [c for c in RAW_FLIGHT_COLUMNS if c not in ("OriginState", "DestState")]
+    return select_existing(raw, [*used, *more]).transform(lenient_cast)
 
 
-def clean_flights(raw: DataFrame) -> DataFrame:
-    """Raw flight records to the 27-column clean flight table.
+def clean_flights(raw: DataFrame, *more: str) -> DataFrame:
+    """Raw flight records to the 27-column clean flight table, and the columns ``more`` of the records.
 
     Types the text, keeps completed flights, drops rows missing a required
     field and adds calendar columns. Repeated rows are kept.
     """
     return (
-        typed_flights(raw)
+        typed_flights(raw, *more)
         .transform(completed_flights)
         .transform(require_columns)
         .transform(calendar_features)
-        .select(*CLEAN_FLIGHT_COLUMNS)
+        .select(*CLEAN_FLIGHT_COLUMNS, *more)
     )
 
 

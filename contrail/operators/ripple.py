@@ -140,3 +140,33 @@ def delay_chain_origins(flights: DataFrame, late_after: int = LATE_THRESHOLD_MIN
         F.sum("_minutes").alias("knock_on_minutes"),
         F.max("_legs").cast("int").alias("longest_chain"),
     )
+
+
+def rotation_gaps(flights: DataFrame, dropped: DataFrame) -> DataFrame:
+    """How each leg follows on the one before, per carrier: ``legs`` and the ``inherited_minutes`` they are charged with.
+
+    ``flights`` are clean flights, ``dropped`` those that cleaning left out. A ``link`` is ``joined`` where the aircraft leaves from where it landed and
+    ``repeated`` for a second record of the same leg. Any other gap is put down to a dropped flight that left the last
+    destination in between (``cancelled``, ``diverted`` or ``incomplete``), or is ``unexplained``.
+
+    The dropped flights of an aircraft's day are gathered as distinct times per airport and join the legs on the distribution that
+    ordered them, so legs are shuffled once.
+    """
+    day = ["Tail_Number", "FlightDate"]
+    w = Window.partitionBy(*day).orderBy(*(F.col(c).asc_nulls_first() for c in ROTATION_ORDER))
+    legs = flights.where(has_tail()).select(*LEG_COLUMNS).withColumn("_prev", F.lag(F.struct("Origin", "Dest", "CRSDepTime", "ArrDelay")).over(w))
+    cause = F.when(F.col("Cancelled") == 1, "cancelled").when(F.col("Diverted") == 1, "diverted").otherwise("incomplete")
+    lost = dropped.where(has_tail()).groupBy(*day).agg(F.collect_set(F.struct("Origin", "CRSDepTime", cause.alias("cause"))).alias("_lost"))
+    between = F.filter("_lost", lambda f: (f["Origin"] == F.col("_prev.Dest")) & f["CRSDepTime"].between(F.col("_prev.CRSDepTime"), F.col("CRSDepTime")))
+    same = (F.col("_prev.Origin") == F.col("Origin")) & (F.col("_prev.Dest") == F.col("Dest")) & (F.col("_prev.CRSDepTime") == F.col("CRSDepTime"))
+    link = (
+        F.when(F.col("_prev.Dest") == F.col("Origin"), "joined")
+        .when(same, "repeated")
+        .otherwise(F.coalesce(F.array_min(F.transform(between, lambda f: f["cause"])), F.lit("unexplained")))  # the causes rank in alphabetical order
+    )
+    return (
+        legs.where(F.col("_prev").isNotNull())
+        .join(lost, day, "left")
+        .groupBy(F.col("Reporting_Airline").alias("airline"), link.alias("link"))
+        .agg(F.count(F.lit(1)).alias("legs"), F.sum(F.greatest(F.col("_prev.ArrDelay"), F.lit(0)).cast("double")).alias("inherited_minutes"))
+    )

@@ -9,6 +9,7 @@ from contrail.functions.timeutil import hhmm_to_local, local_to_utc
 from contrail.schema import (
     HIGH_WIND_KNOTS,
     HOURLY_MEANS,
+    LATE_THRESHOLD_MINUTES,
     LOW_VISIBILITY_MILES,
     PRECIPITATION_CODES,
 )
@@ -122,3 +123,44 @@ def flights_with_weather(flights: DataFrame, zones: DataFrame, hourly: DataFrame
         .transform(weather_flags)
         .transform(precipitation_flag)
     )
+
+
+def arrival_utc(flights_utc: DataFrame, zones: DataFrame) -> DataFrame:
+    """Flights between hubs with ``arr_utc_ts``, the UTC wall clock of their scheduled arrival.
+
+    Records hold only the arrival's local time of day. Its date is the earliest one that puts the arrival after the departure, which may be
+    the day before the flight's own when it crosses time zones westward.
+    """
+    z = zones.select(F.col("origin_iata").alias("_hub"), F.col("origin_tz").alias("_dest_tz"))
+    between = flights_utc.where(F.col("origin_tz").isNotNull()).join(z, F.col("Dest") == F.col("_hub"))
+    there = F.to_date(F.convert_timezone(F.lit("UTC"), F.col("_dest_tz"), F.col("dep_utc_ts")))  # the date at the destination on departure
+    days = F.array(*(local_to_utc(hhmm_to_local(F.date_add(there, k), "CRSArrTime"), F.col("_dest_tz")) for k in (-1, 0, 1)))
+    return between.withColumn("arr_utc_ts", F.get(F.filter(days, lambda at: at > F.col("dep_utc_ts")), F.lit(0))).drop("_hub", "_dest_tz")
+
+
+def hour_conditions(hourly: DataFrame) -> DataFrame:
+    """Per station and UTC hour with known weather: ``condition``, which is ``adverse`` if any weather flag is set, else ``clear``."""
+    flagged = hourly.transform(weather_flags).transform(precipitation_flag).where("has_weather_data = 1")
+    bad = F.greatest("is_low_visibility", "is_high_wind", "has_precipitation") == 1
+    return flagged.select("iata_code", "obs_date", "obs_hour", F.when(bad, "adverse").otherwise("clear").alias("condition"))
+
+
+def weather_at_both_ends(flights: DataFrame, zones: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Delays of flights between hubs by the weather at departure and at arrival (``clear``, ``adverse`` or ``unknown``).
+
+    Both joins are keyed by airport and hour, so a busy airport is spread over its hours.
+    """
+    legs = flights.where(F.col("CRSArrTime").isNotNull()).select("FlightDate", "Origin", "Dest", "CRSDepTime", "CRSArrTime", "ArrDelay")
+    timed = arrival_utc(departure_utc(legs, zones), zones).select("Origin", "Dest", "dep_utc_ts", "arr_utc_ts", F.col("ArrDelay").cast("double").alias("delay"))
+    known = hour_conditions(hourly)
+
+    def at_end(df: DataFrame, airport: str, at: str, name: str) -> DataFrame:
+        seen = known.select(F.col("iata_code").alias(airport), F.col("obs_date").alias("_date"), F.col("obs_hour").alias("_hour"), F.col("condition").alias(name))
+        keyed = df.withColumns({"_date": F.to_date(at), "_hour": F.hour(at)})
+        return keyed.join(seen, [airport, "_date", "_hour"], "left").drop("_date", "_hour").fillna("unknown", [name])
+
+    both = at_end(at_end(timed, "Origin", "dep_utc_ts", "origin_weather"), "Dest", "arr_utc_ts", "dest_weather")
+    late = F.count_if(F.col("delay") > LATE_THRESHOLD_MINUTES)
+    return both.groupBy("origin_weather", "dest_weather").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_arr_delay_min"), (late * 100 / F.count(F.lit(1))).alias("late_pct")
+    )

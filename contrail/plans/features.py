@@ -119,6 +119,40 @@ def write_clean_flights(raw: DataFrame, table: VersionedTable) -> DataFrame:
     }).select(*CLEAN_FLIGHT_COLUMNS)
 
 
+def write_flights_by_file(raw: DataFrame, table: VersionedTable) -> DataFrame:
+    """As :func:`write_clean_flights`, and the table also keeps the ``source_file`` of every flight, so that reissued files can be taken in."""
+    return table.replace(clean_flight_rows(raw, "source_file"), {
+        "funnel": lambda stored: quality.filter_funnel(typed_flights(raw), flight_stages()),
+        "size": lambda stored: quality.table_size(stored.drop("source_file"), "flights_clean"),
+    }).select(*CLEAN_FLIGHT_COLUMNS)
+
+
+def take_in_reissued_files(reissued: DataFrame, table: VersionedTable) -> DataFrame:
+    """Replace the flights of files that were issued anew, and return the flights per month before and after.
+
+    ``reissued`` holds the raw records of whole files, ``table`` clean flights with their ``source_file``. All that a file gave before is
+    replaced, whatever month it flew in. Only months that lose or gain such flights are written (``rewritten``); the others
+    keep their files. Readers see the old table until the new one is complete. A file without any record names itself nowhere and is left as it was.
+    """
+    old, files = table.read(), reissued.select("source_file").distinct()
+    new = clean_flight_rows(reissued, "source_file")
+    months = old.join(files, "source_file", "left_semi").select("Year", "Month").union(new.select("Year", "Month")).distinct()
+    touched = {(r["Year"], r["Month"]) for r in months.collect()}  # as many as the table has months
+    keep = [folder for (year, month), folders in table.partitions().items() if (int(year), int(month)) not in touched for folder in folders]
+    here = F.struct("Year", "Month").isin([F.struct(F.lit(y).alias("Year"), F.lit(m).alias("Month")) for y, m in sorted(touched)])
+    others = old.where(here).join(files, "source_file", "left_anti").select(*old.columns)
+    now = table.replace(others.unionByName(new), {
+        "funnel": lambda stored: quality.filter_funnel(typed_flights(reissued), flight_stages()),
+        "size": lambda stored: quality.table_size(old.where(~here).unionByName(stored).drop("source_file"), "flights_clean"),
+    }, keep)
+    counts = old.select("Year", "Month", F.lit(1).alias("before"), F.lit(0).alias("after")).unionByName(
+        now.select("Year", "Month", F.lit(0).alias("before"), F.lit(1).alias("after"))
+    )
+    return counts.groupBy("Year", "Month").agg(
+        F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"), F.first(here).alias("rewritten")
+    )
+
+
 def write_clean_weather(raw: DataFrame, airports: DataFrame, table: VersionedTable) -> DataFrame:
     """Clean the raw reports, replace ``table`` with them and return them as read back.
 

@@ -96,3 +96,65 @@ rounded AS (
 )
 SELECT *, CASE WHEN difference_pct IS NOT NULL THEN CAST(row_number() OVER (ORDER BY difference_pct DESC NULLS LAST, airline) AS INTEGER) END AS fair_rank FROM rounded
 """
+
+RECENT_AIRPORT_DELAY_SQL = WITH_CLEAN + """,
+timed AS (
+  SELECT row_number() OVER () AS id, *, date_diff('day', DATE '1970-01-01', FlightDate) * 1440 + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS due,
+    due + DepDelay::DOUBLE AS gone
+  FROM clean_flights
+)
+SELECT any_value(a.FlightDate), any_value(a.Reporting_Airline), any_value(a.Tail_Number), any_value(a.Flight_Number_Reporting_Airline), any_value(a.Origin),
+  any_value(a.Dest), any_value(a.CRSDepTime), coalesce(count_if(b.gone < a.due AND b.gone >= a.due - 60), 0) AS recent_departures,
+  avg(b.DepDelay::DOUBLE) FILTER (b.gone < a.due AND b.gone >= a.due - 60) AS recent_avg_dep_delay, coalesce(count_if(b.gone >= a.due), 0) AS overdue_flights
+FROM timed a LEFT JOIN timed b ON a.Origin = b.Origin AND b.due < a.due GROUP BY a.id
+"""
+
+ROTATION_GAPS_SQL = WITH_CLEAN + """,
+dropped AS (
+  SELECT Tail_Number, FlightDate, Origin, CRSDepTime, Cancelled, Diverted FROM typed
+  WHERE NOT coalesce(Cancelled = 0 AND Diverted = 0 AND FlightDate IS NOT NULL AND Reporting_Airline IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL
+    AND CRSDepTime IS NOT NULL AND DepDelay IS NOT NULL AND NOT isnan(DepDelay) AND ArrDelay IS NOT NULL AND NOT isnan(ArrDelay), false)
+),
+legs AS (
+  SELECT row_number() OVER () AS id, *, lag(Origin) OVER w AS o, lag(Dest) OVER w AS d, lag(CRSDepTime) OVER w AS t, lag(ArrDelay) OVER w AS late
+  FROM clean_flights WHERE Tail_Number <> ''
+  WINDOW w AS (PARTITION BY Tail_Number, FlightDate
+    ORDER BY CRSDepTime, Flight_Number_Reporting_Airline NULLS FIRST, Origin, Dest, ArrDelay, Reporting_Airline)
+),
+linked AS (
+  SELECT any_value(l.Reporting_Airline) AS airline, greatest(any_value(l.late), 0)::DOUBLE AS minutes,
+    CASE WHEN any_value(l.d = l.Origin) THEN 'joined' WHEN any_value(l.o = l.Origin AND l.d = l.Dest AND l.t = l.CRSDepTime) THEN 'repeated'
+      WHEN count_if(x.Cancelled = 1) > 0 THEN 'cancelled' WHEN count_if(x.Diverted = 1) > 0 THEN 'diverted'
+      WHEN count(x.Origin) > 0 THEN 'incomplete' ELSE 'unexplained' END AS link
+  FROM legs l LEFT JOIN dropped x ON x.Tail_Number = l.Tail_Number AND x.FlightDate = l.FlightDate AND x.Origin = l.d AND x.CRSDepTime BETWEEN l.t AND l.CRSDepTime
+  WHERE l.d IS NOT NULL GROUP BY l.id
+)
+SELECT airline, link, count(*) AS legs, sum(minutes) AS inherited_minutes FROM linked GROUP BY ALL
+"""
+
+WEATHER_AT_BOTH_ENDS_SQL = WITH_ALL_HUB + """,
+hub_flights AS (
+  SELECT row_number() OVER () AS id, f.*, z.origin_tz AS dest_tz FROM flights_with_weather f JOIN hub_zones z ON f.Dest = z.origin_iata
+  WHERE f.origin_tz IS NOT NULL AND CRSArrTime IS NOT NULL
+),
+local_arrivals AS (
+  SELECT id, dest_tz, dep_utc_ts, FlightDate + CAST(k AS INTEGER) + to_hours(CRSArrTime // 100) + to_minutes(CRSArrTime % 100) AS clock
+  FROM hub_flights, range(-2, 4) days(k)
+),
+arrivals AS (
+  SELECT id, min(landed) AS arr_utc_ts FROM (
+    SELECT id, dep_utc_ts, timezone('UTC', CASE WHEN timezone(dest_tz, timezone(dest_tz, clock) - INTERVAL 1 HOUR) = clock
+      THEN timezone(dest_tz, clock) - INTERVAL 1 HOUR ELSE timezone(dest_tz, clock) END) AS landed FROM local_arrivals
+  ) WHERE landed > dep_utc_ts GROUP BY id
+),
+ends AS (
+  SELECT f.ArrDelay, CASE WHEN f.has_weather_data = 0 THEN 'unknown' WHEN f.is_low_visibility = 1 OR f.is_high_wind = 1 OR f.has_precipitation = 1
+      THEN 'adverse' ELSE 'clear' END AS origin_weather,
+    CASE WHEN h.temperature IS NULL THEN 'unknown' WHEN h.visibility < 3 OR h.wind_speed > 25 OR regexp_matches(h.weather_codes, 'RA|SN|TS|DZ|FZ|GR|GS')
+      THEN 'adverse' ELSE 'clear' END AS dest_weather
+  FROM hub_flights f LEFT JOIN arrivals a ON f.id = a.id
+  LEFT JOIN weather_hourly h ON h.iata_code = f.Dest AND h.obs_date = CAST(a.arr_utc_ts AS DATE) AND h.obs_hour = hour(a.arr_utc_ts)
+)
+SELECT origin_weather, dest_weather, count(*) AS flights, avg(ArrDelay::DOUBLE) AS avg_arr_delay_min, 100.0 * count_if(ArrDelay > 15) / count(*) AS late_pct
+FROM ends GROUP BY ALL
+"""

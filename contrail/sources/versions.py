@@ -43,6 +43,16 @@ class VersionedTable:
         """The folders that the newest version consists of, relative to the table."""
         return self._commit()[1:]
 
+    def partitions(self) -> dict[tuple[str, ...], list[str]]:
+        """The folders of the newest version by the values of its partition columns, as text."""
+        found: dict[tuple[str, ...], set[str]] = {}
+        for folder in self.folders():
+            for file in files_under(self.spark, f"{self.path}/{folder}", ".parquet"):
+                inside = file.rsplit("/", 1)[0].split("/")[-len(self.by) :]
+                part = f"{folder.partition('/data')[0]}/data/{'/'.join(inside)}"
+                found.setdefault(tuple(p.partition("=")[2] for p in inside), set()).add(part)
+        return {values: sorted(parts) for values, parts in found.items()}
+
     def read(self) -> DataFrame:
         """The rows of the newest version."""
         schema, *folders = self._commit()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import cleaning, connections, pointintime, ripple, weather
+from contrail.operators import airportstate, cleaning, connections, pointintime, ripple, weather
 from contrail.plans import operations
 from contrail.plans import operations_sql as sql
 from tests.conftest import assert_same
@@ -17,6 +17,9 @@ CASES = {
     "disruption_report": (operations.disruption_report, sql.DISRUPTION_REPORT_SQL),
     "like_for_like_carriers": (operations.like_for_like_carriers, sql.LIKE_FOR_LIKE_CARRIERS_SQL),
     "point_in_time_features": (operations.point_in_time_features, sql.POINT_IN_TIME_FEATURES_SQL),
+    "recent_airport_delay": (operations.recent_airport_delay, sql.RECENT_AIRPORT_DELAY_SQL),
+    "rotation_gaps": (operations.rotation_gaps, sql.ROTATION_GAPS_SQL),
+    "weather_at_both_ends": (operations.weather_at_both_ends, sql.WEATHER_AT_BOTH_ENDS_SQL),
 }
 
 
@@ -93,3 +96,39 @@ def test_latest_report_by_hand(spark):
     assert {str(r["CRSDepTime"]): r["temperature"] for r in got.where("Origin = 'PHX'").collect()} == times
     assert {r["CRSDepTime"]: r["report_age_sec"] for r in got.where("Origin = 'PHX'").collect()} == {900: None, 1000: 60, 1059: 3539, 1100: 0, 1430: None}
     assert got.where("Origin = 'HNL'").first()["report_age_sec"] is None
+
+
+def test_airport_state_by_hand(spark):
+    due = {"900": "0", "905": "-10", "930": "90", "1000": "5", "1001": "0", "1101": "0"}  # the flight of 9:30 leaves at 11:00
+    rows = [base(CRSDepTime=t, DepDelay=d) for t, d in due.items()] + [base(CRSDepTime="2355", DepDelay="3000"), base(Origin="DEN", CRSDepTime="1000")]
+    rows += [base(FlightDate="2024-01-17", CRSDepTime="15", DepDelay="0"), base(FlightDate="2024-01-18", CRSDepTime="200", DepDelay="0")]
+    got = airportstate.recent_airport_delay(clean(spark, rows)).where("Origin = 'JFK'").collect()
+    assert {(r["FlightDate"].day, r["CRSDepTime"]): tuple(r)[-3:] for r in got} == {
+        (15, 900): (0, None, 0), (15, 905): (1, 0.0, 0), (15, 930): (2, -5.0, 0), (15, 1000): (1, 0.0, 1), (15, 1001): (0, None, 2), (15, 1101): (3, 95 / 3, 0),
+        (15, 2355): (0, None, 0), (17, 15): (0, None, 1), (18, 200): (1, 3000.0, 0),
+    }
+
+
+def test_gaps_are_put_down_to_dropped_flights(spark):
+    def day(tail, *more):
+        legs = [base(Tail_Number=tail, ArrDelay="30"), base(Tail_Number=tail, Origin="DEN", Dest="JFK", CRSDepTime="2000")]
+        return legs + [base(Tail_Number=tail, **m) for m in more]
+
+    lost = {"Origin": "LAX", "Dest": "DEN", "CRSDepTime": "1700"}
+    rows = day("none") + day("early", lost | {"CRSDepTime": "1429", "Cancelled": "1"}) + day("elsewhere", lost | {"Origin": "SFO", "Cancelled": "1"})
+    rows += day("both", lost | {"Diverted": "1"}, lost | {"Cancelled": "1"}) + day("edge", lost | {"CRSDepTime": "2000", "Diverted": "1"})
+    rows += day("no delay", lost | {"ArrDelay": None}) + day("", lost) + [base(Tail_Number="twice", ArrDelay="-5")] * 3
+    typed = cleaning.typed_flights(raw_flights(spark, rows))
+    got = {r["link"]: (r["legs"], r["inherited_minutes"]) for r in ripple.rotation_gaps(clean(spark, rows), cleaning.dropped_flights(typed)).collect()}
+    assert got == {"unexplained": (3, 90.0), "cancelled": (1, 30.0), "diverted": (1, 30.0), "incomplete": (1, 30.0), "repeated": (2, 0.0)}
+
+
+def test_arrival_is_the_first_one_after_departure(spark):
+    zones = spark.createDataFrame(ZONES, "origin_iata string, origin_tz string")
+    cases = {
+        ("JFK", "LAX", "1430", "1745"): "2024-01-16 01:45", ("JFK", "LAX", "30", "2359"): "2024-01-15 07:59", ("LAX", "JFK", "2200", "630"): "2024-01-16 11:30",
+        ("JFK", "DEN", "2000", "2400"): "2024-01-16 07:00", ("DEN", "LAX", "1000", "900"): "2024-01-16 17:00", ("DEN", "LAX", "1000", "1075"): None,
+    }
+    rows = [base(Origin=o, Dest=d, CRSDepTime=t, CRSArrTime=a) for o, d, t, a in cases] + [base(Dest="HNL", CRSArrTime="900"), base(Origin="HNL", CRSArrTime="900")]
+    got = weather.arrival_utc(weather.departure_utc(clean(spark, rows), zones), zones).collect()
+    assert {(r["Origin"], r["Dest"], str(r["CRSDepTime"]), str(r["CRSArrTime"])): r["arr_utc_ts"] and f"{r['arr_utc_ts']:%Y-%m-%d %H:%M}" for r in got} == cases

@@ -138,3 +138,33 @@ def test_clean_jobs_write_their_reports(spark):
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="contrail-table-") + "/weather")
     features.write_clean_weather(read_table(spark, folder, "weather_obs"), dims.airport_dim(read_table(spark, folder, "airport_list")), table)
     assert table.report("unparsed").first()["failed_rows"] > 0 and table.report("stations").count() == 2
+
+
+def test_reissued_files_replace_their_first_issue(spark):
+    raw = read_table(spark, sf_dir("sf0.001"), "flight_records")
+    late = raw.where("source_file LIKE '%2024_0%'")
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="contrail-table-") + "/flights")
+    first = features.write_flights_by_file(raw.unionByName(late), table)
+    before = {values: tuple(folders) for values, folders in table.partitions().items()}
+    want, twice = cleaning.clean_flights(raw), cleaning.clean_flights(late)
+
+    with pytest.raises(Exception):
+        features.take_in_reissued_files(late.withColumn("DepDelay", F.raise_error(F.lit("broken file")).cast("string")), table)
+    assert table.read().count() == first.count() == want.count() + twice.count()
+
+    months = {(r["Year"], r["Month"]): r for r in features.take_in_reissued_files(late, table).collect()}
+    got = table.read().select(*want.columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    assert sum(r["rows_before"] for r in months.values()) == first.count() and sum(r["rows_after"] for r in months.values()) == want.count()
+    flown = {tuple(r) for r in twice.select("Year", "Month").distinct().collect()}
+    assert {m for m, r in months.items() if r["rewritten"]} == flown
+    after = table.partitions()
+    for (year, month), folders in before.items():
+        assert (tuple(after.get((year, month), ())) == folders) == ((int(year), int(month)) not in flown)
+    assert tuple(table.report("size").first())[1:] == (want.count(), 27)
+
+    again = features.take_in_reissued_files(late, table)
+    assert again.where("rows_before <> rows_after").isEmpty() and table.read().select(*want.columns).exceptAll(want).isEmpty()
+    emptied = features.take_in_reissued_files(late.withColumn("Cancelled", F.lit("1.00")), table)
+    assert {(r["Year"], r["Month"]) for r in emptied.where("rewritten").collect()} == flown
+    assert table.read().count() == want.count() - twice.count()
