@@ -9,15 +9,20 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schema
 from contrail.models import preprocess as pp
 from contrail.models import training
+from contrail.models.backtest import predict_year, year_quality
 from contrail.models.monitoring import calibration, drift
 from contrail.models.training import VariantBundle
+from contrail.operators import history
 from contrail.operators import requests as req
 from contrail.operators.documents import KEEP_NULLS
 from contrail.plans import features as feature_jobs
@@ -275,6 +280,26 @@ def train_on_all_rows(spark: SparkSession, data_dir: str, run: RunFolder | None
     return spark.read.parquet(run.write(metrics, "metrics"))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, params=None, at_once: int = 5) -> DataFrame:
+    """Quality of the pre-departure delay classifier on every year but the first, trained on the years before it.
+
+    ``at_once`` years are trained side by side, since small jobs of one model leave a cluster idle. Their predictions are stored before they are measured.
+    """
+    run, table = RunFolder(spark, "backtest"), model_features(spark, data_dir, "hub_weather")[1]
+    flights = {r["Year"]: r["count"] for r in table.groupBy("Year").count().collect()}  # one row a year
+
+    def one(year: int) -> DataFrame:
+        sums = history.route_carrier_sums(table, through=year - 1)
+        stored = spark.read.schema(sums.schema).parquet(run.write(sums, f"history-{year}"))
+        predicted = spark.read.parquet(run.write(predict_year(table, history.histories(stored), year, params=params), f"predicted-{year}"))
+        earlier = sum(n for y, n in flights.items() if y < year)
+        return year_quality(predicted).select(F.lit(year).alias("test_year"), F.lit(earlier).cast("long").alias("train_rows"), "*")
+
+    with ThreadPool(at_once) as pool:
+        years = pool.map(inheritable_thread_target(spark)(one), sorted(flights)[1:])
+    return reduce(DataFrame.unionByName, years)
+
+
 def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the test flights of each risk level really arrived late, per variant."""
     scored = None

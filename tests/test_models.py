@@ -257,3 +257,28 @@ def test_train_and_evaluate_keeps_models_report_and_metrics(spark, data_dir, mon
     assert spark.read.json(run.table_path("evaluation_report")).count() == 2
     for v in ("pre", "post"):
         assert modeling.training.load_bundle_models({a: f"{run.path}/models/{v}/{a}" for a in ("preprocessor", "classifier", "regressor")})[1].getNumTrees == 150
+
+
+def test_backtest_learns_nothing_from_later_years(spark, tmp_path):
+    from contrail.plans import inputs
+
+    source, few = sf_dir("sf0.001"), (3, 3, 0.3)
+    for name in (*modeling.MODEL_INPUTS, "hub_weather"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    late = F.when(F.col("FlightDate") >= "2022", F.lit("99.00")).otherwise(F.col("ArrDelay"))
+    spark.read.parquet(f"{source}/flight_records.parquet").withColumn("ArrDelay", late).write.mode("overwrite").parquet(f"{tmp_path}/flight_records.parquet")
+
+    plain = {r["test_year"]: r for r in modeling.walk_forward_backtest(spark, source, few).collect()}
+    changed = {r["test_year"]: r for r in modeling.walk_forward_backtest(spark, str(tmp_path), few).collect()}
+    years = {r["Year"]: r["count"] for r in inputs.flights(spark, source).groupBy("Year").count().collect()}
+    assert sorted(plain) == [2020, 2021, 2022, 2023, 2024]
+    for year, row in plain.items():
+        assert row["test_rows"] == years[year] and row["train_rows"] == sum(n for y, n in years.items() if y < year)
+        assert (row == changed[year]) == (year < 2022)
+    assert changed[2022]["auc"] is None and changed[2022]["late_pct"] == 100 and plain[2022]["auc"] is not None
+
+
+@pytest.mark.slow
+def test_backtest_beats_chance(spark, data_dir):
+    rows = modeling.walk_forward_backtest(spark, data_dir).collect()
+    assert sum(r["auc"] for r in rows) / len(rows) > 0.5
