@@ -10,12 +10,13 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import cleaning, reports, ripple
+from contrail.operators import cleaning, reports, requests, ripple
 from contrail.plans import inputs
 from contrail.schema import RAW_FLIGHT_COLUMNS
 from contrail.sources.archives import zip_csv_scan
 from contrail.sources.tables import read_table
 from contrail.streaming import flights as sflights
+from contrail.streaming import scoring as sscoring
 from contrail.streaming import weather as sweather
 from tests.conftest import sf_dir
 
@@ -106,3 +107,23 @@ def test_zip_archives_round_trip(spark, small_dir):
     empty = tempfile.mkdtemp(prefix="contrail-zip-")
     with pytest.raises(FileNotFoundError):
         zip_csv_scan(spark, empty, cols)
+
+
+def test_every_request_is_scored_once_across_restarts(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="contrail-stream-")
+    asked = read_table(spark, small_dir, "delay_requests")
+    routes = inputs.routes(spark, small_dir)
+
+    def score(batch):
+        return requests.resolve_distance(requests.normalize_requests(batch), routes)
+
+    def run(**kw):
+        return sscoring.stream_score_requests(spark, work + "/in", asked.schema, score, work + "/log", work + "/ckpt", files_per_batch=2, **kw)
+
+    early = asked.where("request_id % 3 <> 0").withColumn("_part", F.col("request_id") % 7)
+    early.write.partitionBy("_part").parquet(work + "/in")
+    run(stop_after_batches=1)
+    _same(score(asked.where("request_id % 3 <> 0")), run())
+    asked.where("request_id % 3 = 0").withColumn("_part", F.lit(9)).write.mode("append").partitionBy("_part").parquet(work + "/in")
+    _same(score(asked), run())
+    _same(score(asked), run())
