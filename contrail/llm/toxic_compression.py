@@ -106,9 +106,10 @@ class CompressionModel:
         return float(1 / (1 + np.exp(-np.clip(self.evidence(text) @ self.weights + self.bias, -30, 30))))
 
 
-def train_compression_model(docs: list[bytes], labels: list[int]) -> CompressionModel:
+def train_compression_model(docs: list[bytes], labels: list[int], ordinary_windows: int = 80_000) -> CompressionModel:
     """Dictionaries from half of the distinct texts, thresholds from the other half (whose words the dictionaries don't know).
 
+    The ordinary dictionary learns from ``ordinary_windows`` windows at most, drawn at random from all texts.
     Without documents of both labels the dictionaries are equal and the score is the only label's, or 0.
     """
     seen = dict(zip(docs, labels, strict=True))
@@ -124,8 +125,8 @@ def train_compression_model(docs: list[bytes], labels: list[int]) -> Compression
     mixed = [found[i] for i in np.random.default_rng(2).permutation(len(found))]
     joined = [b"".join(mixed[i : i + 6]) for i in range(0, len(mixed), 6)]
     known = [w for doc in plain for w in windows(doc)]
-    if len(known) > 80_000:
-        known = [known[i] for i in np.random.default_rng(3).permutation(len(known))[:80_000]]
+    if len(known) > ordinary_windows:
+        known = [known[i] for i in np.random.default_rng(3).permutation(len(known))[:ordinary_windows]]
     model = CompressionModel(_trained(known, ORDINARY_BYTES) or b" " * 64, _trained(joined, TOXIC_BYTES) if joined else b"")
     x, t = np.array([model.evidence(docs[i]) for i in tune]), y[tune]
     share = np.where(t == 1, 1.0, CLEAN_WEIGHT * t.sum() / max(1, (1 - t).sum()))
@@ -158,10 +159,15 @@ def score_documents(df: DataFrame, model: CompressionModel, id_col: str = "doc_i
 
 
 def compression_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 2500, folds: int = 0, held_out: int = 0, id_col: str = "doc_id"
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 2500, folds: int = 0, held_out: int = 0, id_col: str = "doc_id",
+    ordinary_windows: int = 80_000,
 ) -> DataFrame:
-    """Trains on at most ``per_class`` labelled documents of each class outside the fold ``held_out``, and scores all documents."""
+    """Trains on at most ``per_class`` labelled documents of each class outside the fold ``held_out``, and scores all documents.
+
+    ``ordinary_windows`` bounds the passages that the dictionary of ordinary text learns from. Null and empty texts are scored as
+    such, repeated rows alike; without documents the result is empty.
+    """
     sample = labelled_sample(docs.select(id_col, "text"), labels, label, per_class, id_col, folds, held_out)
     rows = sorted(sample.select(id_col, "text", label).collect(), key=lambda r: (str(r[0]), r[1] or ""))
-    model = train_compression_model([(r[1] or "").encode() for r in rows], [r[2] for r in rows])
+    model = train_compression_model([(r[1] or "").encode() for r in rows], [r[2] for r in rows], ordinary_windows)
     return score_documents(docs, model, id_col)
