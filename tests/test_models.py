@@ -118,6 +118,27 @@ def test_features_follow_inputs_and_settings(spark, tmp_path, monkeypatch):
     assert 0 < modeling.model_features(spark, folder)[1].count() < before
 
 
+def test_a_job_trains_no_model_but_its_own(spark, data_dir, monkeypatch):
+    monkeypatch.setitem(schema.CLASSIFIER_PARAMS, "post", (2, 2, 0.3))  # small models, kept apart from the full ones
+    assert modeling.train_classifier_post(spark, data_dir).count() > 0
+    bundle = modeling.prepared(spark, data_dir, "post")
+    assert bundle.classifier.getNumTrees == 2 and bundle.regressor is None
+    modeling._BUNDLES.clear()
+    again = modeling.fitted(spark, data_dir, "post", ["classifier"])
+    assert again is not bundle and again.classifier.toDebugString.split("\n")[1:] == bundle.classifier.toDebugString.split("\n")[1:]
+
+
+def test_training_rows_come_in_one_part_per_core(spark):
+    from contrail.models import training
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 5 * cores).select(F.col("id").alias("features"), F.lit(1).alias("label_cls"), "id")
+    with training.training_parts(rows, "label_cls") as (parts, n):
+        assert (parts.columns, parts.rdd.getNumPartitions(), n) == (["features", "label_cls"], cores, 1000)
+        assert parts.count() == 1000
+    assert training.task_count(3_000_000 * cores, cores) == 3 * cores
+
+
 @pytest.mark.slow
 def test_trained_models(spark, data_dir):
     report = {r["variant"]: r for r in modeling.evaluation_report(spark, data_dir).collect()}
