@@ -99,7 +99,8 @@ def model_features(spark: SparkSession, data_dir: str, weather: str = WEATHER) -
 
     The written table is found again by later applications through a pointer
     in the model cache (see :func:`input_fingerprint`), so lineage is
-    cut and the table is not rebuilt.
+    cut and the table is not rebuilt. It is written as the rotations leave it: models read nearly all years, and dealing its wide rows by month
+    would shuffle them once more.
     """
     k = _key(spark, data_dir, weather)
     if k not in _FEATURES:
@@ -107,7 +108,7 @@ def model_features(spark: SparkSession, data_dir: str, weather: str = WEATHER) -
         path = _read_pointer(spark, pointer)
         run = RunFolder(spark, "model-features")
         if path is None:
-            path = run.write_partitioned(feature_jobs.features(spark, data_dir, with_prior=True, table=weather), "features")
+            path = run.write(feature_jobs.features(spark, data_dir, with_prior=True, table=weather), "features")
             _write_pointer(spark, pointer, path)
         _FEATURES[k] = (run, spark.read.parquet(path))
     return _FEATURES[k]
@@ -188,7 +189,7 @@ def mean_impute(spark: SparkSession, data_dir: str, run: RunFolder | None = None
     means = spark.read.parquet(run.write(pp.training_means(train), "means"))
     filler = pp.gap_filler({r["column_name"]: r["train_mean"] for r in means.collect() if r["train_mean"] is not None})  # one row a column
     for name, split in (("train", train), ("test", test)):
-        run.write_partitioned(filler.transform(split), name)
+        run.write(filler.transform(split), name)
     return means
 
 

@@ -118,6 +118,16 @@ def test_features_follow_inputs_and_settings(spark, tmp_path, monkeypatch):
     assert 0 < modeling.model_features(spark, folder)[1].count() < before
 
 
+def test_stored_features_are_not_dealt_by_month(spark, data_dir, feats):
+    """Dealing the wide rows by month would shuffle them once more, for the features and again for the filled splits."""
+    from contrail.sources.sinks import RunFolder
+
+    run = RunFolder(spark, "layout-test")
+    modeling.mean_impute(spark, data_dir, run)
+    for table in (feats, run.read("train"), run.read("test")):
+        assert table.inputFiles() and not any("Month=" in file for file in table.inputFiles())
+
+
 def test_a_job_trains_no_model_but_its_own(spark, data_dir, monkeypatch):
     monkeypatch.setitem(schema.CLASSIFIER_PARAMS, "post", (2, 2, 0.3))  # small models, kept apart from the full ones
     assert modeling.train_classifier_post(spark, data_dir).count() > 0
