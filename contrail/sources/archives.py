@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-BATCH_ROWS = 50_000
+BATCH_ROWS = 10_000
 
 
 def _archive_rows(columns: Sequence[str], batch_rows: int):
