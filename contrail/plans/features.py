@@ -190,7 +190,8 @@ def clean_weather_from_csv(spark: SparkSession, csv_folder: str, airports: DataF
 def verify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean flight, clean weather and feature tables, then report their sizes as read back."""
     run = RunFolder(spark, "verify")
-    flights, reports_, features_ = (VersionedTable(spark, run.table_path(n)) for n in ("flights_clean", "weather_clean", "features"))
+    flights, reports_ = (VersionedTable(spark, run.table_path(n)) for n in ("flights_clean", "weather_clean"))
+    features_ = VersionedTable(spark, run.table_path("features"), by=())  # as the rotations leave its wide rows, which saves a shuffle
     clean = write_clean_flights(inputs.raw_flights(spark, data_dir), flights)
     hourly = weather.weather_hourly(write_clean_weather(inputs.raw_weather(spark, data_dir), inputs.airports(spark, data_dir), reports_))
     features_.replace(build_feature_table(clean, inputs.zones(spark, data_dir), hourly), {"size": lambda stored: quality.table_size(stored, "features")})

@@ -168,3 +168,10 @@ def test_reissued_files_replace_their_first_issue(spark):
     emptied = features.take_in_reissued_files(late.withColumn("Cancelled", F.lit("1.00")), table)
     assert {(r["Year"], r["Month"]) for r in emptied.where("rewritten").collect()} == flown
     assert table.read().count() == want.count() - twice.count()
+
+
+def test_a_table_without_partition_columns_is_written_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 90, 1, 3).withColumn("Year", F.lit(2020))
+    stored = VersionedTable(spark, str(tmp_path / "table"), by=()).replace(rows)
+    assert stored.columns == ["id", "Year"] and stored.count() == 90
+    assert len(stored.inputFiles()) == 3  # one file a task, as the rows came
