@@ -149,6 +149,17 @@ def test_training_rows_come_in_one_part_per_core(spark):
     assert training.task_count(3_000_000 * cores, cores) == 3 * cores
 
 
+def test_models_trained_side_by_side_share_the_cores(spark, data_dir, monkeypatch):
+    from contrail.models import training
+
+    parts, cores = [], spark.sparkContext.defaultParallelism
+    for kind in training.KINDS:
+        monkeypatch.setattr(training, f"train_{kind}", lambda rows, variant: parts.append(rows.rdd.getNumPartitions()))
+    bundles = [training.prepare_variant(modeling.model_features(spark, data_dir)[1].repartition(2 * cores), v) for v in ("pre", "post")]
+    training.fit_models([(b, kind) for b in bundles for kind in training.KINDS])
+    assert parts == [-(-cores // 4)] * 4
+
+
 @pytest.mark.slow
 def test_trained_models(spark, data_dir):
     report = {r["variant"]: r for r in modeling.evaluation_report(spark, data_dir).collect()}
