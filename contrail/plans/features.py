@@ -107,8 +107,8 @@ def clean_table(spark: SparkSession, source: str, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{work_root(spark)}/contrail/tables/{hashlib.sha1(source.encode()).hexdigest()[:12]}/{name}")
 
 
-def write_clean_flights(raw: DataFrame, table: VersionedTable) -> DataFrame:
-    """Clean the raw flights, replace ``table`` with them and return them as read back.
+def write_clean_flights(raw: DataFrame, table: VersionedTable, deal: bool = True) -> DataFrame:
+    """Clean the raw flights, replace ``table`` with them and return them as read back. Flights read from monthly files need no ``deal`` by month.
 
     Written with the table: rows left after each filter (``funnel``), nulls per column (``nulls``) and its size as read back (``size``).
     """
@@ -116,7 +116,7 @@ def write_clean_flights(raw: DataFrame, table: VersionedTable) -> DataFrame:
         "funnel": lambda stored: quality.filter_funnel(typed_flights(raw), flight_stages()),
         "nulls": lambda stored: quality.null_profile(stored, "flights", CLEAN_FLIGHT_COLUMNS),
         "size": lambda stored: quality.table_size(stored, "flights_clean"),
-    }).select(*CLEAN_FLIGHT_COLUMNS)
+    }, deal=deal).select(*CLEAN_FLIGHT_COLUMNS)
 
 
 def write_flights_by_file(raw: DataFrame, table: VersionedTable) -> DataFrame:
@@ -179,7 +179,7 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_flights_from_csv(spark: SparkSession, csv_folder: str, table: VersionedTable | None = None) -> DataFrame:
     """Clean flight table from a folder of monthly CSV files, as written and read back."""
-    return write_clean_flights(csv_scan(spark, csv_folder), table or clean_table(spark, csv_folder, "flights_clean"))
+    return write_clean_flights(csv_scan(spark, csv_folder), table or clean_table(spark, csv_folder, "flights_clean"), deal=False)
 
 
 def clean_weather_from_csv(spark: SparkSession, csv_folder: str, airports: DataFrame, table: VersionedTable | None = None) -> DataFrame:

@@ -71,16 +71,18 @@ class VersionedTable:
         """What the run that wrote the newest version reported under ``name``."""
         return self.spark.read.parquet(f"{self.path}/{self.version()}/{name}")
 
-    def replace(self, rows: DataFrame, reports: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, reports: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None, keep: Sequence[str] = (), deal: bool = True
+    ) -> DataFrame:
         """Write ``rows`` as the new version and return it as read back.
 
         ``reports`` are computed from the stored rows and written beside them before the new version counts. ``keep`` names folders of the old
-        version that the new one takes over untouched.
+        version that the new one takes over untouched. ``deal`` is that of :func:`write_partitioned`.
         """
         last = self.version()
         version = f"{int(last.split('-')[0]) + 1 if last else 1:08d}-{uuid.uuid4().hex[:12]}"
         data = f"{self.path}/{version}/data"
-        write_partitioned(rows, data, self.by)
+        write_partitioned(rows, data, self.by, deal=deal)
         stored = self.spark.read.schema(rows.schema).parquet(data)
         for name, make in (reports or {}).items():
             make(stored).coalesce(1).write.parquet(f"{self.path}/{version}/{name}")

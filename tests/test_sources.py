@@ -175,3 +175,18 @@ def test_a_table_without_partition_columns_is_written_without_a_shuffle(spark, t
     stored = VersionedTable(spark, str(tmp_path / "table"), by=()).replace(rows)
     assert stored.columns == ["id", "Year"] and stored.count() == 90
     assert len(stored.inputFiles()) == 3  # one file a task, as the rows came
+
+
+def test_monthly_files_are_not_dealt_by_month_again(spark, tmp_path):
+    flights = read_table(spark, sf_dir("sf0.001"), "flight_records").where("source_file LIKE 'ontime_2021%'")
+    for k in range(3):  # three files of the same months
+        flights.where(F.pmod(F.xxhash64("FlightDate", "Tail_Number"), F.lit(3)) == k).coalesce(1).write.mode("append").csv(f"{tmp_path}/in", header=True)
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    with_small_splits = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # a task for each file
+    try:
+        got = features.clean_flights_from_csv(spark, f"{tmp_path}/in", table)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", with_small_splits)
+    june = [f for f in got.inputFiles() if "Year=2021/Month=6/" in f]
+    assert len(june) == 3 and got.count() == cleaning.clean_flights(flights).count()
