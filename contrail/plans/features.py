@@ -226,7 +226,8 @@ def departure_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_weather(spark, data_dir)
+    zones, hourly = inputs.zones(spark, data_dir), hourly_weather(spark, data_dir)
+    return weather.flights_with_weather(inputs.flights(spark, data_dir), zones, hourly, weather.attach_hub_weather)
 
 
 def ripple_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.operators import weather
 from contrail.plans import features
 from contrail.plans import features_sql as sql
-from tests.conftest import assert_same
+from tests.conftest import assert_same, sf_dir
 
 CASES = [
     ("clean_weather", features.clean_weather),
@@ -65,3 +66,11 @@ def test_ripple_laws(spark, data_dir):
 
 def test_verify_tables_match_reference(spark, duck, data_dir):
     assert_same(features.verify_tables(spark, data_dir), duck, sql.VERIFY_TABLES_SQL)
+
+
+def test_only_hub_flights_take_part_in_the_weather_join(spark, monkeypatch):
+    seen, join, folder = [], weather.attach_weather, sf_dir("sf0.001")
+    monkeypatch.setattr(weather, "attach_weather", lambda flights, hourly: seen.append(flights) or join(flights, hourly))
+    got = features.flights_with_weather(spark, folder)
+    assert seen[0].where("origin_tz IS NULL").isEmpty() and not seen[0].isEmpty()
+    assert got.where("origin_tz IS NULL").count() == features.departure_utc(spark, folder).where("origin_tz IS NULL").count() > 0
