@@ -32,11 +32,14 @@ def has_tail() -> Column:
 
 
 def rotation(df: DataFrame) -> WindowSpec:
-    """The legs of each aircraft's day in order; rows without a tail number stand alone, repeated ones together."""
+    """The legs of each aircraft's day in order; rows without a tail number stand alone, repeated ones together.
+
+    The date comes first, so rows leave the window in its order and can be joined by date without another sort.
+    """
     columns = [c for c in df.columns if c not in ROTATION_ORDER and c not in ("FlightDate", "Tail_Number")]
     alone = F.xxhash64(*df.columns)
     order = [F.col(c).asc_nulls_first() for c in (*ROTATION_ORDER, *columns)]
-    return Window.partitionBy(F.when(has_tail(), F.col("Tail_Number")), F.when(~has_tail(), alone), "FlightDate").orderBy(*order)
+    return Window.partitionBy("FlightDate", F.when(has_tail(), F.col("Tail_Number")), F.when(~has_tail(), alone)).orderBy(*order)
 
 
 def ripple_features(df: DataFrame, with_prior: bool = False, with_ripple: bool = True) -> DataFrame:

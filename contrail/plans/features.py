@@ -65,12 +65,11 @@ def legs(flights: DataFrame, *more: str) -> DataFrame:
 def build_feature_table(flights: DataFrame, zones: DataFrame, hourly: DataFrame, with_prior: bool = False) -> DataFrame:
     """The 57-column feature table (58 with ``cumulative_delay_prior``), one row per clean flight.
 
-    Ripple columns are computed on the 27 clean columns before the weather
-    join (which keeps every row and adds one weather row at most), so the
-    rotation shuffle carries the narrow rows.
+    Flights are shuffled once, by date and with their 27 clean columns: rotations lie within a date, and the weather is joined by date as well.
     """
-    rippled = ripple.ripple_features(flights, with_prior=with_prior)
-    enriched = weather.flights_with_weather(rippled, zones, hourly)
+    rippled = ripple.ripple_features(flights.repartition("FlightDate"), with_prior=with_prior)
+    days = weather.weather_by_day(weather.departure_utc(flights, zones), hourly)
+    enriched = weather.flights_with_weather(rippled, zones, days, weather.attach_weather_by_day)
     out = history.attach_history(enriched, *stored_histories(flights))
     return out.select(*FEATURE_COLUMNS, *(["cumulative_delay_prior"] if with_prior else []))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import weather
-from contrail.plans import features
+from contrail.operators import history, weather
+from contrail.plans import features, inputs
 from contrail.plans import features_sql as sql
 from tests.conftest import assert_same, sf_dir
 
@@ -74,3 +77,37 @@ def test_only_hub_flights_take_part_in_the_weather_join(spark, monkeypatch):
     got = features.flights_with_weather(spark, folder)
     assert seen[0].where("origin_tz IS NULL").isEmpty() and not seen[0].isEmpty()
     assert got.where("origin_tz IS NULL").count() == features.departure_utc(spark, folder).where("origin_tz IS NULL").count() > 0
+
+
+def test_feature_table_shuffles_its_flights_once(spark, monkeypatch, data_dir, capsys):
+    attach = history.attach_history
+    monkeypatch.setattr(history, "attach_history", lambda flights, *tables: attach(flights, *map(F.broadcast, tables)))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if hourly weather were too large to broadcast
+    try:
+        zones = F.broadcast(inputs.zones(spark, data_dir))
+        features.build_feature_table(inputs.flights(spark, data_dir), zones, features.hourly_weather(spark, data_dir)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("CRSArrTime" in columns for columns in shuffled) == 1
+
+
+def test_weather_by_day_finds_the_same_hours(spark):
+    day, clocks = dt.date(2021, 3, 13), [0, 30, 1359, 1900, 2359, 2400, 2459, 4830]  # the last one is not a time, yet it counts as two days later
+    flights = spark.createDataFrame(
+        [(day + dt.timedelta(k), o, c, 1, "N1") for k in range(3) for o in ("AAA", "BBB", "CCC") for c in clocks],
+        "FlightDate date, Origin string, CRSDepTime int, Flight_Number_Reporting_Airline int, Tail_Number string",
+    )
+    zones = spark.createDataFrame([("AAA", "America/New_York"), ("BBB", "Asia/Kolkata")], "origin_iata string, origin_tz string")
+    hourly = spark.createDataFrame(
+        [(o, day + dt.timedelta(k), h, *[float(100 * k + h)] * 7, o) for k in range(-1, 6) for o in ("AAA", "BBB", "CCC") for h in range(24) if h % 5],
+        ", ".join(f"{c} {'string' if c in ('iata_code', 'weather_codes') else 'date' if c == 'obs_date' else 'int' if c == 'obs_hour' else 'double'}"
+                  for c in weather.HOURLY_COLUMNS),
+    )
+    timed = weather.departure_utc(flights, zones)
+    want = weather.attach_weather(timed, hourly)
+    got = weather.attach_weather_by_day(timed, weather.weather_by_day(timed, hourly))
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert 0 < got.where("temperature IS NOT NULL").count() < got.where("origin_tz IS NOT NULL").count()
