@@ -9,7 +9,7 @@ things a job ever replaces; it never removes the folders it is given.
 
 Late rows are never dropped (no watermark): a row corrected months later is
 cleaned into its own ``FlightDate`` month, added to its carrier's running
-sums, and triggers a recomputation of its aircraft's rotation.
+sums, and triggers a recomputation of its date's rotations.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.cleaning import clean_flights
-from contrail.operators.ripple import has_tail, ripple_features
+from contrail.operators.ripple import ripple_features
 from contrail.schema import CLEAN_FLIGHT_COLUMNS, ON_TIME_MAX_MINUTES, RAW_FLIGHT_COLUMNS
 from contrail.streaming.common import latest_versions, run_stream
 
@@ -119,11 +119,10 @@ def stream_rotation_ripple(spark: SparkSession, source: str, work: str, checkpoi
     """Delay-propagation columns per aircraft-day, corrected when a late leg arrives.
 
     Each batch appends its clean rows to a row store (per batch, partitioned by
-    date so that dynamic partition pruning reads only touched dates), then recomputes every
-    rotation the batch touched from all stored rows of that rotation (a
-    semi join on the touched (tail, date) keys) and writes the recomputed
-    rotations under the batch id. Rows without a tail are final on arrival.
-    The result takes each rotation's latest version.
+    date so that dynamic partition pruning reads only touched dates), then recomputes the
+    rotations of every date it touched from all stored rows of that date and writes
+    them under the batch id. The result takes each date's latest version, so rows are
+    shuffled for the rotations alone.
     """
     cleaned = clean_flights(raw_flight_stream(spark, source, files_per_batch))
     rows_path, out_path = f"{work}/rows", f"{work}/ripple"
@@ -131,25 +130,16 @@ def stream_rotation_ripple(spark: SparkSession, source: str, work: str, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("FlightDate").parquet(f"{rows_path}/batch={batch_id}")
         stored = spark.read.parquet(rows_path).where(F.col("batch") <= batch_id)
-        touched = (
-            stored.where((F.col("batch") == batch_id) & has_tail()).select("Tail_Number", "FlightDate").distinct()
-        )
-        rows = stored.where(has_tail()).join(touched, ["Tail_Number", "FlightDate"], "left_semi")
-        tailless = stored.where((F.col("batch") == batch_id) & ~has_tail())
-        fresh = ripple_features(rows.select(*CLEAN_FLIGHT_COLUMNS)).unionByName(
-            ripple_features(tailless.select(*CLEAN_FLIGHT_COLUMNS))
-        )
-        fresh.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        touched = stored.where(F.col("batch") == batch_id).select("FlightDate").distinct()
+        days = stored.join(F.broadcast(touched), "FlightDate", "left_semi").select(*CLEAN_FLIGHT_COLUMNS)
+        ripple_features(days.repartition("FlightDate")).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     run_stream(cleaned.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink), stop_after_batches)
     return rotation_ripple_result(spark, out_path)
 
 
 def rotation_ripple_result(spark: SparkSession, out_path: str) -> DataFrame:
-    """Latest version of every rotation, plus every tail-less row once."""
+    """The latest version of every date's flights."""
     versions = spark.read.parquet(out_path)
-    cols = [c for c in versions.columns if c != "batch"]
-    tailed = versions.where(has_tail())
-    newest = tailed.groupBy("Tail_Number", "FlightDate").agg(F.max("batch").alias("_newest"))
-    kept = tailed.join(newest, ["Tail_Number", "FlightDate"]).where(F.col("batch") == F.col("_newest"))
-    return kept.select(*cols).unionByName(versions.where(~has_tail()).select(*cols))
+    newest = versions.groupBy("FlightDate").agg(F.max("batch").alias("batch"))
+    return versions.join(F.broadcast(newest), ["FlightDate", "batch"], "left_semi").select(*(c for c in versions.columns if c != "batch"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import tempfile
 import zipfile
 
@@ -70,6 +71,18 @@ def test_stream_rotation_ripple_equals_batch(spark, small_dir, landing):
     _same(batch, out)
 
 
+def test_rotations_of_a_stream_are_read_without_shuffling_the_flights(spark, small_dir, landing, capsys):
+    work = tempfile.mkdtemp(prefix="contrail-stream-")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many rotations
+    try:
+        sflights.stream_rotation_ripple(spark, landing, work + "/w", work + "/ckpt", files_per_batch=40).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("CRSArrTime" in columns for columns in shuffled)
+
+
 def test_stream_weather_hourly_equals_batch(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="contrail-landing-")
     raw = read_table(spark, small_dir, "weather_obs")
