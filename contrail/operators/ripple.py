@@ -31,27 +31,33 @@ def has_tail() -> Column:
     return t.isNotNull() & (t != "")
 
 
-def rotation(df: DataFrame) -> WindowSpec:
+def mixed_day(date: str = "FlightDate") -> Column:
+    """A number for each date that runs through the days of the month first, so that even a short run of rows in its order holds every year."""
+    return F.dayofmonth(date) * 10_000_000 + F.unix_date(F.col(date))
+
+
+def rotation(df: DataFrame, day: str = "FlightDate") -> WindowSpec:
     """The legs of each aircraft's day in order; rows without a tail number stand alone, repeated ones together.
 
-    The date comes first, so rows leave the window in its order and can be joined by date without another sort.
+    The day comes first, so rows leave the window in its order and can be joined by day without another sort. ``day`` is the date or
+    a column that stands for it (see :func:`mixed_day`).
     """
-    columns = [c for c in df.columns if c not in ROTATION_ORDER and c not in ("FlightDate", "Tail_Number")]
+    columns = [c for c in df.columns if c not in ROTATION_ORDER and c not in ("FlightDate", "Tail_Number", day)]
     alone = F.xxhash64(*df.columns)
     order = [F.col(c).asc_nulls_first() for c in (*ROTATION_ORDER, *columns)]
-    return Window.partitionBy("FlightDate", F.when(has_tail(), F.col("Tail_Number")), F.when(~has_tail(), alone)).orderBy(*order)
+    return Window.partitionBy(day, F.when(has_tail(), F.col("Tail_Number")), F.when(~has_tail(), alone)).orderBy(*order)
 
 
-def ripple_features(df: DataFrame, with_prior: bool = False, with_ripple: bool = True) -> DataFrame:
+def ripple_features(df: DataFrame, with_prior: bool = False, with_ripple: bool = True, day: str = "FlightDate") -> DataFrame:
     """Add ``flight_leg``, ``prev_origin``, ``prev_dest``, ``prev_arr_delay``,
     ``inherited_delay``, ``delay_recovery`` and ``cumulative_delay``.
 
     ``with_prior`` also adds ``cumulative_delay_prior``, the arrival delay of
     the earlier legs only (0.0 on leg 1 and for rows without a tail), computed
     in the same window pass. ``with_ripple=False`` leaves out the seven ripple
-    columns. The row count never changes.
+    columns. ``day`` is passed on to :func:`rotation`. The row count never changes.
     """
-    w = rotation(df)
+    w = rotation(df, day)
     until, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
     arr = F.col("ArrDelay").cast("double")
     passed = {"_leg": F.row_number().over(w), "_prev": F.lag(F.struct("Origin", "Dest", "ArrDelay")).over(w)} if with_ripple else {}
